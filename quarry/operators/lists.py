@@ -17,38 +17,40 @@ class SplitResult(NamedTuple):
 
 
 def int_token_valid(token: Column) -> Column:
-    """True when a trimmed token is empty or a decimal integer in the 32-bit signed range."""
-    number = token.try_cast("decimal(38,0)")
-    return (token == "") | (
-        token.rlike(r"^[+-]?[0-9]+$") & number.between(INT32_MIN, INT32_MAX)
+    """True when a token, blanks around it ignored, is empty or a 32-bit signed decimal integer."""
+    t = F.trim(token)
+    return (t == "") | (
+        t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("decimal(38,0)").between(INT32_MIN, INT32_MAX)
     )
 
 
+def int_token_value(token: Column) -> Column:
+    """The integer a valid token stands for (empty means 0), as bigint; NULL for invalid tokens."""
+    t = F.trim(token)
+    return F.when(t == "", F.lit(0)).otherwise(t.try_cast("decimal(38,0)").try_cast("int")).cast("bigint")
+
+
 def split_int_list(df: DataFrame, id_col: str, list_col: str, out: str = "party_id") -> SplitResult:
     """One row per comma-separated token of ``list_col``, as 32-bit integers, repeats kept.
 
     Returns ``rows`` (``id_col``, ``position`` 1-based, ``out`` bigint) and ``rejects``
     (``id_col``, ``position``, ``token``). Blanks around a token are ignored and an empty
-    token means 0. A row with any token that is not such an integer contributes no rows
-    and is listed in ``rejects`` with each bad token. NULL lists give no rows. The work is a
-    generator plus one anti join on the row id; lists never leave their row.
+    token means 0. A row with any token that is not such an integer contributes no rows and
+    is listed in ``rejects`` with each bad token. NULL lists give no rows.
+
+    Each list is checked whole inside its own row (``forall`` over the split array) before
+    it is exploded, so no join or second pass is needed to drop rejected rows.
     """
-    tokens = (
-        df.where(F.col(list_col).isNotNull())
-        .select(id_col, F.posexplode(F.split(F.col(list_col), ",", -1)).alias("_pos", "_raw"))
-        .withColumn("_tok", F.trim(F.col("_raw")))
-        .withColumn("_ok", int_token_valid(F.col("_tok")))
-    )
-    rejects = tokens.where(~F.col("_ok")).select(
-        id_col, (F.col("_pos") + 1).cast("int").alias("position"), F.col("_raw").alias("token")
-    )
-    good = tokens.join(rejects.select(id_col).distinct(), id_col, "left_anti")
-    rows = good.select(
-        id_col,
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        F.when(F.col("_tok") == "", F.lit(0))
-        .otherwise(F.col("_tok").cast("decimal(38,0)").cast("int"))
-        .cast("bigint")
-        .alias(out),
+    lists = df.where(F.col(list_col).isNotNull()).select(
+        id_col, F.split(F.col(list_col), ",", -1).alias("_tokens")
+    ).withColumn("_list_ok", F.forall("_tokens", int_token_valid))
+    rows = lists.where("_list_ok").select(
+        id_col, F.posexplode("_tokens").alias("_pos", "_raw")
+    ).select(id_col, (F.col("_pos") + 1).cast("int").alias("position"), int_token_value(F.col("_raw")).alias(out))
+    rejects = (
+        lists.where(~F.col("_list_ok"))
+        .select(id_col, F.posexplode("_tokens").alias("_pos", "_raw"))
+        .where(~int_token_valid(F.col("_raw")))
+        .select(id_col, (F.col("_pos") + 1).cast("int").alias("position"), F.col("_raw").alias("token"))
     )
     return SplitResult(rows, rejects)

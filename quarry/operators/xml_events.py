@@ -1,9 +1,10 @@
 """Shredding schema-change event documents (XML) into columns.
 
 Each event is one XML document whose root is ``EVENT_INSTANCE`` with child elements such as
-``EventType``, ``SchemaName``, ``ObjectName`` and ``TSQLCommand``. Spark's built-in XPath
-functions read them inside the JVM. The first matching element wins, and a missing element
-gives NULL rather than the empty string ``xpath_string`` returns on its own.
+``EventType``, ``SchemaName``, ``ObjectName`` and ``TSQLCommand/CommandText``. Each document
+is parsed once with ``from_xml`` into a struct of arrays. Declaring every element as an array
+keeps all occurrences, so the *first* occurrence can be taken. A missing element gives NULL,
+CDATA sections and entities are read as text, and a document that is not XML gives NULLs.
 """
 
 from __future__ import annotations
@@ -13,24 +14,18 @@ from pyspark.sql import functions as F
 
 ROOT = "EVENT_INSTANCE"
 
-# Output column and the child element of the event root it is read from.
-EVENT_FIELDS = {
-    "event_type": "EventType",
-    "schema_name": "SchemaName",
-    "object_name": "ObjectName",
-    "command": "TSQLCommand",
-}
+EVENT_SCHEMA = (
+    "EventType array<string>, SchemaName array<string>, ObjectName array<string>, "
+    "TSQLCommand array<struct<CommandText: array<string>>>"
+)
 
 # A document must be one EVENT_INSTANCE element to be read at all.
 WELL_FORMED = rf"(?s)^\s*(<\?xml[^>]*\?>)?\s*<{ROOT}(\s[^>]*)?>.*</{ROOT}>\s*$"
 
 
-def first_text(xml: Column, element: str) -> Column:
-    """String value of the first ``/EVENT_INSTANCE/<element>``, NULL when there is none."""
-    path = f"/{ROOT}/{element}"
-    return F.when(
-        F.xpath_boolean(xml, F.lit(path)), F.xpath_string(xml, F.lit(f"({path})[1]"))
-    )
+def parse_event(xml: Column) -> Column:
+    """The event document as a struct of element arrays (one parse per row)."""
+    return F.from_xml(xml, EVENT_SCHEMA, {"mode": "PERMISSIVE", "rowTag": ROOT, "ignoreSurroundingSpaces": "false"})
 
 
 def shred_events(df: DataFrame, xml_col: str = "xml_event") -> DataFrame:
@@ -39,10 +34,15 @@ def shred_events(df: DataFrame, xml_col: str = "xml_event") -> DataFrame:
     ``summary`` is ``event_type - schema.object`` (NULL when a part is missing). Documents
     that are not a single event element get NULL fields and ``well_formed = false``.
     """
-    xml = F.col(xml_col)
-    ok = F.coalesce(xml.rlike(WELL_FORMED), F.lit(False))
-    fields = {name: F.when(ok, first_text(xml, el)) for name, el in EVENT_FIELDS.items()}
-    out = df.withColumn("well_formed", ok).withColumns(fields)
+    ok = F.coalesce(F.col(xml_col).rlike(WELL_FORMED), F.lit(False))
+    parsed = df.withColumn("_event", F.when(ok, parse_event(F.col(xml_col))))
+    fields = {
+        "event_type": F.try_element_at("_event.EventType", F.lit(1)),
+        "schema_name": F.try_element_at("_event.SchemaName", F.lit(1)),
+        "object_name": F.try_element_at("_event.ObjectName", F.lit(1)),
+        "command": F.try_element_at(F.try_element_at("_event.TSQLCommand", F.lit(1))["CommandText"], F.lit(1)),
+    }
+    out = parsed.withColumn("well_formed", ok).withColumns(fields).drop("_event")
     return out.withColumn(
         "summary",
         F.concat(F.col("event_type"), F.lit(" - "), F.col("schema_name"), F.lit("."), F.col("object_name")),
@@ -53,8 +53,6 @@ def event_is_valid(shredded: DataFrame) -> Column:
     """An event can be logged when it is well formed and has an event type and a command."""
     return (
         F.col("well_formed")
-        & F.col("event_type").isNotNull()
-        & (F.col("event_type") != "")
-        & F.col("command").isNotNull()
-        & (F.col("command") != "")
+        & F.coalesce(F.col("event_type") != "", F.lit(False))
+        & F.coalesce(F.col("command") != "", F.lit(False))
     )

@@ -144,3 +144,20 @@ def test_full_card_with_lookups(spark):
     assert r["sub_plan"] == "Single-Trip" and r["group_number"] == "C77"
     assert r["can_send_id_card"] is False and r["member_id"] == "00000000900"
     assert r["certificate_group_id"] == "URX1" and r["network_effective_date"] == "01-FEB-2020"
+
+
+def test_bad_tokens_do_not_break_downstream_joins(spark):
+    # Made-up requests: one lists a malformed party id, the other a valid one.
+    ts = dt.datetime(2020, 1, 1)
+    req = spark.createDataFrame([(1, "GR1", "x12,5", ts), (2, "GR1", "5", ts)], SCHEMAS["id_card_request"])
+    pv = spark.createDataFrame(
+        [("GR1", 1, "P", "NEW", "USD", 1, "G", 1, ts, ts, ts, ts, None, None, ts, Decimal(0), "M", None, "GROUP", None, None)],
+        SCHEMAS["policy_version"],
+    )
+    ins = spark.createDataFrame([(5, "GR1", 1, None, 9, ts, ts, 1)], SCHEMAS["policy_insured_detail"])
+    dep = spark.createDataFrame([], SCHEMAS["policy_dependant_detail"])
+    im = spark.createDataFrame([(9, "DOE, J", ts, "F", None)], SCHEMAS["insured_master"])
+    rows = C.insureds(req, ins, dep, pv, im).rows.collect()
+    assert [(r.request_id, r.party_id) for r in rows] == [(2, 5)]
+    rejects = C.request_parties(req, ins).rejects.collect()
+    assert [(r.request_id, r.token) for r in rejects] == [(1, "x12")]
