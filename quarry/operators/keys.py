@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.session import fresh_workspace
+
 # Row number inside a partition, as encoded in the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = 33
 
@@ -25,24 +27,29 @@ def assign_surrogate_keys(
     start_after: int,
     out: str = "new_key",
     partitions: int | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Give ``new_rows`` consecutive keys ``start_after + 1 ...`` in ``order_by`` order.
 
     ``order_by`` must identify rows uniquely. The rows are range-partitioned and sorted on
-    ``order_by`` and checkpointed, so every later read sees the same partitioning. Each row
-    then gets its position inside its partition, and each partition an offset equal to the
-    number of rows in all earlier partitions. Only the per-partition counts, one row per
-    partition, are combined across partitions; no window spans the whole table.
+    ``order_by``, and each row's partition and position within it are recorded. They are
+    written once to ``scratch``, a folder in the shared checkpoint folder by default, so later
+    reads see exactly these positions even if tasks are re-run. Each partition's offset is the
+    number of rows in all earlier partitions, computed from the per-partition counts (one row
+    per partition). No window spans the whole table.
     """
     spark = new_rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    path = scratch or fresh_workspace(spark, "surrogate_keys")
+    (
         new_rows.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1))
-        .checkpoint()
+        .write.mode("errorifexists")
+        .parquet(path)
     )
+    ordered = spark.read.parquet(path)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -35,14 +35,20 @@ def shred_events(df: DataFrame, xml_col: str = "xml_event") -> DataFrame:
     that are not a single event element get NULL fields and ``well_formed = false``.
     """
     ok = F.coalesce(F.col(xml_col).rlike(WELL_FORMED), F.lit(False))
-    parsed = df.withColumn("_event", F.when(ok, parse_event(F.col(xml_col))))
+    # The parse runs inside a generator (inline of a one-element array). Filters on the parsed
+    # fields are not pushed below a generator, so each document is parsed exactly once even
+    # when later steps filter on its fields.
+    parsed = df.select(
+        "*",
+        F.inline(F.array(F.struct(ok.alias("well_formed"), F.when(ok, parse_event(F.col(xml_col))).alias("_event")))),
+    )
     fields = {
         "event_type": F.try_element_at("_event.EventType", F.lit(1)),
         "schema_name": F.try_element_at("_event.SchemaName", F.lit(1)),
         "object_name": F.try_element_at("_event.ObjectName", F.lit(1)),
         "command": F.try_element_at(F.try_element_at("_event.TSQLCommand", F.lit(1))["CommandText"], F.lit(1)),
     }
-    out = parsed.withColumn("well_formed", ok).withColumns(fields).drop("_event")
+    out = parsed.withColumns(fields).drop("_event")
     return out.withColumn(
         "summary",
         F.concat(F.col("event_type"), F.lit(" - "), F.col("schema_name"), F.lit("."), F.col("object_name")),

@@ -918,6 +918,22 @@ def insured_member_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return dependant_member_ids(Tables(spark, root).policy_dependant_detail)
 
 
+def id_card_request_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests rejected for a party-list token that is not a 32-bit integer, with the token."""
+    t = Tables(spark, root)
+    return request_parties(t.id_card_request, t.policy_insured_detail).rejects
+
+
+def id_card_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Requests set aside because a (party, certificate, sequence) key repeats, with the keys."""
+    return insureds(*_policy(spark, root)).rejects
+
+
+def certificate_version_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Certificate versions stored as two or more different rows (all their rows)."""
+    return load_policy_versions(Tables(spark, root).policy_version).quarantine
+
+
 def id_cards_job(spark: SparkSession, root: str) -> DataFrame:
     """Card records for every request in ``root``; agent, plan and document tables are not stored
     there, so those columns are empty."""

@@ -298,6 +298,11 @@ def sales_lines_current_job(spark: SparkSession, root: str) -> DataFrame:
     return current_sales_lines(Tables(spark, root).internet_sales).rows
 
 
+def sales_line_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with two different rows at their highest revision (all such rows)."""
+    return current_sales_lines(Tables(spark, root).internet_sales).conflicts
+
+
 def publish_checked_sales_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Publish the clean sales fact as a new checked version; return the current version.
 

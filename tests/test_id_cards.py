@@ -161,3 +161,20 @@ def test_bad_tokens_do_not_break_downstream_joins(spark):
     assert [(r.request_id, r.party_id) for r in rows] == [(2, 5)]
     rejects = C.request_parties(req, ins).rejects.collect()
     assert [(r.request_id, r.token) for r in rejects] == [(1, "x12")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name,job",
+    [("id_card_request_rejects", C.id_card_request_rejects_job), ("certificate_version_conflicts", C.certificate_version_conflicts_job)],
+)
+def test_reports_match_sql(spark, name, job, scale):
+    root = data_dir(scale)
+    assert_same(job(spark, root), duck_connection(root), reference_sql(name))
+
+
+def test_key_violations_are_the_set_aside_requests(spark, odd):
+    t = C.Tables(spark, odd)
+    checked = C.insureds(t.id_card_request, t.policy_insured_detail, t.policy_dependant_detail, t.policy_version, t.insured_master)
+    bad = {r.request_id for r in checked.rejects.collect()}
+    assert bad and not bad & {r.request_id for r in checked.rows.select("request_id").distinct().collect()}

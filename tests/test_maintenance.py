@@ -81,3 +81,9 @@ def test_refresh_equals_recompute_and_ignores_replays(spark, sf001):
     expected = W.totals_view(W.sales_totals_stored(base.exceptAll(deletes).unionByName(inserts)))
     assert spark_rows(again) == spark_rows(expected)
     assert table.current().version == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_conflicts_match_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(M.sales_line_conflicts_job(spark, root), duck_connection(root), reference_sql("sales_line_conflicts"))
