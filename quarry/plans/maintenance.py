@@ -126,17 +126,23 @@ def column_rule_counts(t: Tables) -> DataFrame:
 
 
 class LoadedTable(NamedTuple):
-    loaded: DataFrame
-    quarantined: DataFrame
+    """Distinct rows of a table, each with the rules it breaks (empty when it loads)."""
+
+    marked: DataFrame
+
+    @property
+    def loaded(self) -> DataFrame:
+        return self.marked.where(F.size("broken_rules") == 0).drop("broken_rules")
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.marked.where(F.size("broken_rules") > 0)
 
 
 def _with_rules(distinct: DataFrame, rules: dict[str, object]) -> LoadedTable:
-    """Split distinct rows by named boolean rule columns into loaded rows and quarantined rows."""
+    """Mark distinct rows with the names of the boolean rule columns they break."""
     broken = F.array_compact(F.array(*[F.when(F.col(name), F.lit(name)) for name in rules]))
-    marked = distinct.withColumns(rules).withColumn("broken_rules", broken).drop(*rules)
-    loaded = marked.where(F.size("broken_rules") == 0).drop("broken_rules")
-    quarantined = marked.where(F.size("broken_rules") > 0)
-    return LoadedTable(loaded, quarantined)
+    return LoadedTable(distinct.withColumns(rules).withColumn("broken_rules", broken).drop(*rules))
 
 
 def _repeated(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -161,8 +167,7 @@ def load_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> Loa
         d,
         {name: F.col(name) for name in ("duplicate_sales_line", "unknown_product", "unknown_customer")},
     )
-    cols = sales.columns
-    return LoadedTable(out.loaded.select(*cols), out.quarantined.select(*cols, "broken_rules"))
+    return LoadedTable(out.marked.select(*sales.columns, "broken_rules"))
 
 
 def load_customers(customer: DataFrame) -> LoadedTable:
@@ -170,8 +175,7 @@ def load_customers(customer: DataFrame) -> LoadedTable:
     d = _repeated(d, ["customer_key"], "duplicate_customer_key")
     d = _repeated(d, ["customer_alternate_key"], "duplicate_alternate_key")
     out = _with_rules(d, {n: F.col(n) for n in ("duplicate_customer_key", "duplicate_alternate_key")})
-    cols = customer.columns
-    return LoadedTable(out.loaded.select(*cols), out.quarantined.select(*cols, "broken_rules"))
+    return LoadedTable(out.marked.select(*customer.columns, "broken_rules"))
 
 
 def load_products(product: DataFrame) -> LoadedTable:
@@ -179,8 +183,7 @@ def load_products(product: DataFrame) -> LoadedTable:
     d = _repeated(d, ["product_key"], "duplicate_product_key")
     d = _repeated(d, ["product_alternate_key", "start_date"], "duplicate_version")
     out = _with_rules(d, {n: F.col(n) for n in ("duplicate_product_key", "duplicate_version")})
-    cols = product.columns
-    return LoadedTable(out.loaded.select(*cols), out.quarantined.select(*cols, "broken_rules"))
+    return LoadedTable(out.marked.select(*product.columns, "broken_rules"))
 
 
 def load_warehouse(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
@@ -199,11 +202,14 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     summaries = []
     loaded_views = {}
     for name, (raw, load) in loads.items():
+        # One pass writes every distinct row once, in an outcome=loaded or outcome=quarantined
+        # folder; the two tables are then read back by partition.
         base = f"{folder.rstrip('/')}/{name}"
-        load.loaded.write.mode("errorifexists").parquet(f"{base}/loaded")
-        load.quarantined.write.mode("errorifexists").parquet(f"{base}/quarantine")
-        loaded = spark.read.parquet(f"{base}/loaded")
-        quarantined = spark.read.parquet(f"{base}/quarantine")
+        outcome = F.when(F.size("broken_rules") == 0, "loaded").otherwise("quarantined")
+        load.marked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(base)
+        written = spark.read.schema(load.marked.schema.add("outcome", "string")).parquet(base)
+        loaded = written.where(F.col("outcome") == "loaded").drop("outcome", "broken_rules")
+        quarantined = written.where(F.col("outcome") == "quarantined").drop("outcome")
         loaded_views[name] = loaded
         kinds = (
             raw.select(F.lit("read").alias("kind"))
