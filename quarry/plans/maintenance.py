@@ -9,18 +9,18 @@ what was written, and stored totals take signed batches instead of being recompu
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.functions.expressions import text_key
 from quarry.functions.sql import register_sql_functions
 from quarry.operators.keys import assign_surrogate_keys, current_max_key
 from quarry.operators.quality import column_rule_violations, duplicate_keys, orphans, union_all
 from quarry.operators.totals import refresh_totals, signed_delta
-from quarry.operators.versions import Separated, latest_revision
+from quarry.operators.versions import Separated, latest_revision, repeated_keys
 from quarry.plans import warehouse as W
 from quarry.session import fresh_workspace, workspace
 from quarry.sources.store import CheckFailed, VersionedTable
@@ -146,13 +146,20 @@ def _with_rules(distinct: DataFrame, rules: dict[str, object]) -> LoadedTable:
 
 
 def _repeated(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``df`` with boolean ``name``: the row's key value is held by two or more of its rows."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+    """``df`` with boolean ``name``: the row's key value is held by two or more distinct rows.
+
+    The repeated key values come from a partial aggregate (see ``repeated_keys``) and are
+    joined back NULL-safely, since NULL counts as a key value.
+    """
+    dup = repeated_keys(df, keys).select(*[F.col(k).alias(f"_dup_{k}") for k in keys]).withColumn(name, F.lit(True))
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(dup[f"_dup_{k}"]) for k in keys])
+    marked = df.join(dup, cond, "left").drop(*[f"_dup_{k}" for k in keys])
+    return marked.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
 def load_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> LoadedTable:
     """Distinct sales rows, quarantining repeated lines and unknown products or customers."""
-    d = sales.repartition(*SALES_LINE).distinct()
+    d = sales.distinct()
     d = _repeated(d, SALES_LINE, "duplicate_sales_line")
     products = product.select("product_key").distinct().withColumn("_known_product", F.lit(True))
     customers = customer.select("customer_key").distinct().withColumn("_known_customer", F.lit(True))
