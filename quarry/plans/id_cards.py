@@ -35,6 +35,7 @@ from quarry.functions.expressions import (
 from quarry.operators.lists import split_int_list
 from quarry.operators.sets import union_distinct
 from quarry.operators.versions import separate_conflicts
+from quarry.session import fresh_workspace
 from quarry.sources.tables import Tables
 
 CERT = "_cert_key"
@@ -839,9 +840,30 @@ def _policy(spark: SparkSession, root: str):
     return t.id_card_request, t.policy_insured_detail, t.policy_dependant_detail, t.policy_version, t.insured_master
 
 
-def policy_tables_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Certificate versions with trimmed numbers, one row per version, conflicts removed."""
-    return load_policy_versions(Tables(spark, root).policy_version).versions
+def load_policy_tables(spark: SparkSession, t: Tables, folder: str) -> dict[str, str]:
+    """Write the loaded versions, the quarantined versions (all their rows) and the insured,
+    dependant and person tables with certificate numbers right-trimmed; returns their paths."""
+    load = load_policy_versions(t.policy_version)
+    outputs = {
+        "policy_version": load.versions,
+        "policy_version_quarantine": load.quarantine,
+        "policy_insured_detail": trim_certificates(t.policy_insured_detail),
+        "policy_dependant_detail": trim_certificates(t.policy_dependant_detail),
+        "insured_master": t.insured_master,
+    }
+    paths = {}
+    for name, df in outputs.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths
+
+
+def policy_tables_load_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load the policy tables into ``folder`` (a new folder under the shared checkpoint folder by
+    default); return the loaded certificate versions read back."""
+    paths = load_policy_tables(spark, Tables(spark, root), folder or fresh_workspace(spark, "policy_tables"))
+    return spark.read.parquet(paths["policy_version"])
 
 
 def id_card_request_validation_job(spark: SparkSession, root: str) -> DataFrame:

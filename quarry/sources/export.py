@@ -31,8 +31,9 @@ def export_report(
     """Write ``df`` as ``fmt`` files under a new timestamped folder, one sub-folder per ``by`` value.
 
     The folder must not exist yet. Rows are hash-partitioned on ``by`` first so that each
-    sub-folder is written by one task. Returns the folder and a manifest of the written
-    sub-folders (``by`` value, sub-folder path, file count).
+    sub-folder is written by one task. A manifest of the written sub-folders (``by`` value,
+    sub-folder path, file count) is written to ``_manifest`` inside the folder, which readers
+    of the report skip, and returned.
     """
     folder = export_folder(base, prefix, run_ts)
     writer = df.repartition(by).write.mode("errorifexists").partitionBy(by)
@@ -48,7 +49,8 @@ def export_report(
         .withColumn(by, F.regexp_extract("sub_folder", rf"{by}=([^/]+)$", 1))
         .select(by, "sub_folder", "file_count")
     )
-    return Export(folder, manifest)
+    manifest.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{folder}/_manifest")
+    return Export(folder, df.sparkSession.read.option("header", True).csv(f"{folder}/_manifest"))
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
