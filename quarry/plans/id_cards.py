@@ -125,18 +125,22 @@ def request_validation(requests: DataFrame, policy_version: DataFrame) -> DataFr
     return r.select("request_id", status.alias("status"))
 
 
-def request_parties(requests: DataFrame, insured: DataFrame) -> Parties:
+def request_parties(requests: DataFrame, insured: DataFrame, dependant: DataFrame | None = None) -> Parties:
     """(request_id, party_id) to print for: listed ids, or the certificate's insured parties.
 
     A list with a token that is not a 32-bit integer rejects the whole request; the rejects
-    carry the token.
+    carry the token. By default a NULL list covers only the insured table's people; passing
+    ``dependant`` widens it to the dependant table's people too.
     """
     split = split_int_list(requests, "request_id", "party_list")
     listed = split.rows.select("request_id", "party_id")
+    on_certificate = insured.select(text_key("cert_nbr").alias(CERT), "party_id")
+    if dependant is not None:
+        on_certificate = on_certificate.unionByName(dependant.select(text_key("cert_nbr").alias(CERT), "party_id"))
     everyone = (
         requests.where(F.col("party_list").isNull() & F.col("cert_nbr").isNotNull())
         .select("request_id", text_key("cert_nbr").alias(CERT))
-        .join(insured.select(text_key("cert_nbr").alias(CERT), "party_id").distinct(), CERT, "inner")
+        .join(on_certificate.distinct(), CERT, "inner")
         .select("request_id", "party_id")
     )
     return Parties(union_distinct(listed, everyone), split.rejects)
@@ -190,16 +194,25 @@ def _detail(detail: DataFrame) -> DataFrame:
     )
 
 
-def primary_insureds(people: DataFrame, insured: DataFrame, policy_version: DataFrame, insured_master: DataFrame) -> DataFrame:
+def primary_insureds(
+    people: DataFrame,
+    insured: DataFrame,
+    policy_version: DataFrame,
+    insured_master: DataFrame,
+    *,
+    match_sequence: bool = False,
+) -> DataFrame:
     """Type I rows: insured-detail people of the certificate paired with each of its versions.
 
     GLOBAL products count only when the certificate is its own master and then take the
     version's original date, when there is one, as the effective date. Versions are reduced to
     the attributes the output uses before the pairing, so a certificate with many identical
-    versions does not multiply rows needlessly.
+    versions does not multiply rows needlessly. Every insured row pairs with every version of
+    its certificate; ``match_sequence=True`` pairs it only with its own version instead.
     """
     versions = policy_version.select(
         text_key("cert_nbr").alias(CERT),
+        F.col("seq_nbr").alias("_own_seq"),
         F.col("grp_name").alias("_grp_name"),
         (F.col("prod_type") == "GLOBAL").alias("_global"),
         F.col("orig_dt").alias("_orig_dt"),
@@ -208,10 +221,14 @@ def primary_insureds(people: DataFrame, insured: DataFrame, policy_version: Data
     )
     versions = versions.where(
         (F.col("prod_type") != "GLOBAL") | ((F.col("prod_type") == "GLOBAL") & (F.col("_mst_key") == F.col(CERT)))
-    ).select(CERT, "_grp_name", "_global", F.when(F.col("_global"), F.col("_orig_dt")).alias("_orig_dt")).distinct()
+    )
+    version_key = [CERT, "_own_seq"] if match_sequence else [CERT]
+    versions = versions.select(
+        *version_key, "_grp_name", "_global", F.when(F.col("_global"), F.col("_orig_dt")).alias("_orig_dt")
+    ).distinct()
     base = (
         people.join(_detail(insured), [CERT, "party_id"], "inner")
-        .join(versions, CERT, "inner")
+        .join(versions, version_key, "inner")
         .join(_persons(insured_master, "insrd_id"), "insrd_id", "inner")
     )
     return _insured_output(
@@ -312,15 +329,20 @@ def insureds(
     dependant: DataFrame,
     policy_version: DataFrame,
     insured_master: DataFrame,
+    *,
+    match_sequence: bool = False,
+    include_dependants: bool = False,
 ) -> Checked:
     """Distinct union of the three branches, checked unique per request on (party, cert, seq).
 
     ``rejects`` lists each offending (request, party, certificate, sequence) with its row count;
-    those requests contribute no rows.
+    those requests contribute no rows. ``match_sequence`` and ``include_dependants`` are passed to
+    ``primary_insureds`` and ``request_parties``.
     """
-    people = _request_people(requests, request_parties(requests, insured).parties)
+    parties = request_parties(requests, insured, dependant if include_dependants else None).parties
+    people = _request_people(requests, parties)
     union = union_distinct(
-        primary_insureds(people, insured, policy_version, insured_master),
+        primary_insureds(people, insured, policy_version, insured_master, match_sequence=match_sequence),
         dependants(people, dependant, policy_version, insured_master),
         global_dependants(people, insured, policy_version, insured_master),
     )

@@ -178,3 +178,74 @@ def test_key_violations_are_the_set_aside_requests(spark, odd):
     checked = C.insureds(t.id_card_request, t.policy_insured_detail, t.policy_dependant_detail, t.policy_version, t.insured_master)
     bad = {r.request_id for r in checked.rejects.collect()}
     assert bad and not bad & {r.request_id for r in checked.rows.select("request_id").distinct().collect()}
+
+
+def _policy_frames(spark, versions, insured, dependant, people, requests):
+    return (
+        spark.createDataFrame(requests, SCHEMAS["id_card_request"]),
+        spark.createDataFrame(insured, SCHEMAS["policy_insured_detail"]),
+        spark.createDataFrame(dependant, SCHEMAS["policy_dependant_detail"]),
+        spark.createDataFrame(versions, SCHEMAS["policy_version"]),
+        spark.createDataFrame(people, SCHEMAS["insured_master"]),
+    )
+
+
+def _version(cert, seq, prod_type, master=None, group="G1", orig=None):
+    ts = dt.datetime(2020, 1, 1)
+    return (cert, seq, "P1", "NEW", "USD", 1, group, 1, ts, ts, ts, ts, master, orig, ts, Decimal(0), "M", None,
+            prod_type, None, None)
+
+
+def _insured(party, cert, seq, insrd):
+    ts = dt.datetime(2020, 1, 1)
+    return (party, cert, seq, None, insrd, ts, ts, 1)
+
+
+def test_hand_worked_request_rules(spark):
+    # Made-up policies, one per rule:
+    # C1: GROUP with two versions whose group names differ, so the (party, cert, seq) key repeats.
+    # C2: GLOBAL whose master certificate is NULL, so no primary or GLOBAL-dependant row.
+    # C3: GLOBAL master with versions 1 and 2 and an insured only on 1; C4 points at C3.
+    # C5: INDIVIDUAL with a person who is only in the dependant table.
+    ts = dt.datetime(2020, 1, 1)
+    versions = [
+        _version("C1", 1, "GROUP", group="A"), _version("C1", 2, "GROUP", group="B"),
+        _version("C2", 1, "GLOBAL", master=None),
+        _version("C3", 1, "GLOBAL", master="C3"), _version("C3", 2, "GLOBAL", master="C3"),
+        _version("C4", 1, "GLOBAL", master="C3"),
+        _version("C5", 1, "INDIVIDUAL"),
+    ]
+    insured = [_insured(1, "C1", 1, 11), _insured(2, "C2", 1, 12), _insured(3, "C3", 1, 13),
+               _insured(4, "C4", 1, 14), _insured(5, "C5", 1, 15)]
+    dependant = [(6, "C5", 1, None, 16, 15, ts, ts, 1)]
+    people = [(i, f"P{i}", ts, "U", None) for i in range(11, 17)]
+    requests = [(1, None, None, ts), (2, "C1", None, ts), (3, "c2 ", None, ts), (4, "C4", None, ts),
+                (5, "C5", None, ts), (6, "C5", "6", ts)]
+    req, ins, dep, pv, im = _policy_frames(spark, versions, insured, dependant, people, requests)
+    checked = C.insureds(req, ins, dep, pv, im)
+    got = sorted((r.request_id, r.party_id, r.insured_type) for r in checked.rows.collect())
+    # 1: NULL certificate, nothing. 2: C1 set aside (two group names at seq 1). 3: GLOBAL with
+    # NULL master, nothing. 4: C4's master C3 has no insured at its latest sequence 2, nothing.
+    # 5: only the insured-table person. 6: the listed dependant.
+    assert got == [(5, 5, "I"), (6, 6, "D")]
+    assert {r.request_id for r in checked.rejects.collect()} == {2}
+    strict = C.primary_insureds(
+        C._request_people(req, C.request_parties(req, ins).parties), ins, pv, im
+    ).where("request_id = 2")
+    assert strict.count() == 2
+
+
+def test_options_widen_parties_and_match_sequences(spark):
+    # Made-up policy: GROUP C1 with versions 1 and 2 in different groups, and a dependant-only person.
+    ts = dt.datetime(2020, 1, 1)
+    req, ins, dep, pv, im = _policy_frames(
+        spark,
+        [_version("C1", 1, "GROUP", group="A"), _version("C1", 2, "GROUP", group="B")],
+        [_insured(1, "C1", 1, 11), _insured(1, "C1", 2, 11)],
+        [(2, "C1", 1, None, 12, 11, ts, ts, 1)],
+        [(11, "P11", ts, "U", None), (12, "P12", ts, "U", None)],
+        [(1, "C1", None, ts)],
+    )
+    assert C.insureds(req, ins, dep, pv, im).rows.count() == 0
+    strict = C.insureds(req, ins, dep, pv, im, match_sequence=True, include_dependants=True).rows
+    assert sorted((r.party_id, r.seq_nbr, r.group_name) for r in strict.collect()) == [(1, 1, "A"), (1, 2, "B"), (2, 1, "A")]
