@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.0001")))
     if isinstance(v, dt.datetime):
