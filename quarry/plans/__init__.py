@@ -1,9 +1,9 @@
 """The data products: warehouse marts, ID cards, the claim backfill, reports and the audit log.
 
 Beside the modules lie ``<name>.sql`` files: the result of a query restated in plain SQL over
-the stored tables (registered as views under their table names), written in the shape of
-the original view or procedure rather than the Spark plan. They serve as an independent
-statement of what the query returns and are used by the test suite.
+the stored tables (registered as views under their table names), written with straightforward
+joins, correlated subqueries and window functions rather than following the Spark plan. They
+serve as an independent statement of what the query returns and are used by the test suite.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ what was written, and stored totals take signed batches instead of being recompu
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from typing import NamedTuple
 
@@ -62,7 +63,7 @@ def publish_checked(table: VersionedTable, candidate: DataFrame, key: list[str])
     The candidate's row count is observed while it is written, so the input is read once.
     Checks on the written version: the key is unique and the row count equals the
     candidate's. On failure the previous version stays current and ``CheckFailed`` is raised.
-    Returns the current version read back.
+    Returns the published version read back.
     """
     seen = Observation("candidate")
     path = table.write_candidate(candidate.observe(seen, F.count(F.lit(1)).alias("rows")))
@@ -80,7 +81,7 @@ def publish_checked(table: VersionedTable, candidate: DataFrame, key: list[str])
     if failures:
         raise CheckFailed("; ".join(failures))
     table.commit(path, row_count=stats["rows"])
-    return table.read()
+    return table.spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- integrity checks
@@ -319,10 +320,12 @@ def sales_line_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 def publish_checked_sales_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Publish the clean sales fact as a new checked version; return the current version.
 
-    ``folder`` holds the versions and defaults to ``published/sales_lines`` under the shared
-    checkpoint folder, so successive runs publish successive versions.
+    ``folder`` holds the versions. It defaults to a folder under the shared checkpoint folder
+    named after the source folder, so successive runs over the same source publish successive
+    versions of one table.
     """
-    table = VersionedTable(spark, folder or workspace(spark, "published", "sales_lines"))
+    source_id = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    table = VersionedTable(spark, folder or workspace(spark, "published", "sales_lines", source_id))
     candidate = current_sales_lines(Tables(spark, root).internet_sales).rows
     return publish_checked(table, candidate, SALES_LINE).select(*PUBLISHED_COLUMNS)
 

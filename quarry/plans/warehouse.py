@@ -40,7 +40,7 @@ from quarry.operators.lookups import bounded_broadcast, first_per_key, range_loo
 from quarry.operators.totals import group_totals
 from quarry.sources.store import VersionedTable
 from quarry.sources.tables import Tables
-from quarry.session import workspace
+from quarry.session import fresh_workspace
 
 AS_OF = dt.date(2025, 2, 28)
 FISCAL_YEAR = 2022
@@ -539,14 +539,15 @@ def basket_orders_nested_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_totals_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Compute the totals, store them as a new version of the totals table and read them back.
+    """Compute the totals, store them as a new version of the totals table and read that version back.
 
-    ``store`` defaults to ``sales_totals`` under the shared checkpoint folder.
+    ``store`` is the versioned totals table; it defaults to a new folder under the shared
+    checkpoint folder.
     """
     sales = Tables(spark, root).internet_sales
-    table = VersionedTable(spark, store or workspace(spark, "sales_totals"))
-    table.publish(sales_totals_stored(sales).sortWithinPartitions(*TOTAL_KEYS))
-    return totals_view(table.read())
+    table = VersionedTable(spark, store or fresh_workspace(spark, "sales_totals"))
+    commit = table.publish(sales_totals_stored(sales).sortWithinPartitions(*TOTAL_KEYS))
+    return totals_view(spark.read.parquet(commit.path))
 
 
 def territory_geography_job(spark: SparkSession, root: str) -> DataFrame:
