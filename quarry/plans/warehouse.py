@@ -36,7 +36,7 @@ from quarry.functions.expressions import (
     recode,
     two_digit_zero_fill,
 )
-from quarry.operators.lookups import bounded_broadcast, first_per_key, range_lookup
+from quarry.operators.lookups import bounded_broadcast, first_per_key, range_lookup, skew_split_join
 from quarry.operators.totals import group_totals
 from quarry.sources.store import VersionedTable
 from quarry.sources.tables import Tables
@@ -127,7 +127,9 @@ def mining_base(sales: DataFrame, product: DataFrame, customer: DataFrame, as_of
             F.col("extended_amount").alias("amount"),
         ],
     )
-    joined = lines.join(located_customers(customer, as_of), "customer_key", "inner")
+    # Row-level join of the fact to customers: a customer holding a large share of the lines is
+    # joined against a broadcast of its own row instead of landing whole in one shuffle task.
+    joined = skew_split_join(lines, located_customers(customer, as_of), "customer_key", "inner")
     return joined.select(
         "english_product_category_name",
         "model",
