@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import text_key
-from quarry.functions.sql import register_sql_functions
 from quarry.operators.keys import assign_surrogate_keys, current_max_key
 from quarry.operators.quality import column_rule_violations, duplicate_keys, orphans, union_all
 from quarry.operators.totals import refresh_totals, signed_delta
@@ -238,16 +237,7 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
                 F.col("rows_loaded").cast("bigint"),
             )
         )
-    for name, df in loaded_views.items():
-        df.createOrReplaceTempView(name)
-    s, p, c = loaded_views["internet_sales"], loaded_views["dim_product"], loaded_views["dim_customer"]
-    W.mining_base(s, p, c).createOrReplaceTempView("sales_mining_base")
-    W.target_mail(s, p, c).createOrReplaceTempView("target_mail")
-    W.model_region_series(s, p, c).createOrReplaceTempView("model_region_series")
-    W.basket_orders(s, p, c).createOrReplaceTempView("basket_orders")
-    W.basket_line_items(s, p, c).createOrReplaceTempView("basket_line_items")
-    W.territory_geography(c).createOrReplaceTempView("territory_geography")
-    register_sql_functions(spark)
+    W.register_views(spark, loaded_views["internet_sales"], loaded_views["dim_product"], loaded_views["dim_customer"])
     return union_all(summaries)
 
 

@@ -36,6 +36,7 @@ from quarry.functions.expressions import (
     recode,
     two_digit_zero_fill,
 )
+from quarry.functions.sql import register_sql_functions
 from quarry.operators.lookups import bounded_broadcast, first_per_key, range_lookup, skew_split_join
 from quarry.operators.totals import group_totals
 from quarry.sources.store import VersionedTable
@@ -497,6 +498,28 @@ def bike_buyer_rates(sales: DataFrame, product: DataFrame, customer: DataFrame)
     return rates.withColumn("buyer_share", (F.col("buyer_count") / F.col("customer_count")).cast("double"))
 
 
+def register_views(
+    spark: SparkSession, sales: DataFrame, product: DataFrame, customer: DataFrame, as_of: dt.date = AS_OF
+) -> list[str]:
+    """Register the stored tables and the marts built on them as temporary views, plus the
+    scalar SQL functions, so SQL can build on them by name. Returns the view names."""
+    views = {
+        "internet_sales": sales,
+        "dim_product": product,
+        "dim_customer": customer,
+        "sales_mining_base": mining_base(sales, product, customer, as_of),
+        "target_mail": target_mail(sales, product, customer, as_of=as_of),
+        "model_region_series": model_region_series(sales, product, customer),
+        "basket_orders": basket_orders(sales, product, customer, as_of=as_of),
+        "basket_line_items": basket_line_items(sales, product, customer),
+        "territory_geography": territory_geography(customer),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    register_sql_functions(spark)
+    return list(views)
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 

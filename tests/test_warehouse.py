@@ -101,3 +101,18 @@ def test_mining_base_plan_prunes_and_pushes(spark, sf001):
     plan = W.basket_orders_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "order_date_key" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_views_and_sql_functions(spark, sf001):
+    t = W.Tables(spark, sf001)
+    names = W.register_views(spark, t.internet_sales, t.dim_product, t.dim_customer)
+    assert "sales_mining_base" in names
+    n_sql = spark.sql("SELECT count(*) FROM model_region_series").first()[0]
+    assert n_sql == W.model_region_series_job(spark, sf001).count()
+    row = spark.sql(
+        "SELECT two_digit_zero_fill(7), two_digit_zero_fill(100), member_id(42, NULL), member_id(NULL, NULL),"
+        " minimum_date(NULL, TIMESTAMP_NTZ'2020-01-01 00:00:00'), income_band(40000), card_date(TIMESTAMP_NTZ'2018-02-05 00:00:00'),"
+        " build_date(2022, 3, 25)"
+    ).first()
+    assert tuple(row) == ("07", None, "00000000042", "00000000000", dt.datetime(2020, 1, 1), "Moderate", "05-FEB-2018",
+                          dt.datetime(2022, 3, 25))
