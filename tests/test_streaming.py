@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.plans import id_cards as C
 from quarry.plans import warehouse as W
 from quarry.session import fresh_workspace
+from quarry.sources.store import VersionedTable
 from quarry.sources.tables import Tables
 from quarry.streaming.id_cards import id_card_insureds_stream_job, id_cards_stream_job
 from quarry.streaming.series import model_region_series_stream_job
@@ -39,6 +40,16 @@ def test_totals_stream_equals_batch_and_survives_restart(spark, sf0001):
     assert spark_rows(again) == spark_rows(batch)
 
 
+def test_totals_stream_with_compaction(spark, sf0001):
+    root = _split_copy(spark, sf0001, "internet_sales", 5, "customer_key")
+    folder = fresh_workspace(spark, "test_totals_compact")
+    out = sales_totals_stream_job(spark, root, folder, max_files_per_trigger=1, compact_every=2)
+    batch = W.totals_view(W.sales_totals_stored(Tables(spark, sf0001).internet_sales))
+    assert spark_rows(out) == spark_rows(batch)
+    snapshots = VersionedTable(spark, f"{folder}/totals/snapshots")
+    assert snapshots.current().batch_id == 3
+
+
 def test_series_stream_equals_batch(spark, sf0001):
     root = _split_copy(spark, sf0001, "internet_sales", 3, "order_date_key")
     out = model_region_series_stream_job(spark, root, max_files_per_trigger=1)
