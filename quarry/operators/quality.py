@@ -120,3 +120,35 @@ def column_rule_violations(df: DataFrame, table_name: str, rules: ColumnRules) -
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     """Concatenate result sets with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def composite_orphans(
+    child: DataFrame,
+    parent: DataFrame,
+    *,
+    child_table: str,
+    fk_name: str,
+    child_cols: Sequence[str],
+    parent_cols: Sequence[str],
+) -> DataFrame:
+    """Composite (or self-referencing) reference values with no parent row, and their row counts.
+
+    A child row with a NULL in any key part passes, as a declared foreign key lets it. The
+    child is reduced to distinct key values with counts before the anti join. ``parent`` may be
+    the child table itself, for a hierarchy such as employee -> manager.
+    Output: ``child_table, fk_name, orphan_value array<string>, row_count``.
+    """
+    names = [f"_k{i}" for i in range(len(child_cols))]
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])
+    counts = (
+        child.where(present)
+        .groupBy(*[F.col(c).alias(n) for c, n in zip(child_cols, names)])
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    parents = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_cols, names)]).distinct()
+    return counts.join(parents, names, "left_anti").select(
+        F.lit(child_table).alias("child_table"),
+        F.lit(fk_name).alias("fk_name"),
+        F.array(*[F.col(n).cast("string") for n in names]).alias("orphan_value"),
+        "row_count",
+    )

@@ -87,3 +87,28 @@ def test_refresh_equals_recompute_and_ignores_replays(spark, sf001):
 def test_line_conflicts_match_sql(spark, scale):
     root = data_dir(scale)
     assert_same(M.sales_line_conflicts_job(spark, root), duck_connection(root), reference_sql("sales_line_conflicts"))
+
+
+def test_composite_and_self_references(spark):
+    from quarry.operators.quality import composite_orphans
+
+    # Made-up sales lines and sales reasons keyed by (order, line), and an employee hierarchy.
+    lines = spark.createDataFrame([("SO1", 1), ("SO1", 2)], "sales_order_number string, sales_order_line_number int")
+    reasons = spark.createDataFrame(
+        [("SO1", 1, 5), ("SO1", 3, 5), ("SO1", 3, 6), ("SO2", None, 5)],
+        "sales_order_number string, sales_order_line_number int, sales_reason_key int",
+    )
+    found = composite_orphans(
+        reasons, lines, child_table="fact_sales_reason", fk_name="reason_line",
+        child_cols=SALES_KEY, parent_cols=SALES_KEY,
+    ).collect()
+    assert [(list(r.orphan_value), r.row_count) for r in found] == [(["SO1", "3"], 2)]
+    staff = spark.createDataFrame([(1, None), (2, 1), (3, 9)], "employee_key int, parent_employee_key int")
+    boss = composite_orphans(
+        staff, staff, child_table="dim_employee", fk_name="manager",
+        child_cols=["parent_employee_key"], parent_cols=["employee_key"],
+    ).collect()
+    assert [(list(r.orphan_value), r.row_count) for r in boss] == [(["9"], 1)]
+
+
+SALES_KEY = ["sales_order_number", "sales_order_line_number"]
