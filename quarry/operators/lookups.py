@@ -83,15 +83,17 @@ def range_lookup(
 HOT_KEY_SUPPORT = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """Candidate key values that may hold more than ``support`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> DataFrame:
+    """Candidate key values that may hold more than ``support`` of the rows of ``df``, as a
+    one-column DataFrame (computed lazily, as part of the plan that uses it).
 
     Uses the one-pass frequent-items sketch (``stat.freqItems``): no shuffle, no false
-    negatives, and at most about ``1 / support`` candidates, so the list is bounded whatever the
-    data size. Candidates that turn out not to be hot do no harm to the callers below.
+    negatives, and at most about ``1 / support`` candidates, so the result is bounded whatever
+    the data size and can be broadcast without a size check. Candidates that turn out not to
+    be hot do no harm to the callers below.
     """
-    row = df.select(key).stat.freqItems([key], support).first()
-    return [v for v in (row[0] if row else []) if v is not None]
+    sketch = df.select(key).stat.freqItems([key], support)
+    return sketch.select(F.explode(F.col(f"{key}_freqItems")).alias(key)).where(F.col(key).isNotNull())
 
 
 def skew_split_join(
@@ -101,21 +103,18 @@ def skew_split_join(
     how: str = "inner",
     *,
     support: float = HOT_KEY_SUPPORT,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys split off before the shuffle.
 
-    Fact rows whose key is a candidate hot key (see ``hot_keys``) are joined to a broadcast of
-    just those keys' dimension rows, in place and without a shuffle. All other rows take the
+    ``dim`` holds at most one row per key (a dimension). Fact rows whose key is a candidate hot
+    key (see ``hot_keys``) are joined to a broadcast of just those keys' dimension rows, at most
+    about ``1 / support`` rows, in place and without a shuffle. All other rows take the
     ordinary shuffle join. The two parts are disjoint by key, so the union is exactly the plain
     join; no row is dropped, capped or sampled. ``how`` is an equi-join type that keeps fact
     rows on the left (inner, left, left_semi, left_anti).
     """
-    hot = hot_keys(fact, key, support)
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = bounded_broadcast(dim.where(is_hot), max_broadcast_rows)
-    hot_part = fact.where(is_hot).join(hot_dim, key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
+    hot = F.broadcast(hot_keys(fact, key, support))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
     return hot_part.unionByName(cold_part)

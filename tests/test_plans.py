@@ -57,7 +57,7 @@ def test_skew_split_join_equals_plain_join(spark):
     # Made-up fact where key 7 holds about a third of the rows, plus NULL keys and a key without a dimension row.
     fact = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 100 = 1 THEN NULL ELSE id % 50 END AS k", "id")
     dim = spark.range(45).selectExpr("id AS k", "concat('name', id) AS name")
-    assert 7 in hot_keys(fact, "k")
+    assert 7 in [r.k for r in hot_keys(fact, "k").collect()]
     for how in ("inner", "left", "left_semi", "left_anti"):
         got = Counter(map(tuple, skew_split_join(fact, dim, "k", how).collect()))
         want = Counter(map(tuple, fact.join(dim, "k", how).collect()))
