@@ -112,6 +112,10 @@ def skew_split_join(
     ordinary shuffle join. The two parts are disjoint by key, so the union is exactly the plain
     join; no row is dropped, capped or sampled. ``how`` is an equi-join type that keeps fact
     rows on the left (inner, left, left_semi, left_anti).
+
+    The broadcast slice of ``dim`` holds the hot keys' rows: about ``1 / support`` rows when the
+    key is unique, as the warehouse loads check (a repeated dimension key is quarantined). A
+    dimension whose keys repeat widely should be deduplicated before it is passed here.
     """
     hot = F.broadcast(hot_keys(fact, key, support))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
