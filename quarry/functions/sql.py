@@ -1,4 +1,5 @@
-"""SQL registrations of the scalar functions, so SQL written against the views can call them.
+"""SQL registrations of the scalar and table functions, so SQL written against the views can
+call them.
 
 They are SQL-bodied temporary functions (``CREATE TEMPORARY FUNCTION ... RETURN``), which
 Catalyst inlines like any other expression; no Python runs per row.
@@ -37,9 +38,34 @@ _FUNCTIONS = [
 ]
 
 
+# Table functions: name, parameter list, returned columns and body.
+_TABLE_FUNCTIONS = [
+    (
+        # One row per comma-separated token of a party list, with its 1-based position, as
+        # ``quarry.operators.lists.split_int_list`` does for a column: blanks around a token are
+        # ignored, an empty token means 0, repeats are kept, and a list with any token that is
+        # not a 32-bit integer gives no rows. Call it per row with
+        # ``FROM t, LATERAL split_int_list(t.party_list)``.
+        "split_int_list", "list STRING", "position INT, val BIGINT",
+        """SELECT CAST(p + 1 AS INT) AS position,
+               CAST(CASE WHEN trim(v) = '' THEN 0
+                         ELSE try_cast(try_cast(trim(v) AS DECIMAL(38,0)) AS INT) END AS BIGINT) AS val
+        FROM posexplode(split(list, ',', -1)) AS x(p, v)
+        WHERE forall(split(list, ',', -1), tok -> trim(tok) = ''
+                     OR (trim(tok) RLIKE '^[+-]?[0-9]+$'
+                         AND try_cast(trim(tok) AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647))""",
+    ),
+]
+
+
 def register_sql_functions(spark: SparkSession) -> list[str]:
-    """Register the scalar functions as temporary SQL functions; returns their names."""
+    """Register the scalar and table functions as temporary SQL functions; returns their names."""
     names = []
+    for name, params, columns, body in _TABLE_FUNCTIONS:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS TABLE ({columns}) RETURN {body}"
+        )
+        names.append(name)
     for name, params, returns, body in _FUNCTIONS:
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}"

@@ -55,6 +55,27 @@ def test_split_tokens(spark):
     assert sorted((r.request_id, r.token) for r in res.rejects.collect()) == [(3, "x"), (5, "2147483648")]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sql_table_function_matches_split(spark, scale):
+    from quarry.functions.sql import register_sql_functions
+    from quarry.sources.tables import Tables
+
+    assert "split_int_list" in register_sql_functions(spark)
+    requests = Tables(spark, data_dir(scale)).id_card_request
+    requests.createOrReplaceTempView("split_requests")
+    got = spark.sql(
+        "SELECT r.request_id, s.position, s.val FROM split_requests r, LATERAL split_int_list(r.party_list) s"
+    )
+    want = split_int_list(requests, "request_id", "party_list").rows
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # Made-up lists: a bad token or an out-of-range value empties the whole list.
+    row = spark.sql(
+        "SELECT (SELECT count(*) FROM split_int_list('1,x')), (SELECT count(*) FROM split_int_list('2147483648')),"
+        " (SELECT sort_array(collect_list(struct(position, val))) FROM split_int_list(' 7 ,,7'))"
+    ).first()
+    assert (row[0], row[1], [tuple(x) for x in row[2]]) == (0, 0, [(1, 7), (2, 0), (3, 7)])
+
+
 def test_card_formats(spark):
     df = spark.createDataFrame([(dt.datetime(2018, 2, 5),)], "d timestamp_ntz")
     r = df.select(X.card_date("d"), X.numeric_date("d")).first()
