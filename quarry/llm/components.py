@@ -1,10 +1,17 @@
-"""Connected components of a distributed table of links."""
+"""Connected components of links, and the links that connect the members of hash buckets."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.text import stored
+
+# Pivots are tried so often before the components left in a bucket are compared in full.
+PIVOT_ROUNDS = 6
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns (id, component) for every id in ``links(a, b)``; the component is its smallest id.
@@ -31,3 +38,49 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _fingerprint(edges: DataFrame) -> tuple:
     """Count and an order-free hash: equal for equal tables."""
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first())
+
+
+def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect whatever the links among members of each bucket connect.
+
+    ``members`` has the columns bucket and id; ``confirm`` returns those of the pairs (a, b) it gets
+    that are links. Each round compares members with one pivot of their bucket. Members of the same
+    component need no more comparisons, so a large group of copies takes a few for each member and
+    not one for each pair. In the end the members outside of a bucket's largest component are
+    compared with all others, so no connection is missed.
+    """
+    links = tested = members.sparkSession.createDataFrame([], "a long, b long")
+    ids = members.select("id").distinct()
+    parts = ids.withColumn("component", F.col("id"))
+    for turn in range(PIVOT_ROUNDS + 1):
+        placed = members.join(parts, "id")
+        pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("pivot")
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), pivot)
+        buckets = sizes.groupBy("bucket").agg(
+            F.max_by(F.struct("component", "pivot.id"), F.struct("n", "component")).alias("main"),
+            F.sum("n").alias("size"),
+            F.max("n").alias("most"),
+        )
+        buckets = buckets.where("size > most").select(
+            "bucket", F.col("main.component").alias("main"), F.col("main.id").alias("pivot"), "size", "most"
+        )
+        buckets = stored(buckets, "buckets")
+        work = buckets.agg(F.sum(F.expr("(size - most) * size")).alias("pairs"), F.sum("size").alias("members")).first()
+        if not work.members:
+            break
+        last = turn == PIVOT_ROUNDS or work.pairs <= 8 * work.members
+        rest = placed.join(buckets, "bucket").where("component <> main")
+        if last:
+            rest = rest.select("bucket", F.col("id").alias("other"), F.col("component").alias("part"))
+            pairs = placed.join(rest, "bucket").where("component <> part").select("id", "other")
+        else:
+            pairs = rest.select("id", F.col("pivot").alias("other"))
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        links = stored(links.union(confirm(pairs)), "links")
+        if last:
+            break
+        tested = tested.union(pairs)
+        found = ids.join(connected_components(links), "id", "left")
+        parts = stored(found.select("id", F.coalesce("component", "id").alias("component")), "parts")
+    return links

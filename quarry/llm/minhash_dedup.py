@@ -4,8 +4,6 @@ Each permutation of a document's shingles gives two signature values, its minimu
 Both agree between two documents as often as their Jaccard similarity says, so half the hash
 evaluations fill a signature. Bands of values that agree make candidates, and every link is
 confirmed on the full shingle sets. Documents with equal sets are one class from the start.
-Within a bucket, members are compared with one pivot at a time; only members that are still in
-other components meet the rest, so a large group of copies needs few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, link_buckets
 from quarry.llm.text import Memo, lower_words, stable_hash, stored
 
 SHINGLE_WORDS = 5
@@ -32,9 +30,6 @@ _FACTORS, _SHIFTS = np.random.default_rng(7).integers(0, 2**32, (2, _PERMUTATION
 _FACTORS |= np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Pivots are tried so often before the components left in a bucket are compared in full.
-PIVOT_ROUNDS = 6
-
 _word_hashes = Memo(stable_hash)
 
 
@@ -96,44 +91,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
-def _find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links that connect all members of the buckets that any confirmed links connect."""
-    spark = members.sparkSession
-    links = tested = spark.createDataFrame([], "a long, b long")
-    parts = members.select("id").distinct().withColumn("component", F.col("id"))
-    for turn in range(PIVOT_ROUNDS + 1):
-        # Buckets that still hold several components; their largest component needs no pairs of its own.
-        placed = members.join(parts, "id")
-        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("pivot"))
-        mixed = sizes.groupBy("bucket").agg(
-            F.max_by(F.struct("component", "pivot"), F.struct("n", "component")).alias("main"),
-            F.sum("n").alias("size"),
-            F.max("n").alias("most"),
-        )
-        mixed = mixed.where("size > most").select("bucket", "main.component", "main.pivot.id", "size", "most")
-        mixed = stored(mixed.toDF("bucket", "main", "pivot", "size", "most"), "buckets")
-        work = mixed.agg(F.sum(F.expr("(size - most) * size")).alias("full"), F.sum("size").alias("members")).first()
-        if not work.members:
-            break
-        last = turn == PIVOT_ROUNDS or work.full <= 8 * work.members
-        others = placed.join(mixed, "bucket").where("component <> main")
-        if last:
-            others = others.select("bucket", F.col("id").alias("other"), F.col("component").alias("part"))
-            pairs = placed.join(others, "bucket").where("component <> part").select("id", "other")
-        else:
-            pairs = others.select("id", F.col("pivot").alias("other"))
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        links = stored(links.union(_confirm(pairs, sets, percent)), "links")
-        if last:
-            break
-        tested = tested.union(pairs)
-        found = connected_components(links)
-        parts = members.select("id").distinct().join(found, "id", "left")
-        parts = stored(parts.select("id", F.coalesce("component", "id").alias("component")), "parts")
-    return links
-
-
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -164,9 +121,10 @@ def near_duplicates(
 
     sets = docs.join(members.select("id").distinct(), "id", "left_semi")
     sets = stored(sets.select("id", shingles("text").alias("shingles")).where(F.size("shingles") > 0), "sets")
+    links = link_buckets(members, lambda pairs: _confirm(pairs, sets, percent))
     # Equal sets under several ids are one link each to their first id.
     same = alike.join(classes.select("set_hash", "first"), "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = connected_components(_find_links(members, sets, percent).union(same.where("a <> b")))
+    found = connected_components(links.union(same.where("a <> b")))
     return sketches.join(found, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
     )
