@@ -19,10 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Bytes of words (0-9, a-z, all of UTF-8 beyond ASCII) with A-Z lower-cased; others are blanks.
-_WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
-)
+from quarry.llm.text import WORD_BYTES, normalised_words
 
 WINDOW = 13
 
@@ -33,11 +30,6 @@ COVERAGE = 0.05
 BLOCK_BYTES = 1_000_000
 
 
-def normalised_words(text: str | None) -> list[bytes]:
-    """Lower-cased runs of letters, digits and characters beyond ASCII; NULL has none."""
-    return text.encode().translate(_WORD_BYTES).split() if text else []
-
-
 class ItemAutomaton:
     """Generalised suffix automaton of word sequences that reports windows of its items."""
 
@@ -226,7 +218,7 @@ def cut_hits(texts: pd.Series, found: pd.DataFrame) -> pd.Series:
         if not text or not any(hit):
             return text
         data, kept, end = text.encode(), [], 0
-        words = re.finditer(rb"[^ ]+", data.translate(_WORD_BYTES))
+        words = re.finditer(rb"[^ ]+", data.translate(WORD_BYTES))
         for word, gone in zip(words, np.unpackbits(np.frombuffer(hit, np.uint8))):
             if gone:
                 kept.append(data[end : word.start()])

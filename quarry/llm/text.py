@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import fresh_workspace
 
 # Byte table that lower-cases A-Z and leaves every other byte, so UTF-8 stays valid.
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# Bytes of words (0-9, a-z, all of UTF-8 beyond ASCII) with A-Z lower-cased; others are blanks.
+WORD_BYTES = bytes(
+    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
+)
+
 
 def lower_words(text: str | None) -> list[bytes]:
     """Words of a text between ASCII white space, A-Z lower-cased; NULL has none."""
     return text.encode().translate(ASCII_LOWER).split() if text else []
 
 
+def normalised_words(text: str | None) -> list[bytes]:
+    """Lower-cased runs of letters, digits and characters beyond ASCII; NULL has none."""
+    return text.encode().translate(WORD_BYTES).split() if text else []
+
+
 def stable_hash(data: bytes) -> int:
     """A 64-bit hash that is the same in every process."""
     return xxhash.xxh3_64_intdigest(data)
@@ -42,13 +50,6 @@ class Memo(dict):
         return value
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` under a shorter name for iterator functions."""
-    return df.mapInArrow(function, schema)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
@@ -58,8 +59,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_workspace(spark, "llm", name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def row_key(*columns: str) -> Column:
-    """A 64-bit key of a row's values that tells rows with the same id but other texts apart."""
-    return F.xxhash64(*columns)
