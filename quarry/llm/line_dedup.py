@@ -9,29 +9,28 @@ for each document, not the text.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quarry.llm.text import ASCII_LOWER
+
 MIN_CHARS = 20
 MIN_DOCS = 3
 
 _BLANKS = " \t\n\x0b\x0c\r"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _KEY = ["hash", "hash2"]
 _PLACE = ["doc", "row", "line", "n_lines"]
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-
-
 def _doc(doc_id: str) -> Column:
     """The document's id, with NULL as the smallest."""
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
@@ -39,15 +38,22 @@ def _doc(doc_id: str) -> Column:
 
 def _occurrences(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
     """Every line whose key has ``min_chars`` or more: the key's hashes, the row and the position."""
-    lines = docs.select(
-        _doc(doc_id).alias("doc"),
-        F.xxhash64(text).alias("row"),
-        F.size(_lines(text)).alias("n_lines"),
-        F.posexplode(_lines(text)).alias("line", "value"),
-    )
-    key = F.translate(F.btrim("value", F.lit(_BLANKS)), _UPPER, _LOWER)
-    lines = lines.withColumn("key", key).where(F.char_length("key") >= min_chars)
-    return lines.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"), *_PLACE)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc, row, text in zip(*batch.to_pydict().values()):
+                lines = text.split("\n") if text else []
+                for place, line in enumerate(lines):
+                    if len(key := line.strip(_BLANKS)) >= min_chars:
+                        digest = xxhash.xxh3_128_digest(key.encode().translate(ASCII_LOWER))
+                        found.append((*struct.unpack("<qq", digest), doc, row, place, len(lines)))
+            columns = np.array(found, np.int64).reshape(-1, 6).T
+            columns = [*map(pa.array, columns[:4]), *(pa.array(c.astype(np.int32)) for c in columns[4:])]
+            yield pa.RecordBatch.from_arrays(columns, [*_KEY, *_PLACE])
+
+    rows = docs.select(_doc(doc_id).alias("doc"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    return rows.mapInArrow(keys, "hash long, hash2 long, doc long, row long, line int, n_lines int")
 
 
 def _edge_lines(lines: DataFrame, min_docs: int) -> dict[tuple[int, int], int | None]:
@@ -166,6 +172,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: its lines, how many of them repeat elsewhere, and a digest of the rest."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    docs = docs.withColumn("n_lines", F.size(_lines("text")).cast("long"))
+    text = F.coalesce("text", F.lit(""))
+    line_ends = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n")))
+    docs = docs.withColumn("n_lines", (line_ends + 1).cast("long"))
     kept = drop_repeated_lines(docs)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
