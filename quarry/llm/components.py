@@ -12,6 +12,9 @@ from quarry.llm.text import stored
 # Pivots are tried so often before the components left in a bucket are compared in full.
 PIVOT_ROUNDS = 6
 
+# Few links left over many partitions would cost more in files than in work.
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns (id, component) for every id in ``links(a, b)``; the component is its smallest id.
@@ -23,6 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     before, state = None, _fingerprint(edges := edges.checkpoint())
     while before != state:
+        edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = both.join(smallest, "a").where("b > a")
@@ -31,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = edges.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), "low")
         edges = small.where("a <> low").select("a", F.col("low").alias("b")).distinct().checkpoint()
         before, state = state, _fingerprint(edges)
+    edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
     members = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return members.union(edges.select("b", "b").distinct())
 

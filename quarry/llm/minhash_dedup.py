@@ -88,6 +88,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("left", "right"))
+    both = both.where((F.size("left") > 0) & (F.size("right") > 0))
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
@@ -120,7 +121,7 @@ def near_duplicates(
         return pd.Series([shingle_hashes(t, shingle_words).astype(np.int64) for t in texts], dtype=object)
 
     sets = docs.join(members.select("id").distinct(), "id", "left_semi")
-    sets = stored(sets.select("id", shingles("text").alias("shingles")).where(F.size("shingles") > 0), "sets")
+    sets = stored(sets.select("id", shingles("text").alias("shingles")), "sets")
     links = link_buckets(members, lambda pairs: _confirm(pairs, sets, percent))
     # Equal sets under several ids are one link each to their first id.
     same = alike.join(classes.select("set_hash", "first"), "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
