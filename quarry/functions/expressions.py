@@ -35,8 +35,8 @@ def text_key(c: ColumnOrName) -> Column:
 
 
 def guid_key(c: ColumnOrName) -> Column:
-    """Normalised GUID text: surrounding blanks and braces removed, upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(_col(c)), r"^\{|\}$", ""))
+    """Normalised GUID text: all blanks and braces around it removed, upper-cased."""
+    return F.upper(F.regexp_replace(_col(c), r"^[ {}]+|[ {}]+$", ""))
 
 
 GUID_PATTERN = r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}$"
@@ -49,7 +49,7 @@ def is_guid(c: ColumnOrName) -> Column:
 
 def collated_equals(c: ColumnOrName, value: str) -> Column:
     """Equality that ignores letter case and trailing blanks but keeps accents and leading blanks."""
-    return F.upper(F.rtrim(_col(c))) == F.upper(F.rtrim(F.lit(value)))
+    return F.lower(F.rtrim(_col(c))) == F.lower(F.rtrim(F.lit(value)))
 
 
 def quoted_list_item(*cols: ColumnOrName) -> Column:

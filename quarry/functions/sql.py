@@ -49,11 +49,12 @@ _TABLE_FUNCTIONS = [
         "split_int_list", "list STRING", "position INT, val BIGINT",
         """SELECT CAST(p + 1 AS INT) AS position,
                CAST(CASE WHEN trim(v) = '' THEN 0
-                         ELSE try_cast(try_cast(trim(v) AS DECIMAL(38,0)) AS INT) END AS BIGINT) AS val
+                         ELSE try_cast(regexp_replace(trim(v), '^([+-]?)0+(?=[0-9])', '$1') AS INT) END AS BIGINT) AS val
         FROM posexplode(split(list, ',', -1)) AS x(p, v)
         WHERE forall(split(list, ',', -1), tok -> trim(tok) = ''
-                     OR (trim(tok) RLIKE '^[+-]?[0-9]+$'
-                         AND try_cast(trim(tok) AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647))""",
+                     OR (trim(tok) RLIKE '^[+-]?0*[0-9]{1,10}$'
+                         AND coalesce(try_cast(regexp_replace(trim(tok), '^([+-]?)0+(?=[0-9])', '$1') AS BIGINT)
+                                      BETWEEN -2147483648 AND 2147483647, false)))""",
     ),
 ]
 

@@ -16,18 +16,26 @@ class SplitResult(NamedTuple):
     rejects: DataFrame
 
 
+def _without_zeros(token: Column) -> Column:
+    """The token without blanks around it and without leading zeros, of which it can have any number."""
+    return F.regexp_replace(F.trim(token), r"^([+-]?)0+(?=[0-9])", "$1")
+
+
 def int_token_valid(token: Column) -> Column:
-    """True when a token, blanks around it ignored, is empty or a 32-bit signed decimal integer."""
-    t = F.trim(token)
+    """True when a token, blanks around it ignored, is empty or a 32-bit signed decimal integer.
+
+    False for any other token, however long.
+    """
+    t = _without_zeros(token)
     return (t == "") | (
-        t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("decimal(38,0)").between(INT32_MIN, INT32_MAX)
+        t.rlike(r"^[+-]?[0-9]{1,10}$") & F.coalesce(t.try_cast("bigint").between(INT32_MIN, INT32_MAX), F.lit(False))
     )
 
 
 def int_token_value(token: Column) -> Column:
     """The integer a valid token stands for (empty means 0), as bigint; NULL for invalid tokens."""
-    t = F.trim(token)
-    return F.when(t == "", F.lit(0)).otherwise(t.try_cast("decimal(38,0)").try_cast("int")).cast("bigint")
+    t = _without_zeros(token)
+    return F.when(t == "", F.lit(0)).otherwise(t.try_cast("int")).cast("bigint")
 
 
 def split_int_list(df: DataFrame, id_col: str, list_col: str, out: str = "party_id") -> SplitResult:

@@ -51,7 +51,7 @@ def product_name_match(product: DataFrame, value: str, collation: str | None = N
 
     Accents and leading blanks stay significant. ``collation`` (e.g. ``UTF8_LCASE_RTRIM`` or a
     locale collation such as ``fr_CI``) compares with Spark's collations instead; the default
-    compares upper-cased, right-trimmed copies, which keeps the filter pushable into the scan.
+    compares lower-cased, right-trimmed copies, so that a letter never equals two others.
     """
     if collation:
         cond = F.collate(F.col("english_product_name"), collation) == F.lit(value)

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Text is written and read back as it is: with blanks around it, quotes and line breaks.
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 class Export(NamedTuple):
     folder: str
     manifest: DataFrame
@@ -38,7 +42,7 @@ def export_report(
     folder = export_folder(base, prefix, run_ts)
     writer = df.repartition(by).write.mode("errorifexists").partitionBy(by)
     if fmt == "csv":
-        writer.option("header", True).csv(folder)
+        writer.options(**_CSV).csv(folder)
     else:
         writer.format(fmt).save(folder)
     files = df.sparkSession.read.format("binaryFile").option("pathGlobFilter", f"*.{fmt}*").load(folder)
@@ -55,4 +59,4 @@ def export_report(
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an exported CSV report back with its declared schema (partition column included)."""
-    return spark.read.option("header", True).schema(schema).csv(folder)
+    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(folder)

@@ -270,3 +270,16 @@ def test_options_widen_parties_and_match_sequences(spark):
     assert C.insureds(req, ins, dep, pv, im).rows.count() == 0
     strict = C.insureds(req, ins, dep, pv, im, match_sequence=True, include_dependants=True).rows
     assert sorted((r.party_id, r.seq_nbr, r.group_name) for r in strict.collect()) == [(1, 1, "A"), (1, 2, "B"), (2, 1, "A")]
+
+
+def test_tokens_of_any_length_are_judged(spark):
+    # Made-up lists: a number of 40 digits is reported, and zeros before a small one are not.
+    df = spark.createDataFrame([(1, "9" * 40), (2, "0" * 40 + "7")], "request_id long, party_list string")
+    found = split_int_list(df, "request_id", "party_list")
+    assert [(r.request_id, r.token) for r in found.rejects.collect()] == [(1, "9" * 40)]
+    assert [(r.request_id, r.party_id) for r in found.rows.collect()] == [(2, 7)]
+    from quarry.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    counts = spark.sql(f"SELECT (SELECT count(*) FROM split_int_list('{'9' * 40}')), (SELECT max(val) FROM split_int_list('{'0' * 40}7'))")
+    assert tuple(counts.first()) == (0, 7)

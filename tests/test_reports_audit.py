@@ -8,12 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.expressions import collated_equals
 from quarry.operators.xml_events import shred_events
 from quarry.plans import audit as A
 from quarry.plans import reference_sql
 from quarry.plans import reports as R
 from quarry.session import fresh_workspace
-from quarry.sources.export import export_report
+from quarry.sources.export import export_report, read_export
 from quarry.sources.relational import read_relational
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck_connection
@@ -119,3 +120,15 @@ def test_audit_log_append_rejects_and_replays(spark):
     assert again.appended is False and again.log.count() == 3
     more = A.append_audit_log(_events(spark).where(F.col("event_id") == 1), log, batch_id=8, user="etl", posted_at=when)
     assert sorted(r.database_log_id for r in more.log.collect()) == [1, 2, 3, 4]
+
+
+def test_export_keeps_names_unchanged(spark):
+    names = [" outer blanks ", 'a "quoted" name', "two\nlines", "back\\slash", "a,b"]
+    df = spark.createDataFrame([*enumerate(names)], "key int, name string")
+    export = export_report(df, "key", fresh_workspace(spark, "names"), "report", dt.datetime(2024, 1, 2))
+    assert {(r.key, r.name) for r in read_export(spark, export.folder, df.schema).collect()} == {*enumerate(names)}
+
+
+def test_sharp_s_is_not_two_letters(spark):
+    df = spark.createDataFrame([("Stra\u00dfe ",), ("strasse",)], "name string")
+    assert [r.name for r in df.where(collated_equals("name", "STRASSE")).collect()] == ["strasse"]
