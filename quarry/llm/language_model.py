@@ -11,6 +11,7 @@ few symbols, one batch of matrix products gives the exact normalising sums of al
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -162,14 +163,19 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _symbol_memo(vocabulary: Vocabulary) -> Memo:
-    """For a word: signed hash, symbol, and its count if that is known here."""
+    """For a word: signed hash, symbol, and its count or -1 if that is not at hand, as three packed longs."""
 
-    def look_up(word: bytes) -> tuple[int, int, int]:
+    def look_up(word: bytes) -> bytes:
         unsigned, shared = _word_key(word)
         signed = unsigned - (1 << 64) if unsigned >> 63 else unsigned
-        return signed, vocabulary.own.get(signed, shared), vocabulary.counts.get(signed, -1)
+        return struct.pack("<qqq", signed, vocabulary.own.get(signed, shared), vocabulary.counts.get(signed, -1))
 
-    return Memo(look_up, 300_000)
+    return Memo(look_up, 600_000)
+
+
+def _known_words(text: str | None, known: Memo) -> np.ndarray:
+    """Hashes, symbols and counts of a text's words, as three rows."""
+    return np.frombuffer(b"".join([*map(known.__getitem__, lower_words(text))]), "<i8").reshape(-1, 3).T
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> BilinearModel:
@@ -179,12 +185,12 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model, size = _symbol_memo(sent.value), BilinearModel(sent.value.symbol_counts), 0
         for batch in batches:
-            symbols = [END, END]
+            ends = np.array([END, END])  # twice, so that no context reaches back over an end
+            symbols = [ends]
             for value in batch.column(0).to_pylist():
-                symbols += [known[word][1] for word in lower_words(value)]
-                symbols += [END, END]  # twice, so that no context reaches back over an end
-            model.train(np.array(symbols))
-            size += len(symbols)
+                symbols += [_known_words(value, known)[1], ends]
+            model.train(np.concatenate(symbols))
+            size += sum(map(len, symbols))
         if size:
             weighted = np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float64) * size
             yield pa.RecordBatch.from_pydict({"size": [size], "sums": [weighted.tobytes()]})
@@ -232,8 +238,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         for batch in batches:
             rows = []
             for value in batch.column(1).to_pylist():
-                found = [known[word] for word in lower_words(value)] + [(_END_HASH, END, end_count)]
-                hashes, symbols, n = np.array(found, np.int64).T
+                end = [[_END_HASH], [END], [end_count]]
+                hashes, symbols, n = np.append(_known_words(value, known), end, axis=1)
                 context = np.concatenate(([END, END], symbols))
                 before, middle = context[:-2], context[1:-1]
                 log_symbol = earlier[before, symbols] + last[middle, symbols] - sums[before, middle]
