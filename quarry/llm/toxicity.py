@@ -62,15 +62,19 @@ class ToxicityModel:
 
     def __init__(self, toxic: list[set[bytes]], ordinary: list[set[bytes]]):
         """Learn from the distinct words of toxic and of ordinary texts."""
-        bad, good = [_beginnings(x) for x in toxic], [_beginnings(x) for x in ordinary]
-        n_bad, n_good = Counter(x for found in bad for x in found), Counter(x for found in good for x in found)
+        # Beginnings are made anew for each pass, as those of all texts together would take much memory.
+        shortest = BEGINNING_BYTES[0]
+        n_bad = Counter(x for words in toxic for x in _beginnings(words))
+        n_bad = Counter({x: n for x, n in n_bad.items() if n > 2})
+        n_good = Counter(x for words in ordinary for x in _beginnings(words) if x in n_bad)
         weight = len(ordinary) / max(len(toxic), 1)
-        marks = {x for x, n in n_bad.items() if n > 2 and n * weight >= MIN_RATIO * (n_good[x] + 0.5)}
-        toxic_entries = _cover(bad, marks)
+        marks = {x for x, n in n_bad.items() if n * weight >= MIN_RATIO * (n_good[x] + 0.5)}
+        toxic_entries = _cover([_beginnings(words) & marks for words in toxic], marks)
         # Of ordinary beginnings, those that a toxic entry could be taken for come first.
-        alike = {x[: BEGINNING_BYTES[0]] for x in toxic_entries}
+        alike = {x[:shortest] for x in toxic_entries}
+        n_good = Counter(x for words in ordinary for x in _beginnings(words) if len(x) == shortest or x[:shortest] in alike)
         common = [x for x, n in n_good.most_common() if n > 1 and n * 2 > n_bad[x] * weight]
-        common.sort(key=lambda x: x[: BEGINNING_BYTES[0]] not in alike)
+        common.sort(key=lambda x: x[:shortest] not in alike)
         self.entries = toxic_entries, common[:DICTIONARY_SIZE]
         self._load()
         gains = np.array([self.gain(x) for x in [*toxic, *ordinary]], int)
