@@ -63,9 +63,9 @@ GLOBAL_GROUP_ID = "99990565"
 
 # Product family codes that print a sub-plan name on the card; other families print ''.
 SUB_PLANS = {
-    "GLOBEHOPPER": "Single-Trip",
-    "GLOBEHOPPER_PLATINUM": "Platinum",
-    "GLOBEHOPPER_MULTITRIP": "Multi-Trip",
+    "WANDER": "Single-Trip",
+    "WANDER_PLATINUM": "Platinum",
+    "WANDER_MULTI": "Multi-Trip",
 }
 
 # Property id of the area of cover and of the plan name in the product property table, and the
@@ -485,6 +485,8 @@ class CardLookups:
     - ``documents``: doc_id, doc_filename; ``document_versions``: doc_ver_id, doc_ver_type_cd_id;
       ``certificate_documents``: doc_ver_id, cert_nbr, seq_nbr
     - ``plan_names``: id, prop_id, prod_cd, app_type, value, effect_dt, expire_dt
+    - ``agent_contacts``, used instead of the agent and contact tables: the columns of ``agent_contacts()``
+    - ``card_documents``, used instead of the document tables: the columns of ``card_documents()``
 
     A table left as None yields NULL in its columns (and '' for the agent name).
     """
@@ -500,6 +502,8 @@ class CardLookups:
     document_versions: DataFrame | None = None
     certificate_documents: DataFrame | None = None
     plan_names: DataFrame | None = None
+    agent_contacts: DataFrame | None = None
+    card_documents: DataFrame | None = None
 
 
 _AGENT_COLUMNS = {
@@ -533,6 +537,8 @@ def agent_details(lk: CardLookups) -> DataFrame | None:
     Address, phone and fax are left joins with their role filter in the join, so several
     matching rows multiply the agent's rows, as the card query does; email and URL take one row.
     """
+    if lk.agent_contacts is not None:
+        return lk.agent_contacts
     if lk.agents is None:
         return None
     a = lk.agents.select(
@@ -582,51 +588,103 @@ def agent_details(lk: CardLookups) -> DataFrame | None:
     return a.select("agent_id", *_AGENT_COLUMNS)
 
 
-def _version_keys(vc: DataFrame) -> DataFrame:
-    return vc.select("product_code", "product_app_type", "sold_date").distinct()
+def agent_contacts(agent: DataFrame) -> DataFrame:
+    """The columns of ``agent_details`` from the stored agent table, whose contacts are lists in the agent's row.
+
+    Several matching addresses, phones or faxes give several rows; none gives NULLs.
+    """
+
+    def entries(column: str, *, usage: str, kind: str | None = None, flags: tuple[str, ...] = ()) -> Column:
+        def wanted(x: Column) -> Column:
+            found = text_key(x["usage_code"]) == usage
+            if kind:
+                found = found & (text_key(x["type_code"]) == kind)
+            for flag in flags:
+                found = found & (x[flag] == 1)
+            return found
+
+        return F.filter(column, wanted)
+
+    def first_contact(kind: str, *flags: str) -> Column:
+        found = entries("econtacts", usage="BIZNIS", kind=kind, flags=flags)
+        return F.array_min(F.transform(found, lambda x: F.struct(x["primary_ind"], x["econtact"].alias("econtact"))))["econtact"]
+
+    current = ("active_ind", "primary_ind")
+    a = agent.withColumn("_address", F.explode_outer(entries("addresses", usage="MKTG")))
+    a = a.withColumn("_phone", F.explode_outer(entries("phones", usage="BIZNIS", kind="PHONE", flags=current)))
+    a = a.withColumn("_fax", F.explode_outer(entries("phones", usage="BIZNIS", kind="FAX", flags=current)))
+    return a.select(
+        "agent_id",
+        F.coalesce("contact_name", "agent_name", F.lit("")).alias("_agent_name"),
+        F.col("_address.line1").alias("agent_address_line1"),
+        F.col("_address.line2").alias("agent_address_line2"),
+        F.col("_address.city").alias("agent_address_city"),
+        F.col("_address.state_desc").alias("agent_address_state"),
+        F.col("_address.country_desc").alias("agent_address_country"),
+        F.col("_address.postal_code").alias("agent_address_postal_code"),
+        F.col("_phone.phone_number").alias("agent_phone"),
+        F.col("_fax.phone_number").alias("agent_fax"),
+        F.col("_phone.extension").alias("agent_phone_extension"),
+        first_contact("EMAIL").alias("agent_email"),
+        first_contact("URL", "active_ind").alias("agent_url"),
+    ).distinct()
+
+
+def _with_properties(vc: DataFrame, props: DataFrame, prop_id: int, *fields: str) -> DataFrame:
+    """``vc`` with ``_properties``, the list of its product's properties of one kind."""
+    rows = props.where(F.col("prop_id") == prop_id).groupBy(text_key("prod_cd").alias("_product"))
+    lists = rows.agg(F.collect_list(F.struct("id", *fields, "effect_dt", "expire_dt")).alias("_properties"))
+    return vc.withColumn("_product", text_key("product_code")).join(lists, "_product", "left").drop("_product")
+
+
+def _valid_when_sold(p: Column) -> Column:
+    return (p["effect_dt"].isNull() | (p["effect_dt"] <= F.col("sold_date"))) & (
+        p["expire_dt"].isNull() | (p["expire_dt"] > F.col("sold_date"))
+    )
 
 
-def area_of_cover(vc: DataFrame, props: DataFrame, prop_id: int = AREA_OF_COVER_PROPERTY) -> DataFrame:
-    """Area of cover and its description per (product, sold date).
+def with_area_of_cover(vc: DataFrame, props: DataFrame, prop_id: int = AREA_OF_COVER_PROPERTY) -> DataFrame:
+    """Certificate versions with the area of cover and its description.
 
     The area takes any property row that had started by the sold date or never ends (the
     lowest id wins); the description takes the lowest-id row valid on the sold date, NULL
     bounds open. The two can come from different rows.
     """
-    keys = vc.select("product_code", "sold_date").distinct()
-    p = props.where(F.col("prop_id") == prop_id).select(
-        F.col("prod_cd").alias("product_code"), "id", "value", "desc", "effect_dt", "expire_dt"
-    )
-    j = keys.join(p, "product_code", "inner")
-    started = (F.col("effect_dt") <= F.col("sold_date")) | F.col("expire_dt").isNull()
-    valid = (F.col("effect_dt").isNull() | (F.col("effect_dt") <= F.col("sold_date"))) & (
-        F.col("expire_dt").isNull() | (F.col("expire_dt") > F.col("sold_date"))
-    )
-    best = j.groupBy("product_code", "sold_date").agg(
-        F.min(F.when(started, F.struct("id", "value"))).alias("_aoc"),
-        F.min(F.when(valid, F.struct("id", "desc"))).alias("_desc"),
+    started = F.filter("_properties", lambda p: (p["effect_dt"] <= F.col("sold_date")) | p["expire_dt"].isNull())
+    return (
+        _with_properties(vc, props, prop_id, "value", "desc")
+        .withColumn("area_of_cover", F.array_min(started)["value"])
+        .withColumn("area_of_cover_description_full", F.array_min(F.filter("_properties", _valid_when_sold))["desc"])
+        .drop("_properties")
     )
-    return best.select(
-        "product_code",
-        "sold_date",
-        F.col("_aoc.value").alias("area_of_cover"),
-        F.col("_desc.desc").alias("area_of_cover_description_full"),
+
+
+def with_plan_name(vc: DataFrame, plans: DataFrame, prop_id: int = PLAN_NAME_PROPERTY) -> DataFrame:
+    """Certificate versions with the plan name: lowest-id row of the application type valid when sold."""
+    valid = F.filter(
+        "_properties", lambda p: (text_key(p["app_type"]) == text_key("product_app_type")) & _valid_when_sold(p)
     )
+    named = _with_properties(vc, plans, prop_id, "app_type", "value")
+    return named.withColumn("plan", F.array_min(valid)["value"]).drop("_properties")
 
 
-def plan_names(vc: DataFrame, plans: DataFrame, prop_id: int = PLAN_NAME_PROPERTY) -> DataFrame:
-    """Plan name per (product, application type, sold date): lowest-id row valid on that date."""
-    keys = _version_keys(vc)
-    p = plans.where(F.col("prop_id") == prop_id).select(
-        F.col("prod_cd").alias("product_code"), F.col("app_type").alias("product_app_type"),
-        "id", "value", "effect_dt", "expire_dt",
+def card_documents(certificate_document: DataFrame, document_type: int = CARD_DOCUMENT_TYPE) -> DataFrame:
+    """The columns of ``document_names`` from the stored table of certificate documents."""
+    cards = certificate_document.where(F.col("type_cd_id") == document_type)
+    return cards.groupBy(text_key("cert_nbr").alias(CERT), F.col("seq_nbr").alias("sequence_number")).agg(
+        F.min("doc_filename").alias("document_filename")
     )
-    valid = (F.col("effect_dt").isNull() | (F.col("effect_dt") <= F.col("sold_date"))) & (
-        F.col("expire_dt").isNull() | (F.col("expire_dt") > F.col("sold_date"))
+
+
+def stored_lookups(t: Tables) -> CardLookups:
+    """The card's lookups from the stored agent, product property and certificate document tables."""
+    properties = t.property_product_value.withColumnsRenamed({"prop_val_id": "id", "description": "desc"})
+    return CardLookups(
+        product_properties=properties,
+        plan_names=properties,
+        agent_contacts=agent_contacts(t.agent),
+        card_documents=card_documents(t.certificate_document),
     )
-    best = keys.join(p, ["product_code", "product_app_type"], "inner").where(valid)
-    best = best.groupBy("product_code", "product_app_type", "sold_date").agg(F.min(F.struct("id", "value")).alias("_p"))
-    return best.select("product_code", "product_app_type", "sold_date", F.col("_p.value").alias("plan"))
 
 
 def document_names(lk: CardLookups, document_type: int = CARD_DOCUMENT_TYPE) -> DataFrame | None:
@@ -634,6 +692,8 @@ def document_names(lk: CardLookups, document_type: int = CARD_DOCUMENT_TYPE) ->
 
     The document version id doubles as the document id, as in the card query.
     """
+    if lk.card_documents is not None:
+        return lk.card_documents
     if lk.documents is None or lk.document_versions is None or lk.certificate_documents is None:
         return None
     dv = lk.document_versions.where(F.col("doc_ver_type_cd_id") == document_type).select("doc_ver_id")
@@ -716,11 +776,11 @@ def enriched_versions(versions: DataFrame, lk: CardLookups) -> DataFrame:
         "inner",
     )
     if lk.plan_names is not None:
-        vc = vc.join(plan_names(vc, lk.plan_names), ["product_code", "product_app_type", "sold_date"], "left")
+        vc = with_plan_name(vc, lk.plan_names)
     else:
         vc = vc.withColumn("plan", F.lit(None).cast("string"))
     if lk.product_properties is not None:
-        vc = vc.join(area_of_cover(vc, lk.product_properties), ["product_code", "sold_date"], "left")
+        vc = with_area_of_cover(vc, lk.product_properties)
     else:
         vc = vc.withColumns(
             {
@@ -739,8 +799,7 @@ def enriched_versions(versions: DataFrame, lk: CardLookups) -> DataFrame:
         vc = vc.join(agents, "agent_id", "left")
     else:
         vc = vc.withColumns({name: F.lit(None).cast(t) for name, t in _AGENT_COLUMNS.items()})
-        vc = vc.withColumn("_agent_name", F.lit(""))
-    return vc
+    return vc.withColumn("_agent_name", F.coalesce("_agent_name", F.lit("")))
 
 
 def id_cards(
@@ -768,12 +827,13 @@ def id_cards(
     cards = vi.withColumn(CERT, text_key("cert_nbr")).join(vc, [CERT, "seq_nbr"], "inner")
     mi = insured_master.select(
         F.col("insrd_id").alias("master_insured_id"),
+        F.col("insrd_id").alias("_master"),
         F.col("name").alias("primary_insured_name"),
         F.col("dob").alias("primary_insured_dob"),
         F.col("gender").alias("primary_insured_gender"),
     )
     mpd = insured.select(
-        F.col("insrd_id").alias("master_insured_id"),
+        F.col("insrd_id").alias("_master"),
         text_key("cert_nbr").alias(CERT),
         "seq_nbr",
         F.col("ext_id").alias("primary_insured_external_id"),
@@ -787,7 +847,7 @@ def id_cards(
     )
     cards = (
         cards.join(mi, "master_insured_id", "left")
-        .join(mpd, ["master_insured_id", CERT, "seq_nbr"], "left")
+        .join(mpd, ["_master", CERT, "seq_nbr"], "left")
         .join(ti, "insured_id", "left")
     )
     out = cards.select(
@@ -846,7 +906,7 @@ def id_cards(
         "agent_phone_extension",
         "document_filename",
         "area_of_cover_description_full",
-        recode("product_family_code", sub_plans, F.lit("")).alias("sub_plan"),
+        recode(text_key("product_family_code"), sub_plans, F.lit("")).alias("sub_plan"),
         F.col("customer_number").alias("group_number"),
         card_date("orig_dt").alias("certificate_original_effective_date"),
         can_send_card("certificate_type", "id_card_indicator", "invoice_frequency").alias("can_send_id_card"),
@@ -979,6 +1039,5 @@ def certificate_version_conflicts_job(spark: SparkSession, root: str) -> DataFra
 
 
 def id_cards_job(spark: SparkSession, root: str) -> DataFrame:
-    """Card records for every request in ``root``; agent, plan and document tables are not stored
-    there, so those columns are empty."""
-    return id_cards(*_policy(spark, root))
+    """Card records for every request in ``root``."""
+    return id_cards(*_policy(spark, root), stored_lookups(Tables(spark, root)))

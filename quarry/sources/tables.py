@@ -70,6 +70,22 @@ SCHEMAS: dict[str, str] = {
     "id_card_request": (
         "request_id bigint, cert_nbr string, party_list string, requested_at timestamp_ntz"
     ),
+    "agent": (
+        "agent_id bigint, party_id bigint, agent_name string, contact_name string, "
+        "addresses array<struct<usage_code:string,line1:string,line2:string,city:string,state_code:string,"
+        "state_desc:string,country_id:bigint,country_desc:string,postal_code:string>>, "
+        "phones array<struct<type_code:string,usage_code:string,phone_number:string,extension:string,"
+        "active_ind:smallint,primary_ind:smallint>>, "
+        "econtacts array<struct<type_code:string,usage_code:string,econtact:string,active_ind:smallint,"
+        "primary_ind:smallint>>"
+    ),
+    "property_product_value": (
+        "prop_val_id bigint, prop_id bigint, prod_cd string, app_type string, value string, "
+        "description string, effect_dt timestamp_ntz, expire_dt timestamp_ntz"
+    ),
+    "certificate_document": (
+        "doc_ver_id bigint, cert_nbr string, seq_nbr int, type_cd_id bigint, doc_filename string"
+    ),
     "claim_authorization": (
         "claim_authorization_id bigint, form_id string, claim_source_id int, y_reg_num string, "
         "created_at timestamp_ntz"

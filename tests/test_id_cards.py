@@ -120,7 +120,7 @@ def test_full_card_with_lookups(spark):
     ts = dt.datetime
     pv = spark.createDataFrame(
         [("GR1 ", 1, "GRP11", "NEW", "USD", 10, "Acme", 501, ts(2020, 1, 1), ts(2021, 1, 1), ts(2019, 12, 1),
-          ts(2019, 11, 1), None, None, ts(2020, 2, 1), Decimal(0), "M", "URX1", "GROUP", "GLOBEHOPPER", "C77")],
+          ts(2019, 11, 1), None, None, ts(2020, 2, 1), Decimal(0), "M", "URX1", "GROUP", "WANDER", "C77")],
         SCHEMAS["policy_version"],
     )
     ins = spark.createDataFrame(
@@ -167,6 +167,50 @@ def test_full_card_with_lookups(spark):
     assert r["certificate_group_id"] == "URX1" and r["network_effective_date"] == "01-FEB-2020"
 
 
+def test_stored_lookups_fill_the_card(spark, sf001):
+    """On the stored tables, the card's lookup columns equal a plain look-up by certificate version."""
+    t = C.Tables(spark, sf001)
+
+    def key(text):
+        return text.rstrip(" ").upper() if text is not None else None
+
+    agents = {r.agent_id: r for r in t.agent.collect()}
+    documents = {}
+    for r in t.certificate_document.where("type_cd_id = 506 AND doc_filename IS NOT NULL").collect():
+        documents.setdefault((key(r.cert_nbr), r.seq_nbr), []).append(r.doc_filename)
+    properties = sorted(t.property_product_value.collect(), key=lambda r: r.prop_val_id)
+    sub_plans = {"WANDER": "Single-Trip", "WANDER_PLATINUM": "Platinum", "WANDER_MULTI": "Multi-Trip"}
+    versions = {(key(r.cert_nbr), r.seq_nbr): r for r in C.load_policy_versions(t.policy_version).versions.collect()}
+
+    def first(rows, field):
+        return next((r[field] for r in rows), None)
+
+    seen = {"agent_name": 0, "agent_address_city": 0, "agent_email": 0, "plan": 0, "area_of_cover": 0, "document_filename": 0, "sub_plan": 0}
+    for card in C.id_cards_job(spark, sf001).collect():
+        at = key(card.certificate_number), card.certificate_sequence
+        v = versions[at]
+        sold = v.sold_dt or v.create_dt
+        of_product = [p for p in properties if key(p.prod_cd) == key(v.prod_cd)]
+        valid = [p for p in of_product if (p.effect_dt is None or sold and p.effect_dt <= sold) and (p.expire_dt is None or sold and sold < p.expire_dt)]
+        started = [p for p in of_product if p.prop_id == 2 and (p.expire_dt is None or p.effect_dt and sold and p.effect_dt <= sold)]
+        assert card.plan == first((p for p in valid if p.prop_id == 66 and p.app_type and key(p.app_type) == key(v.app_type)), "value")
+        assert card.area_of_cover == first(started, "value")
+        assert card.area_of_cover_description_full == first((p for p in valid if p.prop_id == 2), "description")
+        assert card.document_filename == min(documents.get(at, []), default=None)
+        assert card.sub_plan == sub_plans.get(key(v.product_family_code), "")
+        agent = agents.get(v.agent_id)
+        names = [agent.contact_name, agent.agent_name] if agent else []
+        assert card.agent_name == next((n for n in names if n is not None), "")
+        cities = [a.city for a in (agent and agent.addresses) or [] if key(a.usage_code) == "MKTG"]
+        assert card.agent_address_city in (cities or [None])
+        mails = [(e.primary_ind is not None, e.primary_ind or 0, e.econtact is not None, e.econtact) for e in (agent and agent.econtacts) or []
+                 if key(e.type_code) == "EMAIL" and key(e.usage_code) == "BIZNIS"]
+        assert card.agent_email == (min(mails)[3] if mails else None)
+        for name in seen:
+            seen[name] += bool(card[name])
+    assert all(seen.values()), seen
+
+
 def test_bad_tokens_do_not_break_downstream_joins(spark):
     # Made-up requests: one lists a malformed party id, the other a valid one.
     ts = dt.datetime(2020, 1, 1)
