@@ -109,3 +109,18 @@ def test_backfill_commits_when_the_count_is_right(spark, sf001):
     after = {r.claim_authorization_id: r.y_reg_num for r in run.claims.collect()}
     assert {k for k in after if after[k] != before[k]} <= matched
     assert all(after[k] for k in matched)
+
+
+def test_backfill_job_writes_all_registrations(spark, sf001):
+    outcome = B.claim_backfill_outcome_job(spark, sf001).first()
+    after = B.claim_registration_backfill_job(spark, sf001)
+    applied = B.claim_registration_apply_job(spark, sf001)
+    assert after.exceptAll(applied).count() == applied.exceptAll(after).count() == 0
+    before = B.Tables(spark, sf001).claim_authorization
+    assert after.count() == before.count() and 0 < after.exceptAll(before).count() <= outcome.matched
+    assert outcome.matched == B.matching_claims(before, _changes_of(spark, sf001)) != outcome.expected
+
+
+def _changes_of(spark, root):
+    claims, store = B._store(spark, root)
+    return B.registration_changes(B.registration_lookup(claims, store))
