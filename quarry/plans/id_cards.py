@@ -351,6 +351,18 @@ def insureds(
     return Checked(rows.select(*INSURED_COLUMNS), dup)
 
 
+def rejected_requests(requests: DataFrame, violations: DataFrame) -> DataFrame:
+    """Every rejected request with its ``reason``, one row per bad token or repeated key.
+
+    'bad_party_list' rows carry the token and its position in the list, 'repeated_key' rows the key
+    and its row count, as in the ``rejects`` of ``insureds``.
+    """
+    tokens = split_int_list(requests, "request_id", "party_list").rejects
+    return violations.withColumn("reason", F.lit("repeated_key")).unionByName(
+        tokens.withColumn("reason", F.lit("bad_party_list")), allowMissingColumns=True
+    )
+
+
 # ---------------------------------------------------------------- certificates
 
 CERTIFICATE_COLUMNS = [
@@ -814,8 +826,25 @@ def id_cards(
     global_group_id: str = GLOBAL_GROUP_ID,
 ) -> DataFrame:
     """The distinct 51-column card record per request, insured person and certificate version."""
-    lk = lookups or CardLookups()
     vi = insureds(requests, insured, dependant, policy_version, insured_master).rows
+    return card_records(
+        vi, requests, insured, policy_version, insured_master, lookups, sub_plans=sub_plans, global_group_id=global_group_id
+    )
+
+
+def card_records(
+    vi: DataFrame,
+    requests: DataFrame,
+    insured: DataFrame,
+    policy_version: DataFrame,
+    insured_master: DataFrame,
+    lookups: CardLookups | None = None,
+    *,
+    sub_plans: dict[str, str] = SUB_PLANS,
+    global_group_id: str = GLOBAL_GROUP_ID,
+) -> DataFrame:
+    """The cards of the checked insured rows ``vi`` of ``requests``."""
+    lk = lookups or CardLookups()
     vc = enriched_versions(requested_versions(requests, policy_version).versions, lk)
     vc = vc.withColumnsRenamed(
         {
@@ -1038,6 +1067,22 @@ def certificate_version_conflicts_job(spark: SparkSession, root: str) -> DataFra
     return load_policy_versions(Tables(spark, root).policy_version).quarantine
 
 
-def id_cards_job(spark: SparkSession, root: str) -> DataFrame:
-    """Card records for every request in ``root``."""
-    return id_cards(*_policy(spark, root), stored_lookups(Tables(spark, root)))
+def cards_and_rejects(requests: DataFrame, t: Tables) -> Checked:
+    """Card records of ``requests`` from the stored tables, and the rejected requests with the reason."""
+    ins, pv, im = t.policy_insured_detail, t.policy_version, t.insured_master
+    checked = insureds(requests, ins, t.policy_dependant_detail, pv, im)
+    cards = card_records(checked.rows, requests, ins, pv, im, stored_lookups(t))
+    return Checked(cards, rejected_requests(requests, checked.rejects))
+
+
+def id_cards_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the cards of every request in ``root`` and, next to them, the rejected requests; return the cards.
+
+    They go to ``rows`` and ``rejects`` in ``folder``, by default a new one under the shared checkpoint folder.
+    """
+    folder = folder or fresh_workspace(spark, "id_cards")
+    t = Tables(spark, root)
+    found = cards_and_rejects(t.id_card_request, t)
+    found.rows.write.mode("errorifexists").parquet(f"{folder}/rows")
+    found.rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
+    return spark.read.schema(found.rows.schema).parquet(f"{folder}/rows")

@@ -22,15 +22,14 @@ from quarry.streaming.common import run_batches, table_stream
 
 def _resolve_stream(
     source: DataFrame,
-    resolve: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
+    resolve: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     folder: str,
 ) -> str:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows, rejects = resolve(batch)
         rows.write.mode("overwrite").parquet(f"{folder}/rows/batch_id={batch_id}")
-        if rejects is not None:
-            rejects.write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{folder}/rejects/batch_id={batch_id}")
         batch.unpersist()
 
     run_batches(source, handle, f"{folder}/checkpoint")
@@ -54,7 +53,7 @@ def id_card_insureds_stream_job(
 
     def resolve(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         checked = C.insureds(batch, ins, dep, pv, im)
-        return checked.rows, checked.rejects
+        return checked.rows, C.rejected_requests(batch, checked.rejects)
 
     path = _resolve_stream(table_stream(spark, root, "id_card_request", max_files_per_trigger), resolve, folder)
     empty = C.insureds(spark.createDataFrame([], t.id_card_request.schema), ins, dep, pv, im).rows
@@ -67,11 +66,10 @@ def id_cards_stream_job(
     """Stream ``id_card_request`` from ``root``; return all card records produced so far."""
     folder = folder or fresh_workspace(spark, "streams", "id_cards")
     t = Tables(spark, root)
-    ins, dep, pv, im = t.policy_insured_detail, t.policy_dependant_detail, t.policy_version, t.insured_master
 
-    def resolve(batch: DataFrame) -> tuple[DataFrame, None]:
-        return C.id_cards(batch, ins, dep, pv, im), None
+    def resolve(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return C.cards_and_rejects(batch, t)
 
     path = _resolve_stream(table_stream(spark, root, "id_card_request", max_files_per_trigger), resolve, folder)
-    empty = C.id_cards(spark.createDataFrame([], t.id_card_request.schema), ins, dep, pv, im)
+    empty = C.cards_and_rejects(spark.createDataFrame([], t.id_card_request.schema), t).rows
     return _read_rows(spark, path, empty).select(*C.CARD_COLUMNS)

@@ -11,7 +11,7 @@ from quarry.plans import id_cards as C
 from quarry.plans import warehouse as W
 from quarry.session import fresh_workspace
 from quarry.sources.store import VersionedTable
-from quarry.sources.tables import Tables
+from quarry.sources.tables import SCHEMAS, Tables
 from quarry.streaming.id_cards import id_card_insureds_stream_job, id_cards_stream_job
 from quarry.streaming.series import model_region_series_stream_job
 from quarry.streaming.totals import sales_totals_stream_job
@@ -25,7 +25,7 @@ def _split_copy(spark, src: str, name: str, files: int, order: str, shuffle: boo
     key = F.xxhash64(order) if shuffle else F.col(order)
     df.repartitionByRange(files, key).write.parquet(f"{root}/{name}.parquet")
     for other in ("dim_product", "dim_customer", "policy_insured_detail", "policy_dependant_detail",
-                  "policy_version", "insured_master"):
+                  "policy_version", "insured_master", "agent", "property_product_value", "certificate_document"):
         shutil.copy(f"{src}/{other}.parquet", f"{root}/{other}.parquet")
     return root
 
@@ -67,4 +67,20 @@ def test_id_card_streams_equal_batch(spark, sf0001):
     replay = id_card_insureds_stream_job(spark, root, folder, max_files_per_trigger=1)
     assert spark_rows(replay) == spark_rows(ins)
     cards = id_cards_stream_job(spark, root, max_files_per_trigger=2)
-    assert spark_rows(cards) == spark_rows(C.id_cards(*args))
+    assert spark_rows(cards) == spark_rows(C.id_cards(*args, C.stored_lookups(t)))
+
+
+def test_card_jobs_store_all_rejected_requests(spark, odd):
+    root = _split_copy(spark, odd, "id_card_request", 2, "request_id")
+    # A request made up for the test, with a token that is no party id.
+    bad = spark.createDataFrame([(-1, "C1", "7,x12", None)], SCHEMAS["id_card_request"])
+    bad.write.mode("append").parquet(f"{root}/id_card_request.parquet")
+    tokens = {(-1, "x12")}
+    keys = {(r.request_id, r.party_id, r.seq_nbr) for r in C.id_card_key_violations_job(spark, root).collect()}
+    assert keys
+    for job in (id_card_insureds_stream_job, id_cards_stream_job, C.id_cards_job):
+        folder = fresh_workspace(spark, "test_rejects")
+        job(spark, root, folder)
+        found = spark.read.parquet(f"{folder}/rejects").collect()
+        assert {(r.request_id, r.token) for r in found if r.reason == "bad_party_list"} == tokens
+        assert {(r.request_id, r.party_id, r.seq_nbr) for r in found if r.reason == "repeated_key"} == keys
