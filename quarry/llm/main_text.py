@@ -38,6 +38,9 @@ OTHER_PARTS = [
     'div class="share social"', 'div class="newsletter signup"', 'div role="navigation"', 'div class="widget"', 'div class="reader-comment"',
 ]
 
+# Names that tell nothing of a part, as deep markup has them between a part and its text.
+WRAPPER_NAMES = "wrap inner outer row col md lg sm grid cell container box flex item block section body layout page module".split()
+
 PATH_FEATURES, WORD_FEATURES, HIDDEN = 96, 24, 16
 FEATURES = PATH_FEATURES + WORD_FEATURES + 3
 
@@ -107,7 +110,8 @@ def _place(name: str, size: int) -> tuple[int, float]:
     return value % size, 1.0 if value >> 63 else -1.0
 
 
-_path_places = Memo(lambda path: [_place(name, PATH_FEATURES) for name in path[-12:]], 100_000)
+# Each name of a path counts once, so that an outer article or footer weighs the same at any depth.
+_path_places = Memo(lambda path: [_place(name, PATH_FEATURES) for name in dict.fromkeys(path)], 100_000)
 _word_places = Memo(lambda word: stable_hash(word.lower().encode()) % WORD_FEATURES, 300_000)
 
 
@@ -233,10 +237,14 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _laid_out(article: list[str], other: list[str], rng: np.random.Generator) -> tuple[str, list[int]]:
     """A page made of real blocks in a random layout, and the label of each of its blocks."""
     parts, labels = [], []
+    depth = int(rng.integers(1, 12)) if rng.random() < 0.4 else 0
+
+    def wrappers() -> str:
+        return "".join(f'<div class="{" ".join(rng.choice(WRAPPER_NAMES, 2))}">' for _ in range(depth))
 
     def add(part: str, texts: list[str], label: int, inner: str) -> None:
         tag = part.split()[0]
-        parts.append(f"<{part}>" + "".join(f"<{inner}>{html.escape(text)}</{inner.split()[0]}>" for text in texts) + f"</{tag}>")
+        parts.append(f"<{part}>{wrappers()}" + "".join(f"<{inner}>{html.escape(text)}</{inner.split()[0]}>" for text in texts) + "</div>" * depth + f"</{tag}>")
         labels.extend([label] * len(texts))
 
     def around(n: int) -> None:
@@ -246,7 +254,7 @@ def _laid_out(article: list[str], other: list[str], rng: np.random.Generator) ->
 
     around(rng.integers(0, 4))
     where = str(rng.choice(ARTICLE_PARTS))
-    parts.append(f"<{where}>")
+    parts.append(f"<{where}>{wrappers()}")
     if rng.random() < 0.7:
         parts.append(f"<h1>{html.escape(' '.join(article[0].split()[:9]))}</h1>")
         labels.append(1)
@@ -257,7 +265,7 @@ def _laid_out(article: list[str], other: list[str], rng: np.random.Generator) ->
             around(1)
     if rng.random() < 0.3:
         around(1)
-    parts.append(f"</{where.split()[0]}>")
+    parts.append("</div>" * depth + f"</{where.split()[0]}>")
     around(rng.integers(0, 4))
     return "<html><body>" + "".join(parts) + "</body></html>", labels
 

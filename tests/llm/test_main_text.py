@@ -1,6 +1,6 @@
 import pytest
 
-from quarry.llm.main_text import extract_main_text, read_blocks, train_labeller
+from quarry.llm.main_text import block_features, extract_main_text, read_blocks, train_labeller
 from tests.conftest import data_dir
 
 
@@ -35,6 +35,17 @@ def test_other_layout(spark, model):
     ]
 
 
+def test_deep_markup(spark, model):
+    """A page made up for the test, whose article and footer lie 30 names above their texts."""
+    open_, close = '<div class="row inner"><div class="col-md-6">' * 5, "</div></div>" * 5
+    texts = [f"The river rises in the hills and feeds the lake number {i} on its way to the sea." for i in range(4)]
+    inside = open_ + "".join(f"<p>{text}</p>" for text in texts) + close
+    page = f"<body><article>{inside}</article><footer>{inside}</footer></body>"
+    features = block_features(read_blocks(page))
+    assert (features[:4] != features[4:]).any(axis=1).all()
+    assert found(spark, model, [page])[0].split("\n") == texts
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "<!-- only this -->", "<article><p>" + "word " * 200_000, "<p>" * 3000, "</div></p><![x"]
     texts = found(spark, model, pages)
