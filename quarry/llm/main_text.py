@@ -22,6 +22,9 @@ from quarry.llm.text import Memo, stable_hash
 # Pages to learn from, those whose hashes are smallest.
 TRAINING_PAGES = 200
 
+# Long pages are learned whole, in runs of so many blocks, which bounds the memory of a training step.
+TRAINING_BLOCKS = 200
+
 INLINE_TAGS = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = set("script style noscript template title svg math iframe object select textarea button".split())
@@ -277,9 +280,11 @@ def train_labeller(pages: DataFrame, html_column: str = "html") -> BlockLabeller
     rng, examples = np.random.default_rng(4), []
     outside = {"nav", "header", "footer", "aside", "form"}
     for row in rows:
-        blocks = read_blocks(row[0])[:200]
+        blocks = read_blocks(row[0])
         labels = [int(bool({"article", "main"} & set(path)) and not outside & set(path)) for path, _, _ in blocks]
-        examples.append((blocks, labels))
+        for start in range(0, len(blocks), TRAINING_BLOCKS):
+            end = start + TRAINING_BLOCKS
+            examples.append((blocks[start:end], labels[start:end]))
         article = [text for (_, text, _), label in zip(blocks, labels) if label]
         other = [text for (_, text, _), label in zip(blocks, labels) if not label]
         for _ in range(3 if article else 0):

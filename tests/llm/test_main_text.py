@@ -1,6 +1,6 @@
 import pytest
 
-from quarry.llm.main_text import block_features, extract_main_text, read_blocks, train_labeller
+from quarry.llm.main_text import BlockLabeller, block_features, extract_main_text, read_blocks, train_labeller
 from tests.conftest import data_dir
 
 
@@ -46,6 +46,16 @@ def test_deep_markup(spark, model):
     assert found(spark, model, [page])[0].split("\n") == texts
 
 
+def test_training_reads_long_pages_to_their_end(spark, monkeypatch):
+    """A page made up for the test, whose only footer follows 450 blocks."""
+    seen = []
+    monkeypatch.setattr(BlockLabeller, "fit", lambda self, pages: seen.extend(pages))
+    page = "<article>" + "<p>some text</p>" * 450 + "</article><footer>the end</footer>"
+    train_labeller(spark.createDataFrame([(page,)], "html string"))
+    labels = [label for _, found in seen[:3] for label in found]
+    assert labels == [1] * 450 + [0] and max(len(found) for _, found in seen) <= 200
+
+
 def test_odd_pages(spark, model):
     pages = [None, "", "<!-- only this -->", "<article><p>" + "word " * 200_000, "<p>" * 3000, "</div></p><![x"]
     texts = found(spark, model, pages)
