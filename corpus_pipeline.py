@@ -40,10 +40,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, packed as unsigned 32-bit integers, instead of its text."""
+    """Token ids of each document, packed as unsigned 32-bit integers, instead of its text.
+
+    ``decoded_sha256`` is the SHA-256 of the bytes that the ids decode to.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks)
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

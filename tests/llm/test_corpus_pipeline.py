@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 
 import corpus_pipeline
@@ -24,3 +26,11 @@ def test_whole_run(spark):
     found = corpus_pipeline.run(spark, data_dir("odd")).collect()
     assert 300 < len(found) < 1000
     assert all(r.n_tokens == len(np.frombuffer(r.ids, "<u4")) for r in found)
+
+
+def test_last_stage_decodes_its_ids(spark, texts):
+    rows = {1: "Été  12\n", 2: "", 3: None}
+    found = corpus_pipeline.encode(spark, texts([*rows.items()]), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {
+        i: hashlib.sha256((text or "").encode()).hexdigest() for i, text in rows.items()
+    }
