@@ -3,7 +3,8 @@
 The model predicts each token from the two before it. Frequent words are symbols of their own;
 all others share symbols by their endings. A symbol's probability comes from a log-bilinear model:
 a softmax over the products of symbol vectors and a prediction made from the context's vectors. A
-word's share of its symbol comes from counts over the whole corpus. The vectors are trained by
+word's share of its symbol comes from a second softmax, over all words of the symbol: each word of
+the corpus has a vector of its own, which meets that of the symbol before it. The symbols' vectors are trained by
 noise-contrastive estimation, on every partition at once, and averaged. As contexts are pairs of
 few symbols, one batch of matrix products gives the exact normalising sums of all contexts.
 """
@@ -15,6 +16,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ SYMBOLS = END + 1
 # The counts of so many frequent words are sent to every task (some 10 MB); the others are joined.
 SENT_WORDS = 200_000
 
+# Pull of a word's vector towards zero, in occurrences: words seen a few times stay near their counts.
+PRIOR = 20.0
+
 DIMENSIONS, NOISE, BATCH, RATE = 16, 64, 2048, 0.02
 _END_HASH = 0
 
@@ -151,7 +156,6 @@ class Vocabulary:
                 once[row.shared] -= row.n == 1
         # New words of a symbol are as likely as those seen once.
         self.unseen = once + 0.5
-        self.log_total = np.log10(self.symbol_counts + self.unseen)
         self.base_total = math.log10(self.tokens + 0.1 * (self.words + 1))
 
 
@@ -211,6 +215,104 @@ def _add(a: tuple, b: tuple) -> tuple:
     return a[0] + b[0], a[1] + b[1]
 
 
+class WordModel:
+    """Chances of the words within each shared symbol, given the symbol before them.
+
+    A word's weight is its count times the exponential of its vector's product with the context's.
+    Given the context vectors, the noise-contrastive objective falls apart into one for each word,
+    so that words are fitted independently, from their counts by context and without drawing noise.
+    """
+
+    def __init__(self, model: BilinearModel, contexts: np.ndarray, unseen: np.ndarray):
+        self.contexts = contexts  # occurrences of each shared symbol after each symbol
+        plain = np.column_stack([np.ones(SYMBOLS), model.context[1]])
+        self.features = np.empty((SHARED_SYMBOLS, *plain.shape), np.float32)
+        for symbol, n in enumerate(contexts):
+            # Uncorrelated features of unit size, with which few steps fit a word.
+            spread = (plain * n[:, None]).T @ plain / max(n.sum(), 1) + 1e-3 * np.eye(plain.shape[1])
+            self.features[symbol] = np.linalg.solve(np.linalg.cholesky(spread), plain.T).T
+        self.sums = np.repeat(unseen[OWN_SYMBOLS:END, None], SYMBOLS, axis=1)
+
+    def fit(self, symbol: int, seen: np.ndarray) -> np.ndarray:
+        """Vectors of words of a shared symbol from their counts after each symbol."""
+        features, n = self.features[symbol], seen.sum(axis=1, keepdims=True)
+        noise = NOISE * n / self.contexts[symbol].sum() * self.contexts[symbol]
+        vectors = np.zeros((len(seen), features.shape[1]), np.float32)
+        for _ in range(8):
+            real = 1 / (1 + NOISE * np.exp(-np.clip(vectors @ features.T, -30, 30)))
+            gradient = (seen * (1 - real) - noise * real) @ features - PRIOR * vectors
+            vectors += (0.7 * gradient / (n * NOISE / (NOISE + 1) + PRIOR)).astype(np.float32)
+        return vectors
+
+    def log_weights(self, vectors: np.ndarray, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each word's weight in its context, without its count."""
+        return np.clip((vectors * self.features[symbols - OWN_SYMBOLS, last]).sum(axis=1), -30, 30)
+
+
+def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel) -> tuple[DataFrame, WordModel]:
+    """(hash, shared, n, vector) of every word of a shared symbol, and the model they belong to."""
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast(vocabulary)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _symbol_memo(sent.value)
+        for batch in batches:
+            found = [np.empty((3, 0), np.int64)]
+            for value in batch.column(0).to_pylist():
+                hashes, symbols, _ = _known_words(value, known)
+                shared = symbols >= OWN_SYMBOLS
+                found.append(np.stack([hashes, symbols, np.append(END, symbols)[:-1]])[:, shared])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(found, axis=1))], ["hash", "shared", "last"])
+
+    seen = docs.select("text").mapInArrow(pairs, "hash long, shared long, last long")
+    seen = stored(seen.groupBy("hash", "shared", "last").agg(F.count("*").alias("n")), "word_contexts")
+    contexts = np.zeros((SHARED_SYMBOLS, SYMBOLS))
+    for row in seen.groupBy("shared", "last").agg(F.sum("n").alias("n")).collect():  # a row for each pair of symbols
+        contexts[row.shared - OWN_SYMBOLS, row.last] = row.n
+    words = WordModel(model, contexts, vocabulary.unseen)
+    sent_words = context.broadcast(words)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 4096):
+                batch = whole.slice(start, 4096)
+                symbols, lists = batch.column(1).to_numpy(), batch.column(2)
+                counts = np.zeros((len(batch), SYMBOLS), np.float32)
+                after = lists.flatten()
+                counts[np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), after.field(0).to_numpy()] = after.field(1).to_numpy()
+                vectors = np.empty((len(batch), DIMENSIONS + 1), np.float32)
+                for symbol in np.unique(symbols):
+                    of_symbol = symbols == symbol
+                    vectors[of_symbol] = sent_words.value.fit(symbol - OWN_SYMBOLS, counts[of_symbol])
+                n = after.field(1).to_numpy()
+                n = np.add.reduceat(n, np.append(0, np.cumsum(lists.value_lengths().to_numpy())[:-1]))
+                packed = pa.array([v.tobytes() for v in vectors], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), packed], ["hash", "shared", "n", "vector"])
+
+    by_word = seen.groupBy("hash", "shared").agg(F.collect_list(F.struct("last", "n")).alias("seen"))
+    fitted = stored(by_word.mapInArrow(fit, "hash long, shared long, n long, vector binary"), "word_vectors")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((SHARED_SYMBOLS, SYMBOLS))
+        for batch in batches:
+            symbols, n = batch.column(0).to_numpy() - OWN_SYMBOLS, batch.column(1).to_numpy()
+            vectors = _unpacked(batch.column(2).to_pylist())
+            for symbol in np.unique(symbols):
+                own = symbols == symbol
+                weights = np.exp(np.clip(vectors[own] @ sent_words.value.features[symbol].T, -30, 30).astype(np.float64))
+                sums[symbol] += n[own] @ weights
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+    parts = fitted.select("shared", "n", "vector").mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row["sums"]))
+    if parts.getNumPartitions():
+        words.sums = words.sums + np.reshape(parts.treeAggregate(np.zeros(words.sums.size), np.add, np.add), words.sums.shape)
+    return fitted, words
+
+
+def _unpacked(vectors: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(-1, DIMENSIONS + 1)
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all documents by a model of those for which ``training`` is true.
 
@@ -224,14 +326,19 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     counts = stored(count_words(learn), "word_counts")
     vocabulary = _vocabulary(counts)
     model = train_model(learn, vocabulary)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model.tables()))
+    fitted, words = fit_words(learn, vocabulary, model)
+    # Vectors of all words whose counts are at hand, by hash.
+    frequent = sorted(fitted.orderBy(F.desc("n"), "hash").limit(SENT_WORDS).select("hash", "vector").collect())
+    at_hand = np.array([r.hash for r in frequent], np.int64), _unpacked([r.vector for r in frequent])
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model.tables(), words, at_hand))
     schema = (
         "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
-        "rare array<struct<hash:long,unseen:double>>"
+        "rare array<struct<hash:long,last:long,shared:long,unseen:double>>"
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (earlier, last, sums) = sent.value
+        vocabulary, (earlier, last, sums), words, (word_hashes, vectors) = sent.value
+        log_sums = np.log10(words.sums)
         known = _symbol_memo(vocabulary)
         log_unseen = np.log10(vocabulary.unseen)
         end_count = vocabulary.counts.get(_END_HASH, 0)
@@ -246,15 +353,20 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 total = log_symbol.sum(dtype=np.float64) / math.log(10)
                 # A word's share of its symbol; own symbols hold one word.
                 shared = (symbols >= OWN_SYMBOLS) & (symbols < END)
-                total -= vocabulary.log_total[symbols[shared]].sum()
+                total -= log_sums[symbols[shared] - OWN_SYMBOLS, middle[shared]].sum()
                 here = n > 0
-                total += np.log10(n[shared & here]).sum()
+                near = shared & here
+                total += np.log10(n[near]).sum()
+                if near.any():
+                    found = vectors[np.searchsorted(word_hashes, hashes[near])]
+                    total += words.log_weights(found, symbols[near], middle[near]).sum(dtype=np.float64) / math.log(10)
                 base = np.log10(n[here] + 0.1).sum() - len(n) * vocabulary.base_total
                 if end_count == 0:
                     base += math.log10(0.1)
                 rare = n < 0
-                pairs = zip(hashes[rare].tolist(), log_unseen[symbols[rare]].tolist())
-                rows.append((len(n), int(here.sum()), base, total, [{"hash": h, "unseen": u} for h, u in pairs]))
+                far = zip(hashes[rare].tolist(), log_unseen[symbols[rare]].tolist(), symbols[rare].tolist(), middle[rare].tolist())
+                far = [{"hash": h, "last": b, "shared": s, "unseen": u} for h, u, s, b in far]  # fields by name
+                rows.append((len(n), int(here.sum()), base, total, far))
             columns = zip(*rows)
             arrays = [batch.column(0), batch.column(2), *map(pa.array, columns)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rare"])
@@ -262,11 +374,19 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     scored = docs.select("doc_id", "text", "training").mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     # The words whose counts were not at hand: one row for each of their occurrences.
-    rare = scored.select("row", F.inline("rare")).join(counts.select("hash", "n"), "hash", "left")
+    @F.pandas_udf("double")
+    def log_weight(vector: pd.Series, shared: pd.Series, last: pd.Series) -> pd.Series:
+        result, known = np.zeros(len(vector)), vector.notna().to_numpy()
+        found = _unpacked(vector[known].tolist())
+        result[known] = sent.value[2].log_weights(found, shared[known].to_numpy(), last[known].to_numpy()) / math.log(10)
+        return pd.Series(result)
+
+    rare = scored.select("row", F.inline("rare")).join(fitted.select("hash", "n", "vector"), "hash", "left")
+    rare = rare.withColumn("weight", log_weight("vector", "shared", "last"))
     rare = rare.groupBy("row").agg(
         F.count("n").alias("known"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("base"),
-        F.sum(F.coalesce(F.log10("n"), "unseen")).alias("total"),
+        F.sum(F.coalesce(F.log10("n") + F.col("weight"), "unseen")).alias("total"),
     )
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(

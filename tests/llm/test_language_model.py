@@ -46,6 +46,17 @@ def test_context_probabilities_sum_to_one():
         assert math.isclose(np.exp(earlier[a] + last[b] - sums[a, b]).sum(), 1, rel_tol=1e-4)
 
 
+def test_rare_words_depend_on_their_context(spark, texts, monkeypatch):
+    """Two words made up for the test share an ending and a count, and differ by the word before them."""
+    common = " ".join(f"common{i}" for i in range(500))
+    rows = [(i, f"{common} one redabc two bigabc one two") for i in range(60)] + [(i, common) for i in range(60, 90)]
+    asked = [(1000, "one redabc"), (1001, "one bigabc"), (1002, "two bigabc"), (1003, "two redabc")]
+    for sent in (200_000, 480):
+        monkeypatch.setattr(language_model, "SENT_WORDS", sent)
+        score = {r.doc_id: r.score for r in score_texts(texts(rows + asked), F.col("doc_id") < 1000).collect()}
+        assert score[1000] > score[1001] + 0.2 and score[1002] > score[1003] + 0.2
+
+
 def test_beats_word_counts_on_held_out_texts(spark):
     held_out = language_model_report(spark, data_dir("sf0.01")).where("held_out")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
