@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: ANSI semantics, zone-free timestamps compared in
 # UTC, adaptive execution for join strategy, skew splitting and partition coalescing.
@@ -57,3 +57,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def fresh_workspace(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared checkpoint folder for one run of a job."""
     return workspace(spark, *parts, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, *parts: str) -> DataFrame:
+    """``df`` written once to a new table in the shared folder and read back.
+
+    For results that are read several times: none of them is computed again, even if an executor
+    is lost.
+    """
+    path = fresh_workspace(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
