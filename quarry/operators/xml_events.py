@@ -1,55 +1,57 @@
 """Shredding schema-change event documents (XML) into columns.
 
-Each event is one XML document whose root is ``EVENT_INSTANCE`` with child elements such as
-``EventType``, ``SchemaName``, ``ObjectName`` and ``TSQLCommand/CommandText``. Each document
-is parsed once with ``from_xml`` into a struct of arrays. Declaring every element as an array
-keeps all occurrences, so the *first* occurrence can be taken. A missing element gives NULL,
-CDATA sections and entities are read as text, and a document that is not XML gives NULLs.
+Each event is one XML document whose root is ``EVENT_INSTANCE``, with child elements such as
+``EventType``, ``SchemaName``, ``ObjectName`` and ``TSQLCommand``. Spark's own XML functions don't
+tell a broken document from a sound one: they skip what they don't ask for, or fail the job. So an
+XML parser reads each document once, in batches on the executors.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROOT = "EVENT_INSTANCE"
+FIELDS = {"event_type": "EventType", "schema_name": "SchemaName", "object_name": "ObjectName", "command": "TSQLCommand"}
+
 
-EVENT_SCHEMA = (
-    "EventType array<string>, SchemaName array<string>, ObjectName array<string>, "
-    "TSQLCommand array<struct<CommandText: array<string>>>"
-)
+def read_event(document: str | None) -> tuple[bool, str | None, str | None, str | None, str | None]:
+    """Whether a document is well-formed XML with an event as its root, and the event's fields.
 
-# A document must be one EVENT_INSTANCE element to be read at all.
-WELL_FORMED = rf"(?s)^\s*(<\?xml[^>]*\?>)?\s*<{ROOT}(\s[^>]*)?>.*</{ROOT}>\s*$"
+    A field is all text inside the first element of its name directly below the root, with entities
+    and CDATA sections resolved; without such an element it is None.
+    """
+    nothing = (False, None, None, None, None)
+    if document is None:
+        return nothing
+    try:
+        root = ElementTree.fromstring(document)
+    except (ElementTree.ParseError, UnicodeEncodeError):
+        return nothing
+    if root.tag != ROOT:
+        return nothing
+    elements = [root.find(name) for name in FIELDS.values()]
+    return True, *(None if e is None else "".join(e.itertext()) for e in elements)
 
 
-def parse_event(xml: Column) -> Column:
-    """The event document as a struct of element arrays (one parse per row)."""
-    return F.from_xml(xml, EVENT_SCHEMA, {"mode": "PERMISSIVE", "rowTag": ROOT, "ignoreSurroundingSpaces": "false"})
+def _read_events(documents: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_event(d) for d in documents], columns=["well_formed", *FIELDS])
 
 
 def shred_events(df: DataFrame, xml_col: str = "xml_event") -> DataFrame:
-    """Add event_type, schema_name, object_name and command, and a summary column.
+    """Add well_formed, event_type, schema_name, object_name, command and a summary column.
 
-    ``summary`` is ``event_type - schema.object`` (NULL when a part is missing). Documents
-    that are not a single event element get NULL fields and ``well_formed = false``.
+    ``summary`` is ``event_type - schema.object`` (NULL when a part is missing). Documents that are
+    NULL, broken or have another root get NULL fields and ``well_formed = false``.
     """
-    ok = F.coalesce(F.col(xml_col).rlike(WELL_FORMED), F.lit(False))
-    # The parse runs inside a generator (inline of a one-element array). Filters on the parsed
-    # fields are not pushed below a generator, so each document is parsed exactly once even
-    # when later steps filter on its fields.
-    parsed = df.select(
-        "*",
-        F.inline(F.array(F.struct(ok.alias("well_formed"), F.when(ok, parse_event(F.col(xml_col))).alias("_event")))),
-    )
-    fields = {
-        "event_type": F.try_element_at("_event.EventType", F.lit(1)),
-        "schema_name": F.try_element_at("_event.SchemaName", F.lit(1)),
-        "object_name": F.try_element_at("_event.ObjectName", F.lit(1)),
-        "command": F.try_element_at(F.try_element_at("_event.TSQLCommand", F.lit(1))["CommandText"], F.lit(1)),
-    }
-    out = parsed.withColumns(fields).drop("_event")
-    return out.withColumn(
+    fields = "well_formed boolean, event_type string, schema_name string, object_name string, command string"
+    # Marked as nondeterministic so that filters on the fields don't parse each document again.
+    read_events = F.pandas_udf(_read_events, fields).asNondeterministic()
+    parsed = df.withColumn("_event", read_events(xml_col)).select(*df.columns, "_event.*")
+    return parsed.withColumn(
         "summary",
         F.concat(F.col("event_type"), F.lit(" - "), F.col("schema_name"), F.lit("."), F.col("object_name")),
     )
@@ -57,8 +59,13 @@ def shred_events(df: DataFrame, xml_col: str = "xml_event") -> DataFrame:
 
 def event_is_valid(shredded: DataFrame) -> Column:
     """An event can be logged when it is well formed and has an event type and a command."""
+    return F.col("well_formed") & F.col("event_type").isNotNull() & F.col("command").isNotNull()
+
+
+def reject_reason() -> Column:
+    """Why an event of ``shred_events`` isn't valid."""
     return (
-        F.col("well_formed")
-        & F.coalesce(F.col("event_type") != "", F.lit(False))
-        & F.coalesce(F.col("command") != "", F.lit(False))
+        F.when(~F.col("well_formed"), "not an event document")
+        .when(F.col("event_type").isNull(), "no event type")
+        .otherwise("no command")
     )

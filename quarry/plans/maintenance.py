@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.expressions import text_key
+from quarry.functions.expressions import date_key_year, text_key
 from quarry.operators.keys import assign_surrogate_keys, current_max_key
 from quarry.operators.quality import column_rule_violations, duplicate_keys, orphans, union_all
 from quarry.operators.totals import refresh_totals, signed_delta
@@ -83,6 +83,29 @@ def publish_checked(table: VersionedTable, candidate: DataFrame, key: list[str])
     return table.spark.read.parquet(path)
 
 
+def retained_sales_versions(table: VersionedTable, keep: int = 3) -> DataFrame:
+    """Remove all but the ``keep`` newest versions of the published sales fact; describe those that stay.
+
+    One row for each version that can still be read: its number, order year, lines, exact sales
+    amount and whether it is current. The figures are read from the version's own files. ``order_year``
+    is the first one of its lines.
+    """
+    table.retain(keep)
+    versions = table.versions()
+    described = [
+        table.spark.read.parquet(v.path).agg(
+            F.lit(v.version).cast("int").alias("version"),
+            F.min(date_key_year("order_date_key")).alias("order_year"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("decimal(19,4)").alias("sales_amount"),
+            F.lit(v is versions[-1]).alias("is_current"),
+        )
+        for v in versions
+    ]
+    schema = "version int, order_year int, line_count bigint, sales_amount decimal(19,4), is_current boolean"
+    return union_all(described) if described else table.spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------- integrity checks
 
 

@@ -93,6 +93,7 @@ SCHEMAS: dict[str, str] = {
     "eav_case": "ct_id string, ctype_id string, case_tag string",
     "eav_relation": "source_id string, rtype_id string, entity_id string",
     "eav_property": "source_id string, ptype_id string, pak_value string",
+    "change_event": "event_id bigint, posted_at timestamp_ntz, database_user string, xml_event string",
 }
 
 

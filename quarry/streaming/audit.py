@@ -1,25 +1,43 @@
 """Schema-change events logged continuously as they arrive.
 
-Each micro-batch of event documents is appended to the audit log with the batch id on every
-row. ``append_audit_log`` skips a batch id that is already in the log, so a batch replayed
-after a restart adds nothing.
+Each micro-batch is appended to the audit log whole and once, with its rejected events beside it. A
+batch replayed after a restart adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.plans.audit import LOG_SCHEMA, append_audit_log, read_log
-from quarry.streaming.common import run_batches
+from quarry.plans.audit import append_audit_log, read_log
+from quarry.session import fresh_workspace
+from quarry.streaming.common import run_batches, table_stream
 
 
-def audit_log_stream(source: DataFrame, log_path: str, checkpoint: str, *, user: str | None = None) -> DataFrame:
-    """Append every micro-batch of ``source`` (event_id, xml_event) to the log; return the log."""
-    spark = source.sparkSession
+def audit_log_stream(
+    source: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    *,
+    user: str | Column | None = None,
+    posted_at: Column | None = None,
+) -> DataFrame:
+    """Append every micro-batch of ``source`` (event_id, xml_event, ...) to the log; return the log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_audit_log(batch, log_path, batch_id=batch_id, user=user)
+        append_audit_log(batch, log_path, batch_id=batch_id, user=user, posted_at=posted_at)
 
     run_batches(source, handle, checkpoint)
-    log = read_log(spark, log_path)
-    return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
+    return read_log(source.sparkSession, log_path)
+
+
+def audit_log_stream_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Log the stored events as they arrive; ``folder`` holds the log and the stream's progress."""
+    folder = folder or fresh_workspace(spark, "audit_stream")
+    return audit_log_stream(
+        table_stream(spark, root, "change_event"),
+        f"{folder}/log",
+        f"{folder}/checkpoint",
+        user=F.col("database_user"),
+        posted_at=F.col("posted_at"),
+    )
