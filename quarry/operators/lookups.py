@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,40 +43,18 @@ def first_per_key(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
-def range_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    *,
-    fact_key: str,
-    lookup_key: str,
-    at: str,
-    predicate: Column,
-    pick: str,
-    out: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """For each fact row, the smallest ``pick`` among lookup rows matching its key and ``predicate``.
-
-    ``predicate`` relates the lookup row to the fact's point in time, referenced as column
-    ``_at`` (e.g. ``(F.col('start') <= F.col('_at'))``). The work runs on the distinct
-    (key, time) pairs of the facts, not on every fact row: those pairs are equi-joined with the
-    lookup under the range predicate, reduced to the smallest match and joined back with a
-    NULL-safe comparison on the time. Facts without a match get NULL; no fact row is added or
-    removed.
+def version_lists(versions: DataFrame, key: str, pick: str, *bounds: str) -> DataFrame:
+    """(``key``, _versions): all versions of each key as one list of structs that start with ``pick``.
+
+    A key has few versions, so a fact can choose among them in its own row (see ``first_version``)
+    instead of meeting each of them in a join.
     """
-    pairs = facts.select(F.col(fact_key).alias("_key"), F.col(at).alias("_at")).distinct()
-    candidates = pairs.join(
-        bounded_broadcast(lookup, max_broadcast_rows),
-        (F.col("_key") == F.col(lookup_key)) & predicate,
-        "inner",
-    )
-    best = candidates.groupBy("_key", "_at").agg(F.min(pick).alias(out))
-    joined = facts.join(
-        best,
-        (facts[fact_key] == best["_key"]) & facts[at].eqNullSafe(best["_at"]),
-        "left",
-    )
-    return joined.drop("_key", "_at")
+    return versions.groupBy(key).agg(F.collect_list(F.struct(pick, *bounds)).alias("_versions"))
+
+
+def first_version(valid: Callable[[Column], Column], pick: str) -> Column:
+    """The smallest ``pick`` among the row's ``_versions`` for which ``valid`` holds; NULL without any."""
+    return F.array_min(F.filter("_versions", valid))[pick]
 
 
 # Share of a fact's rows above which a join key is handled as a hot key.
@@ -96,6 +74,11 @@ def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> DataF
     return sketch.select(F.explode(F.col(f"{key}_freqItems")).alias(key)).where(F.col(key).isNotNull())
 
 
+def hot_key_list(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
+    """The values of ``hot_keys`` as a list, found once so that all who use it split alike."""
+    return [row[0] for row in hot_keys(df, key, support).distinct().collect()]
+
+
 def skew_split_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -103,22 +86,27 @@ def skew_split_join(
     how: str = "inner",
     *,
     support: float = HOT_KEY_SUPPORT,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys split off before the shuffle.
 
-    ``dim`` holds at most one row per key (a dimension). Fact rows whose key is a candidate hot
-    key (see ``hot_keys``) are joined to a broadcast of just those keys' dimension rows, at most
-    about ``1 / support`` rows, in place and without a shuffle. All other rows take the
-    ordinary shuffle join. The two parts are disjoint by key, so the union is exactly the plain
-    join; no row is dropped, capped or sampled. ``how`` is an equi-join type that keeps fact
+    ``dim`` holds at most one row per key (a dimension). Fact rows whose key is in ``hot`` are joined
+    to a broadcast of just those keys' dimension rows, in place and without a shuffle. All other rows
+    take the ordinary shuffle join. The two parts are disjoint by key, so the union is exactly the
+    plain join; no row is dropped, capped or sampled. ``how`` is an equi-join type that keeps fact
     rows on the left (inner, left, left_semi, left_anti).
 
+    ``hot`` is a list of ``hot_key_list``, at most about ``1 / support`` values. Joins of one fact can
+    share it; without it, the key column of ``fact`` is read once to find it. Values that aren't hot
+    do no harm.
+
     The broadcast slice of ``dim`` holds the hot keys' rows: about ``1 / support`` rows when the
     key is unique, as the warehouse loads check (a repeated dimension key is quarantined). A
     dimension whose keys repeat widely should be deduplicated before it is passed here.
     """
-    hot = F.broadcast(hot_keys(fact, key, support))
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
-    cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = hot_key_list(fact, key, support) if hot is None else hot
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    return hot_part.unionByName(fact.where(~is_hot).join(dim, key, how))

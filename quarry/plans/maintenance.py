@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import date_key_year, text_key
+from quarry.operators.lookups import skew_split_join
 from quarry.operators.keys import assign_surrogate_keys, current_max_key
 from quarry.operators.quality import column_rule_violations, duplicate_keys, orphans, union_all
 from quarry.operators.totals import refresh_totals, signed_delta
@@ -186,7 +187,7 @@ def load_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> Loa
     d = _repeated(d, SALES_LINE, "duplicate_sales_line")
     products = product.select("product_key").distinct().withColumn("_known_product", F.lit(True))
     customers = customer.select("customer_key").distinct().withColumn("_known_customer", F.lit(True))
-    d = d.join(products, "product_key", "left").join(customers, "customer_key", "left")
+    d = skew_split_join(d.join(products, "product_key", "left"), customers, "customer_key", "left", hot=W.hot_customers(sales))
     d = d.withColumns(
         {
             "unknown_product": F.col("_known_product").isNull(),

@@ -18,7 +18,7 @@ customer's territory group, not the sale's own territory.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,14 @@ from quarry.functions.expressions import (
     two_digit_zero_fill,
 )
 from quarry.functions.sql import register_sql_functions
-from quarry.operators.lookups import bounded_broadcast, first_per_key, range_lookup, skew_split_join
+from quarry.operators.lookups import (
+    bounded_broadcast,
+    first_per_key,
+    first_version,
+    hot_key_list,
+    skew_split_join,
+    version_lists,
+)
 from quarry.operators.totals import group_totals
 from quarry.sources.store import VersionedTable
 from quarry.sources.tables import Tables
@@ -95,6 +102,20 @@ def _sales_with_product(sales: DataFrame, product: DataFrame, columns: list[str
     return sales.join(products, "product_key", "inner").select(*columns)
 
 
+def hot_customers(sales: DataFrame) -> list[int]:
+    """Customers that may hold over a hundredth of the sales lines, about a hundred at most.
+
+    Every join of lines or orders to customers splits them off, so none of them fills a task. The
+    list can be found once and shared by all marts of one fact table.
+    """
+    return hot_key_list(sales, "customer_key")
+
+
+def _join_customers(lines: DataFrame, customers: DataFrame, how: str, sales: DataFrame, hot: Sequence[int] | None) -> DataFrame:
+    hot = hot_customers(sales) if hot is None else hot
+    return skew_split_join(lines, customers, "customer_key", how, hot=hot)
+
+
 def _calendar(key: str = "order_date_key") -> dict[str, Column]:
     y, m = date_key_year(key), date_key_month(key)
     return {"calendar_year": y, "month": m}
@@ -110,7 +131,13 @@ def fiscal_year_filter(year: int, key: str = "order_date_key", first_month: int
 # ---------------------------------------------------------------- the mining base
 
 
-def mining_base(sales: DataFrame, product: DataFrame, customer: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def mining_base(
+    sales: DataFrame,
+    product: DataFrame,
+    customer: DataFrame,
+    as_of: dt.date = AS_OF,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """One analysis row per sales line (repeats kept) with the 13 mining columns."""
     cal = _calendar()
     lines = _sales_with_product(
@@ -130,7 +157,7 @@ def mining_base(sales: DataFrame, product: DataFrame, customer: DataFrame, as_of
     )
     # Row-level join of the fact to customers: a customer holding a large share of the lines is
     # joined against a broadcast of its own row instead of landing whole in one shuffle task.
-    joined = skew_split_join(lines, located_customers(customer, as_of), "customer_key", "inner")
+    joined = _join_customers(lines, located_customers(customer, as_of), "inner", sales, hot)
     return joined.select(
         "english_product_category_name",
         "model",
@@ -210,7 +237,12 @@ def model_region_series(
 
 
 def basket_orders(
-    sales: DataFrame, product: DataFrame, customer: DataFrame, year: int = FISCAL_YEAR, as_of: dt.date = AS_OF
+    sales: DataFrame,
+    product: DataFrame,
+    customer: DataFrame,
+    year: int = FISCAL_YEAR,
+    as_of: dt.date = AS_OF,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Distinct (order, customer, region, income group) of one fiscal year."""
     cal = _calendar()
@@ -221,12 +253,18 @@ def basket_orders(
     )
     lines = lines.where(fiscal_year("calendar_year", "month") == year).select("order_number", "customer_key").distinct()
     custs = located_customers(customer, as_of).select("customer_key", "region", "income_group")
-    return lines.join(custs, "customer_key", "inner").select(
+    return _join_customers(lines, custs, "inner", sales, hot).select(
         "order_number", "customer_key", "region", "income_group"
     ).distinct()
 
 
-def basket_line_items(sales: DataFrame, product: DataFrame, customer: DataFrame, year: int = FISCAL_YEAR) -> DataFrame:
+def basket_line_items(
+    sales: DataFrame,
+    product: DataFrame,
+    customer: DataFrame,
+    year: int = FISCAL_YEAR,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """(order, line, model) of one fiscal year, not deduplicated."""
     cal = _calendar()
     lines = _sales_with_product(
@@ -241,7 +279,7 @@ def basket_line_items(sales: DataFrame, product: DataFrame, customer: DataFrame,
         ],
     ).where(fiscal_year("calendar_year", "month") == year)
     custs = located_customers(customer).select("customer_key")
-    return lines.join(custs, "customer_key", "left_semi").select("order_number", "line_number", "model")
+    return _join_customers(lines, custs, "left_semi", sales, hot).select("order_number", "line_number", "model")
 
 
 def basket_orders_nested(
@@ -251,7 +289,8 @@ def basket_orders_nested(
 
     The list is gathered per order number, which is bounded by the lines of one order.
     """
-    items = basket_line_items(sales, product, customer, year)
+    hot = hot_customers(sales)
+    items = basket_line_items(sales, product, customer, year, hot)
     nested = items.groupBy("order_number").agg(
         F.sort_array(
             F.collect_list(F.struct("line_number", F.col("model").isNull().alias("_null_model"), "model"))
@@ -263,7 +302,7 @@ def basket_orders_nested(
             "items"
         ),
     )
-    orders = basket_orders(sales, product, customer, year)
+    orders = basket_orders(sales, product, customer, year, hot=hot)
     return orders.join(nested, "order_number", "inner").select(
         "order_number", "customer_key", "region", "income_group", "items"
     )
@@ -369,64 +408,35 @@ def customer_first_sale(sales: DataFrame) -> DataFrame:
     return first_per_key(sales, ["customer_key"], order)
 
 
-def _product_versions(product: DataFrame) -> DataFrame:
-    return product.select(
-        F.col("product_key").alias("_version_key"),
-        F.col("product_alternate_key").alias("_alt"),
-        F.col("start_date").alias("_start"),
-        F.col("end_date").alias("_end"),
-    )
+def _sales_with_versions(sales: DataFrame, product: DataFrame) -> DataFrame:
+    """Sales lines with ``_versions``, all versions of their product, from one broadcast."""
+    versions = version_lists(product, "product_alternate_key", "product_key", "start_date", "end_date")
+    products = product.select("product_key", "product_alternate_key").join(versions, "product_alternate_key")
+    lists = bounded_broadcast(products.select("product_key", "_versions"), PRODUCT_BROADCAST_ROWS)
+    columns = ["sales_order_number", "sales_order_line_number", "revision_number", "product_key", "order_date"]
+    return sales.select(columns).join(lists, "product_key", "left").select(*columns, "_versions")
 
 
-def _sales_alternate_keys(sales: DataFrame, product: DataFrame) -> DataFrame:
-    alt = bounded_broadcast(
-        product.select("product_key", F.col("product_alternate_key").alias("_sale_alt")), PRODUCT_BROADCAST_ROWS
-    )
-    return sales.select(
-        "sales_order_number", "sales_order_line_number", "revision_number", "product_key", "order_date"
-    ).join(alt, "product_key", "left")
+def sale_product_version(sales: DataFrame, product: DataFrame) -> DataFrame:
+    """The product version valid on each sale's order date: start <= date < end, NULL bounds open.
 
+    The lowest key wins. A sale without a date, a known product or a valid version gets NULL.
+    """
+    at = F.col("order_date")
 
-def sale_product_version(sales: DataFrame, product: DataFrame) -> DataFrame:
-    """The product version valid on each sale's order date: start <= date < end, NULL bounds open."""
-    pred = (F.col("_start").isNull() | (F.col("_start") <= F.col("_at"))) & (
-        F.col("_end").isNull() | (F.col("_at") < F.col("_end"))
-    )
-    out = range_lookup(
-        _sales_alternate_keys(sales, product),
-        _product_versions(product),
-        fact_key="_sale_alt",
-        lookup_key="_alt",
-        at="order_date",
-        predicate=pred & F.col("_at").isNotNull(),
-        pick="_version_key",
-        out="valid_product_key",
-        max_broadcast_rows=PRODUCT_BROADCAST_ROWS,
-    )
-    return out.select(
-        "sales_order_number", "sales_order_line_number", "revision_number", "product_key", "order_date",
-        "valid_product_key",
-    )
+    def valid(v: Column) -> Column:
+        started = v["start_date"].isNull() | (v["start_date"] <= at)
+        return at.isNotNull() & started & (v["end_date"].isNull() | (at < v["end_date"]))
+
+    lines = _sales_with_versions(sales, product)
+    return lines.withColumn("valid_product_key", first_version(valid, "product_key")).drop("_versions")
 
 
 def sale_product_started_or_open(sales: DataFrame, product: DataFrame) -> DataFrame:
     """A version that had started by the order date or never ends; lowest key wins."""
-    pred = (F.col("_start") <= F.col("_at")) | F.col("_end").isNull()
-    out = range_lookup(
-        _sales_alternate_keys(sales, product),
-        _product_versions(product),
-        fact_key="_sale_alt",
-        lookup_key="_alt",
-        at="order_date",
-        predicate=pred,
-        pick="_version_key",
-        out="started_product_key",
-        max_broadcast_rows=PRODUCT_BROADCAST_ROWS,
-    )
-    return out.select(
-        "sales_order_number", "sales_order_line_number", "revision_number", "product_key", "order_date",
-        "started_product_key",
-    )
+    lines = _sales_with_versions(sales, product)
+    started = first_version(lambda v: (v["start_date"] <= F.col("order_date")) | v["end_date"].isNull(), "product_key")
+    return lines.withColumn("started_product_key", started).drop("_versions")
 
 
 def category_region_monthly_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> DataFrame:
@@ -456,7 +466,7 @@ def category_region_monthly_sales(sales: DataFrame, product: DataFrame, customer
     regions = located_customers(customer).select("customer_key", "region")
     keys = ["english_product_category_name", "region", "calendar_year", "month"]
     per_region_order = (
-        per_order.join(regions, "customer_key", "inner")
+        _join_customers(per_order, regions, "inner", sales, None)
         .groupBy(*keys, "order_number")
         .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"), F.sum("line_count").alias("line_count"))
     )
@@ -503,15 +513,16 @@ def register_views(
 ) -> list[str]:
     """Register the stored tables and the marts built on them as temporary views, plus the
     scalar SQL functions, so SQL can build on them by name. Returns the view names."""
+    hot = hot_customers(sales)
     views = {
         "internet_sales": sales,
         "dim_product": product,
         "dim_customer": customer,
-        "sales_mining_base": mining_base(sales, product, customer, as_of),
+        "sales_mining_base": mining_base(sales, product, customer, as_of, hot),
         "target_mail": target_mail(sales, product, customer, as_of=as_of),
         "model_region_series": model_region_series(sales, product, customer),
-        "basket_orders": basket_orders(sales, product, customer, as_of=as_of),
-        "basket_line_items": basket_line_items(sales, product, customer),
+        "basket_orders": basket_orders(sales, product, customer, as_of=as_of, hot=hot),
+        "basket_line_items": basket_line_items(sales, product, customer, hot=hot),
         "territory_geography": territory_geography(customer),
     }
     for name, df in views.items():

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import backfill, id_cards, maintenance, warehouse
 
@@ -50,8 +53,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_skew_split_join_equals_plain_join(spark):
-    from collections import Counter
-
     from quarry.operators.lookups import hot_keys, skew_split_join
 
     # Made-up fact where key 7 holds about a third of the rows, plus NULL keys and a key without a dimension row.
@@ -62,3 +63,23 @@ def test_skew_split_join_equals_plain_join(spark):
         got = Counter(map(tuple, skew_split_join(fact, dim, "k", how).collect()))
         want = Counter(map(tuple, fact.join(dim, "k", how).collect()))
         assert got == want, how
+
+
+@pytest.mark.parametrize("job", [warehouse.sale_product_version_job, warehouse.sale_product_started_or_open_job])
+def test_version_lookup_shuffles_no_fact(spark, sf001, job):
+    """Only the product lists are exchanged; sales lines choose their version where they are read."""
+    plan = _final_plan(job(spark, sf001)).split("== Initial Plan ==")[0]
+    sales_scan = next(i for i, line in enumerate(plan.splitlines()) if "FileScan parquet" in line and "sales_order_number" in line)
+    above = "\n".join(plan.splitlines()[:sales_scan]).split("BroadcastExchange")[0]
+    assert "Exchange" not in above and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [warehouse.basket_line_items, warehouse.basket_orders, warehouse.mining_base, warehouse.category_region_monthly_sales])
+def test_marts_with_a_customer_that_holds_a_third_of_the_lines(spark, sf001, job, monkeypatch):
+    t = warehouse.Tables(spark, sf001)
+    hot = F.when(F.pmod(F.xxhash64("sales_order_number"), F.lit(3)) == 0, 7).otherwise(F.col("customer_key"))
+    sales = t.internet_sales.withColumn("customer_key", hot.cast("bigint"))
+    assert 7 in warehouse.hot_customers(sales)
+    split = Counter(map(str, job(sales, t.dim_product, t.dim_customer).collect()))
+    monkeypatch.setattr(warehouse, "hot_customers", lambda _: [])
+    assert split == Counter(map(str, job(sales, t.dim_product, t.dim_customer).collect())) and split

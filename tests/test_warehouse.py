@@ -81,6 +81,23 @@ def test_age_and_income_edges(spark):
     assert bands == ["Low", "Moderate", "Moderate", "High", "Moderate"]
 
 
+def test_product_versions_with_open_bounds_and_missing_dates(spark):
+    # Made-up versions of one product: open start, a closed range, open end, and one of another product.
+    day = lambda n: dt.datetime(2020, 1, n)
+    versions = [(3, "a", None, day(5)), (1, "a", day(5), day(9)), (2, "a", day(7), None), (9, "b", day(1), day(2)), (8, None, None, None)]
+    product = spark.createDataFrame(
+        versions, "product_key long, product_alternate_key string, start_date timestamp_ntz, end_date timestamp_ntz"
+    )
+    sales = [("s", i, 1, key, at) for i, (key, at) in enumerate([(3, day(1)), (2, day(5)), (1, day(8)), (1, day(9)), (1, None), (9, day(3)), (7, day(1))])]
+    sales = spark.createDataFrame(
+        sales, "sales_order_number string, sales_order_line_number int, revision_number int, product_key long, order_date timestamp_ntz"
+    )
+    found = W.sale_product_version(sales, product).orderBy("sales_order_line_number").collect()
+    assert [r.valid_product_key for r in found] == [3, 1, 1, 2, None, None, None]
+    found = W.sale_product_started_or_open(sales, product).orderBy("sales_order_line_number").collect()
+    assert [r.started_product_key for r in found] == [2, 1, 1, 1, 2, 9, None]
+
+
 def test_series_label_edges(spark):
     df = spark.createDataFrame([("M200", "Europe"), ("M200", None)], "l string, r string")
     assert [r[0] for r in df.select(X.model_region_label("l", "r")).collect()] == ["M200 Europe", None]
