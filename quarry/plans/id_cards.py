@@ -10,6 +10,9 @@ aside with its offending keys, and the other requests go on. The certificate ver
 requested certificates are loaded once, and the card joins the two with agent, plan,
 area-of-cover and document lookups.
 
+The policy tables are first reduced to the certificates that the requests can touch, so the work
+grows with the requests, not with the portfolio.
+
 All requests run as one plan. Certificates compare ignoring case and trailing blanks, through
 the ``text_key`` join key. Lookups that depend only on the certificate version run on the
 distinct requested versions, not on every card row.
@@ -35,7 +38,7 @@ from quarry.functions.expressions import (
 from quarry.operators.lists import split_int_list
 from quarry.operators.sets import union_distinct
 from quarry.operators.versions import separate_conflicts
-from quarry.session import fresh_workspace
+from quarry.session import fresh_workspace, written
 from quarry.sources.tables import Tables
 
 CERT = "_cert_key"
@@ -146,6 +149,31 @@ def request_parties(requests: DataFrame, insured: DataFrame, dependant: DataFram
     return Parties(union_distinct(listed, everyone), split.rejects)
 
 
+class Policies(NamedTuple):
+    insured: DataFrame
+    dependant: DataFrame
+    versions: DataFrame
+
+
+def requested_policies(
+    requests: DataFrame, insured: DataFrame, dependant: DataFrame, policy_version: DataFrame
+) -> Policies:
+    """The policy rows of the requested certificates and of the master certificates they point at.
+
+    All steps of the card give the same result on these rows as on the whole tables. The list of
+    certificates is written once and shared by all of them.
+    """
+    asked = requests.where(F.col("cert_nbr").isNotNull()).select(text_key("cert_nbr").alias(CERT)).distinct()
+    own = policy_version.withColumn(CERT, text_key("cert_nbr")).join(asked, CERT, "left_semi")
+    masters = own.where(F.col("mst_cert_nbr").isNotNull()).select(text_key("mst_cert_nbr").alias(CERT))
+    wanted = written(union_distinct(asked, masters), "requested_certificates")
+
+    def reduced(table: DataFrame) -> DataFrame:
+        return table.withColumn(CERT, text_key("cert_nbr")).join(wanted, CERT, "left_semi").drop(CERT)
+
+    return Policies(reduced(insured), reduced(dependant), reduced(policy_version))
+
+
 def _request_people(requests: DataFrame, parties: DataFrame) -> DataFrame:
     """(request_id, party_id, certificate key) of every person asked for."""
     certs = requests.where(F.col("cert_nbr").isNotNull()).select("request_id", text_key("cert_nbr").alias(CERT))
@@ -336,9 +364,11 @@ def insureds(
     """Distinct union of the three branches, checked unique per request on (party, cert, seq).
 
     ``rejects`` lists each offending (request, party, certificate, sequence) with its row count;
-    those requests contribute no rows. ``match_sequence`` and ``include_dependants`` are passed to
+    those requests contribute no rows. The union is found once and written to the shared folder; rows
+    and rejects are both read from there. ``match_sequence`` and ``include_dependants`` are passed to
     ``primary_insureds`` and ``request_parties``.
     """
+    insured, dependant, policy_version = requested_policies(requests, insured, dependant, policy_version)
     parties = request_parties(requests, insured, dependant if include_dependants else None).parties
     people = _request_people(requests, parties)
     union = union_distinct(
@@ -346,6 +376,7 @@ def insureds(
         dependants(people, dependant, policy_version, insured_master),
         global_dependants(people, insured, policy_version, insured_master),
     )
+    union = written(union, "insureds")
     dup = union.groupBy(*INSURED_KEY).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
     rows = union.join(dup.select("request_id").distinct(), "request_id", "left_anti")
     return Checked(rows.select(*INSURED_COLUMNS), dup)
@@ -389,9 +420,8 @@ def requested_versions(requests: DataFrame, policy_version: DataFrame) -> Policy
     return load_policy_versions(asked)
 
 
-def certificates_from_versions(versions: DataFrame) -> DataFrame:
-    """The certificate record of each loaded version."""
-    return versions.select(
+def _certificate_record() -> list[Column]:
+    return [
         F.col("cert_nbr").alias("certificate_number"),
         F.col("seq_nbr").alias("sequence_number"),
         F.col("effect_dt").alias("effective_date"),
@@ -405,7 +435,12 @@ def certificates_from_versions(versions: DataFrame) -> DataFrame:
         F.col("agent_id").cast("bigint").alias("agent_id"),
         F.col("prod_type").alias("certificate_type"),
         F.col("pay_freq_cd").alias("invoice_frequency"),
-    )
+    ]
+
+
+def certificates_from_versions(versions: DataFrame) -> DataFrame:
+    """The certificate record of each loaded version."""
+    return versions.select(*_certificate_record())
 
 
 def certificates(requests: DataFrame, policy_version: DataFrame) -> Checked:
@@ -600,6 +635,23 @@ def agent_details(lk: CardLookups) -> DataFrame | None:
     return a.select("agent_id", *_AGENT_COLUMNS)
 
 
+CONTACT_COLUMNS = [
+    "agent_id",
+    "agent_name",
+    "address_line1",
+    "address_line2",
+    "address_city",
+    "address_state",
+    "address_country",
+    "address_postal_code",
+    "phone",
+    "phone_extension",
+    "fax",
+    "email",
+    "url",
+]
+
+
 def agent_contacts(agent: DataFrame) -> DataFrame:
     """The columns of ``agent_details`` from the stored agent table, whose contacts are lists in the agent's row.
 
@@ -773,19 +825,23 @@ CARD_COLUMNS = [
 ]
 
 
-def enriched_versions(versions: DataFrame, lk: CardLookups) -> DataFrame:
-    """Certificate records of the loaded versions with every version-level card column."""
-    vc = certificates_from_versions(versions).join(
-        versions.select(
-            F.col("cert_nbr").alias("certificate_number"),
-            F.col("seq_nbr").alias("sequence_number"),
-            "urx_group_id",
-            "orig_dt",
-            "product_family_code",
-            "customer_number",
-        ),
-        ["certificate_number", "sequence_number"],
-        "inner",
+def version_terms(
+    versions: DataFrame,
+    lk: CardLookups,
+    *,
+    sub_plans: dict[str, str] = SUB_PLANS,
+    global_group_id: str = GLOBAL_GROUP_ID,
+) -> DataFrame:
+    """Certificate records of the loaded versions with plan, area of cover, document, sub-plan and groups."""
+    vc = versions.select(
+        *_certificate_record(),
+        text_key("cert_nbr").alias(CERT),
+        recode(text_key("product_family_code"), sub_plans, F.lit("")).alias("sub_plan"),
+        F.col("customer_number").alias("group_number"),
+        F.when(text_key("prod_type") == "GLOBAL", F.lit(global_group_id))
+        .otherwise(F.col("urx_group_id"))
+        .alias("certificate_group_id"),
+        F.col("orig_dt").alias("original_effective_date"),
     )
     if lk.plan_names is not None:
         vc = with_plan_name(vc, lk.plan_names)
@@ -801,11 +857,32 @@ def enriched_versions(versions: DataFrame, lk: CardLookups) -> DataFrame:
             }
         )
     docs = document_names(lk)
-    vc = vc.withColumn(CERT, text_key("certificate_number"))
-    if docs is not None:
-        vc = vc.join(docs, [CERT, "sequence_number"], "left")
-    else:
-        vc = vc.withColumn("document_filename", F.lit(None).cast("string"))
+    if docs is None:
+        return vc.withColumn("document_filename", F.lit(None).cast("string"))
+    return vc.join(docs, [CERT, "sequence_number"], "left")
+
+
+TERM_COLUMNS = [
+    *CERTIFICATE_COLUMNS,
+    "plan",
+    "area_of_cover",
+    "area_of_cover_description_full",
+    "document_filename",
+    "sub_plan",
+    "group_number",
+    "certificate_group_id",
+    "original_effective_date",
+]
+
+
+def certificate_terms(policy_version: DataFrame, lookups: CardLookups) -> Checked:
+    """The terms of every certificate version, requested or not; conflicting versions set aside."""
+    load = load_policy_versions(policy_version)
+    return Checked(version_terms(load.versions, lookups).select(TERM_COLUMNS), load.quarantine)
+
+
+def with_agents(vc: DataFrame, lk: CardLookups) -> DataFrame:
+    """Certificate versions with the name and contacts of their agent."""
     agents = agent_details(lk)
     if agents is not None:
         vc = vc.join(agents, "agent_id", "left")
@@ -845,7 +922,8 @@ def card_records(
 ) -> DataFrame:
     """The cards of the checked insured rows ``vi`` of ``requests``."""
     lk = lookups or CardLookups()
-    vc = enriched_versions(requested_versions(requests, policy_version).versions, lk)
+    versions = requested_versions(requests, policy_version).versions
+    vc = with_agents(version_terms(versions, lk, sub_plans=sub_plans, global_group_id=global_group_id), lk)
     vc = vc.withColumnsRenamed(
         {
             "sequence_number": "seq_nbr",
@@ -854,8 +932,13 @@ def card_records(
         }
     )
     cards = vi.withColumn(CERT, text_key("cert_nbr")).join(vc, [CERT, "seq_nbr"], "inner")
+    # Most cards have no master. They match nobody, so they get keys that spread them over the tasks.
+    has_master = F.col("master_insured_id").isNotNull()
+    spread = F.coalesce("master_insured_id", F.xxhash64("request_id", "party_id"))
+    cards = cards.withColumns({"_has_master": has_master, "_master_key": spread})
     mi = insured_master.select(
-        F.col("insrd_id").alias("master_insured_id"),
+        F.lit(True).alias("_has_master"),
+        F.col("insrd_id").alias("_master_key"),
         F.col("insrd_id").alias("_master"),
         F.col("name").alias("primary_insured_name"),
         F.col("dob").alias("primary_insured_dob"),
@@ -875,7 +958,7 @@ def card_records(
         F.col("ssn_passport").alias("insured_ssn_passport"),
     )
     cards = (
-        cards.join(mi, "master_insured_id", "left")
+        cards.join(mi, ["_has_master", "_master_key"], "left")
         .join(mpd, ["_master", CERT, "seq_nbr"], "left")
         .join(ti, "insured_id", "left")
     )
@@ -895,9 +978,7 @@ def card_records(
         card_date("plan_effective_date").alias("plan_effective_date"),
         card_date(network_effective_date("effective_date", "plan_effective_date")).alias("network_effective_date"),
         F.col("product_code").alias("certificate_product_code"),
-        F.when(F.col("certificate_type") == "GLOBAL", F.lit(global_group_id))
-        .otherwise(F.col("urx_group_id"))
-        .alias("certificate_group_id"),
+        "certificate_group_id",
         F.col("currency_code").alias("certificate_currency"),
         F.col("deductible").alias("certificate_deductible"),
         F.col("group_name").alias("insured_group_name"),
@@ -935,9 +1016,9 @@ def card_records(
         "agent_phone_extension",
         "document_filename",
         "area_of_cover_description_full",
-        recode(text_key("product_family_code"), sub_plans, F.lit("")).alias("sub_plan"),
-        F.col("customer_number").alias("group_number"),
-        card_date("orig_dt").alias("certificate_original_effective_date"),
+        "sub_plan",
+        "group_number",
+        card_date("original_effective_date").alias("certificate_original_effective_date"),
         can_send_card("certificate_type", "id_card_indicator", "invoice_frequency").alias("can_send_id_card"),
     )
     return out.distinct()
@@ -997,6 +1078,7 @@ def id_card_parties_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _people(spark: SparkSession, root: str):
     req, ins, dep, pv, im = _policy(spark, root)
+    ins, dep, pv = requested_policies(req, ins, dep, pv)
     people = _request_people(req, request_parties(req, ins).parties)
     return people, ins, dep, pv, im
 
@@ -1086,3 +1168,21 @@ def id_cards_job(spark: SparkSession, root: str, folder: str | None = None) -> D
     found.rows.write.mode("errorifexists").parquet(f"{folder}/rows")
     found.rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
     return spark.read.schema(found.rows.schema).parquet(f"{folder}/rows")
+
+
+def certificate_terms_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The terms of all certificate versions; versions with conflicting rows are written to ``folder``.
+
+    ``folder`` is a new one under the shared checkpoint folder by default.
+    """
+    t = Tables(spark, root)
+    found = certificate_terms(t.policy_version, stored_lookups(t))
+    found.rejects.write.parquet(folder or fresh_workspace(spark, "conflicting_versions"))
+    return found.rows
+
+
+def agent_contacts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Name, marketing address, business phone and fax, e-mail and web address of every agent."""
+    contacts = agent_contacts(Tables(spark, root).agent).withColumnRenamed("_agent_name", "agent_name")
+    short = {c: c.removeprefix("agent_") for c in contacts.columns if c not in ("agent_id", "agent_name")}
+    return contacts.withColumnsRenamed(short).select(CONTACT_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import id_cards as C
 from quarry.session import fresh_workspace
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, schema_of
 from quarry.streaming.common import run_batches, table_stream
 
 
@@ -36,11 +36,11 @@ def _resolve_stream(
     return f"{folder}/rows"
 
 
-def _read_rows(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+def _read_rows(spark: SparkSession, path: str, resolve: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
     try:
         return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
-        return empty
+    except AnalysisException:  # no request has arrived yet
+        return resolve(spark.createDataFrame([], schema_of("id_card_request")))[0]
 
 
 def id_card_insureds_stream_job(
@@ -56,8 +56,7 @@ def id_card_insureds_stream_job(
         return checked.rows, C.rejected_requests(batch, checked.rejects)
 
     path = _resolve_stream(table_stream(spark, root, "id_card_request", max_files_per_trigger), resolve, folder)
-    empty = C.insureds(spark.createDataFrame([], t.id_card_request.schema), ins, dep, pv, im).rows
-    return _read_rows(spark, path, empty).select(*C.INSURED_COLUMNS)
+    return _read_rows(spark, path, resolve).select(*C.INSURED_COLUMNS)
 
 
 def id_cards_stream_job(
@@ -71,5 +70,4 @@ def id_cards_stream_job(
         return C.cards_and_rejects(batch, t)
 
     path = _resolve_stream(table_stream(spark, root, "id_card_request", max_files_per_trigger), resolve, folder)
-    empty = C.cards_and_rejects(spark.createDataFrame([], t.id_card_request.schema), t).rows
-    return _read_rows(spark, path, empty).select(*C.CARD_COLUMNS)
+    return _read_rows(spark, path, resolve).select(*C.CARD_COLUMNS)

@@ -32,6 +32,8 @@ JOBS = {
     "certificate_latest_sequence": C.certificate_latest_sequence_job,
     "certificate_latest_insureds": C.certificate_latest_insureds_job,
     "insured_member_ids": C.insured_member_ids_job,
+    "certificate_terms": C.certificate_terms_job,
+    "agent_contacts": C.agent_contacts_job,
 }
 
 
