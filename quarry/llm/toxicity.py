@@ -1,36 +1,46 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained on labelled texts: one holds word beginnings that mark toxic
-texts, the other frequent beginnings of ordinary words. Each word is a window that is compressed
-with both; what the toxic dictionary saves over the ordinary one is its gain. The largest gain in a
-text gives its score, by the share of toxic texts at that gain among the labelled ones.
+Two zstandard dictionaries are built from labelled texts: one holds word beginnings that mark toxic
+texts, the other frequent beginnings of ordinary words. Each word is compressed with both; what the
+toxic dictionary saves over the ordinary one is its gain. The two words of a text that gain most make
+its window, since one marked word may be chance. How likely a text is toxic at each gain is measured on
+labelled texts that were kept aside.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import Memo, normalised_words
+from quarry.llm.text import Memo, normalised_words, stable_hash
 
 # Texts of each class to learn from, those whose ids' hashes are smallest.
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 1500, 4500
 
 # A word beginning marks toxic texts if it is so many times as frequent there.
-MIN_RATIO = 20
+MIN_RATIO = 5
 BEGINNING_BYTES = range(5, 13)
 DICTIONARY_SIZE = 256
 
+# One in so many labelled texts is kept aside to measure what a gain means.
+ASIDE = 3
+
 # Every dictionary entry and every window starts with these bytes, so that a window and the entry
 # most like it are one match, which ends where they differ.
 _HEAD = bytes(range(128, 144))
 
+_MODEL = pa.schema(
+    {"toxic": pa.list_(pa.binary()), "ordinary": pa.list_(pa.binary()), "scores": pa.list_(pa.float64())}
+)
+
 
 def _beginnings(words: set[bytes]) -> set[bytes]:
     framed = [b" " + word + b" " for word in words]
@@ -57,32 +67,53 @@ def _cover(texts: list[set[bytes]], allowed: set[bytes]) -> list[bytes]:
     return chosen
 
 
+def _entries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> tuple[list[bytes], list[bytes]]:
+    """The beginnings that fill the toxic and the ordinary dictionary, from the distinct words of texts."""
+    # Beginnings are made anew for each pass, as those of all texts together would take much memory.
+    n_bad = Counter(x for words in toxic for x in _beginnings(words))
+    n_bad = Counter({x: n for x, n in n_bad.items() if n > 2})
+    n_good = Counter(x for words in ordinary for x in _beginnings(words) if x in n_bad)
+    weight = len(ordinary) / max(len(toxic), 1)
+    marks = {x for x, n in n_bad.items() if n * weight >= MIN_RATIO * (n_good[x] + 0.5)}
+    chosen = _cover([_beginnings(words) & marks for words in toxic], marks)
+    # Ordinary beginnings that a toxic entry could be taken for would hide its gain.
+    shortest = BEGINNING_BYTES[0]
+    alike = {x[:shortest] for x in chosen}
+    n_good = Counter(x for words in ordinary for x in _beginnings(words) if len(x) == shortest and x not in alike)
+    return chosen, [x for x, n in n_good.most_common(DICTIONARY_SIZE) if n > 1]
+
+
+def _rising_shares(gains: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The share of toxic texts at each gain, pooled so that it never falls with the gain."""
+    size = int(gains.max(initial=0)) + 1
+    # Every gain starts as half a text of average toxicity, so that few texts prove little.
+    average = (toxic.sum() + 0.01) / (len(toxic) + 1)
+    steps = zip(np.bincount(gains[toxic], minlength=size) + average / 2, np.bincount(gains, minlength=size) + 0.5)
+    pools: list[tuple[float, float, int]] = []
+    for bad, total in steps:
+        width = 1
+        while pools and pools[-1][0] * total >= bad * pools[-1][1]:
+            bad, total, width = bad + pools[-1][0], total + pools[-1][1], width + pools.pop()[2]
+        pools.append((bad, total, width))
+    return np.concatenate([np.full(width, bad / total) for bad, total, width in pools])
+
+
 class ToxicityModel:
     """Dictionaries of both classes and the calibrated score of each gain."""
 
-    def __init__(self, toxic: list[set[bytes]], ordinary: list[set[bytes]]):
-        """Learn from the distinct words of toxic and of ordinary texts."""
-        # Beginnings are made anew for each pass, as those of all texts together would take much memory.
-        shortest = BEGINNING_BYTES[0]
-        n_bad = Counter(x for words in toxic for x in _beginnings(words))
-        n_bad = Counter({x: n for x, n in n_bad.items() if n > 2})
-        n_good = Counter(x for words in ordinary for x in _beginnings(words) if x in n_bad)
-        weight = len(ordinary) / max(len(toxic), 1)
-        marks = {x for x, n in n_bad.items() if n * weight >= MIN_RATIO * (n_good[x] + 0.5)}
-        toxic_entries = _cover([_beginnings(words) & marks for words in toxic], marks)
-        # Of ordinary beginnings, those that a toxic entry could be taken for come first.
-        alike = {x[:shortest] for x in toxic_entries}
-        n_good = Counter(x for words in ordinary for x in _beginnings(words) if len(x) == shortest or x[:shortest] in alike)
-        common = [x for x, n in n_good.most_common() if n > 1 and n * 2 > n_bad[x] * weight]
-        common.sort(key=lambda x: x[:shortest] not in alike)
-        self.entries = toxic_entries, common[:DICTIONARY_SIZE]
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes], scores: np.ndarray):
+        self.entries, self.scores = (toxic, ordinary), scores
         self._load()
-        gains = np.array([self.gain(x) for x in [*toxic, *ordinary]], int)
-        is_toxic = np.arange(len(gains)) < len(toxic)
-        # The share of toxic texts at each gain, which never falls with the gain.
-        levels = np.arange(max(gains, default=0) + 1)
-        shares = [(is_toxic[gains == g].sum() + 0.1) / ((gains == g).sum() + 1) for g in levels]
-        self.scores = np.maximum.accumulate(shares)
+
+    @classmethod
+    def learn(cls, toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> ToxicityModel:
+        """Learn from the distinct words of toxic and of ordinary texts."""
+        model = cls(*_entries(*[[t for i, t in enumerate(kind) if i % ASIDE] for kind in (toxic, ordinary)]), np.zeros(1))
+        aside = toxic[::ASIDE], ordinary[::ASIDE]
+        gains = np.array([model.gain(words) for kind in aside for words in kind], int)
+        is_toxic = np.arange(len(gains)) < len(aside[0])
+        model.scores = _rising_shares(gains, is_toxic)
+        return model
 
     def _load(self) -> None:
         settings = zstandard.ZstdCompressionParameters(
@@ -103,26 +134,24 @@ class ToxicityModel:
         return max(0, with_ordinary - with_toxic)
 
     def gain(self, words: set[bytes]) -> int:
-        """The largest gain of a text's words."""
-        return max(map(self._gains.__getitem__, words), default=0)
+        """What the two words of a text that gain most gain together."""
+        return sum(heapq.nlargest(2, map(self._gains.__getitem__, words)))
 
     def score(self, text: str | None) -> float:
         """How likely a text is toxic, from 0 to 1."""
         return float(self.scores[min(self.gain(set(normalised_words(text))), len(self.scores) - 1)])
 
-    def __getstate__(self) -> dict:
-        return {"entries": self.entries, "scores": self.scores}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._load()
+    def __reduce__(self) -> tuple:
+        return ToxicityModel, (*self.entries, self.scores)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs(doc_id, text)`` as ``labels(doc_id, toxic)`` marks them.
 
-    At most TOXIC_SAMPLE and ORDINARY_SAMPLE ids are used, whatever the size of the tables. Rows
-    without a label, id or text teach nothing. Without any toxic text every score is near 0.
+    At most TOXIC_SAMPLE and ORDINARY_SAMPLE ids are used, whatever the size of the tables. One task
+    learns from their words; only the finished dictionaries come to the driver. Rows without a label,
+    id or text teach nothing, and texts with the same words count once. Without any toxic text every
+    score is near 0.
     """
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
@@ -130,14 +159,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         labels.where(F.col("toxic") == toxic).orderBy(order).limit(n) for toxic, n in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE))
     ]
 
-    @F.pandas_udf("array<binary>")
+    @F.pandas_udf("binary")
     def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted(set(normalised_words(text))))
+        return texts.map(lambda text: b" ".join(sorted(set(normalised_words(text)))))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = {(row["toxic"], row["words"]) for batch in batches for row in batch.to_pylist()}
+        kinds = [[set(words.split()) for toxic, words in sorted(texts, key=_mixed) if toxic == kind] for kind in (1, 0)]
+        model = ToxicityModel.learn(*kinds)
+        toxic, ordinary = model.entries
+        yield pa.RecordBatch.from_pydict({"toxic": [toxic], "ordinary": [ordinary], "scores": [model.scores]}, _MODEL)
 
     chosen = docs.select("doc_id", "text").dropna().join(F.broadcast(samples[0].union(samples[1])), "doc_id")
-    # Copies would make their own words look frequent, so each set of words counts once.
-    rows = {(r.toxic, frozenset(map(bytes, r.words))) for r in chosen.select("toxic", distinct_words("text").alias("words")).collect()}
-    return ToxicityModel(*[[set(words) for toxic, words in sorted(rows, key=hash) if toxic == kind] for kind in (1, 0)])
+    words = chosen.select(F.col("toxic").cast("int").alias("toxic"), distinct_words("text").alias("words"))
+    found = words.repartition(1).mapInArrow(learn, "toxic array<binary>, ordinary array<binary>, scores array<double>").collect()
+    if not found:
+        return ToxicityModel.learn([], [])
+    return ToxicityModel([*map(bytes, found[0].toxic)], [*map(bytes, found[0].ordinary)], np.array(found[0].scores))
+
+
+def _mixed(row: tuple[int, bytes]) -> int:
+    """An order of labelled texts that has nothing to do with their contents."""
+    return stable_hash(row[1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.toxicity import drop_toxic, score_toxicity, toxicity_report, train_toxicity
+from quarry.llm.toxicity import _rising_shares, drop_toxic, score_toxicity, toxicity_report, train_toxicity
 from tests.conftest import data_dir
 
 
@@ -15,14 +16,16 @@ def test_held_out_accuracy(spark):
         F.avg(F.when(F.col("toxic") == 0, 1 - F.col("predicted"))),
     ).first()
     assert toxic > 50
-    assert right > 0.93 and caught > 0.5 and clean > 0.98
+    assert right > 0.96 and caught > 0.75 and clean > 0.99
 
 
 @pytest.fixture
 def model(spark, texts):
-    """Texts and labels made up for the test: 'zounds' marks a toxic text."""
+    """Texts and labels made up for the test: 'zounds' marks a toxic text. Rows and ids repeat."""
     docs = [(i, f"word{i} plain text {'zounds' if i % 4 == 0 else 'fine'} and more") for i in range(120)]
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)] + [(5, None)], "doc_id long, toxic int")
+    docs += [docs[4], docs[4], (7, "another text under the same id"), (None, "zounds"), (9, None)]
+    labels = [(i, int(i % 4 == 0)) for i in range(120)] + [(5, None), (4, 1), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
     return train_toxicity(texts(docs), labels)
 
 
@@ -38,3 +41,13 @@ def test_odd_rows(spark, model):
 def test_nothing_to_learn_from(spark, texts):
     model = train_toxicity(texts([]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.score("any text") < 0.5
+
+
+def test_empty_documents(spark, texts, model):
+    assert score_toxicity(texts([]), model).count() == 0 and drop_toxic(texts([]), model).count() == 0
+
+
+def test_shares_never_fall():
+    gains, toxic = np.array([0, 0, 0, 1, 1, 2, 2, 3, 5]), np.array([0, 0, 1, 0, 1, 0, 0, 1, 1], bool)
+    shares = _rising_shares(gains, toxic)
+    assert len(shares) == 6 and (np.diff(shares) >= 0).all() and 0 < shares[0] < shares[5] < 1
