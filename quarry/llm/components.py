@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text import stored
 
-# Pivots are tried so often before the components left in a bucket are compared in full.
-PIVOT_ROUNDS = 6
+# Pivots are tried so often before the components left in a bucket are compared with each other.
+PIVOT_ROUNDS = 4
 
 # Few links left over many partitions would cost more in files than in work.
 LINKS_PER_TASK = 500_000
@@ -45,21 +45,32 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first())
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    compare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (a, b) that connect whatever the links among members of each bucket connect.
 
     ``members`` has the columns bucket and id; ``confirm`` returns those of the pairs (a, b) it gets
-    that are links. Each round compares members with one pivot of their bucket. Members of the same
-    component need no more comparisons, so a large group of copies takes a few for each member and
-    not one for each pair. In the end the members outside of a bucket's largest component are
-    compared with all others, so no connection is missed.
+    that are links. Each round compares members with one pivot of their bucket, at first the one that
+    meets most others in all its buckets. Members of the same component need no more comparisons, so
+    a large group of copies takes a few for each member and not one for each pair. Of all links that
+    are found, one for each member is kept.
+
+    In the end the members outside of a bucket's largest component are compared with all others, so
+    no connection is missed. ``compare`` can narrow that down: it gets the rows (id, component, apart)
+    of all unsettled buckets and returns the pairs (id, other) that may be links, at least those with
+    one id ``apart`` and different components.
     """
     links = tested = members.sparkSession.createDataFrame([], "a long, b long")
-    ids = members.select("id").distinct()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    ids = stored(members.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("met")), "met")
     parts = ids.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS + 1):
         placed = members.join(parts, "id")
-        pivot = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("pivot")
+        order = F.xxhash64("id", F.lit(turn)) if turn else -F.col("met")
+        pivot = F.min(F.struct(order, "id")).alias("pivot")
         sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), pivot)
         buckets = sizes.groupBy("bucket").agg(
             F.max_by(F.struct("component", "pivot.id"), F.struct("n", "component")).alias("main"),
@@ -74,8 +85,12 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
         if not work.members:
             break
         last = turn == PIVOT_ROUNDS or work.pairs <= 8 * work.members
-        rest = placed.join(buckets, "bucket").where("component <> main")
-        if last:
+        unsettled = placed.join(buckets, "bucket")
+        rest = unsettled.where("component <> main")
+        if last and compare and work.pairs > 8 * work.members:
+            apart = F.max(F.col("component") != F.col("main")).alias("apart")
+            pairs = compare(unsettled.groupBy("id", "component").agg(apart))
+        elif last:
             rest = rest.select("bucket", F.col("id").alias("other"), F.col("component").alias("part"))
             pairs = placed.join(rest, "bucket").where("component <> part").select("id", "other")
         else:
@@ -87,5 +102,6 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
             break
         tested = tested.union(pairs)
         found = ids.join(connected_components(links), "id", "left")
-        parts = stored(found.select("id", F.coalesce("component", "id").alias("component")), "parts")
+        parts = stored(found.select("id", "met", F.coalesce("component", "id").alias("component")), "parts")
+        links = parts.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
     return links

@@ -30,6 +30,9 @@ _FACTORS, _SHIFTS = np.random.default_rng(7).integers(0, 2**32, (2, _PERMUTATION
 _FACTORS |= np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Shingles are counted in so many slots to tell frequent ones from rare ones.
+COUNT_SLOTS = 1 << 18
+
 _word_hashes = Memo(stable_hash)
 
 
@@ -92,6 +95,40 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def _similar_in_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, other) of different components that may reach the similarity, one of them ``apart``.
+
+    Sets that are similar enough share one of their rarest shingles: the part of a set that it could do
+    without. Copies with many edits of their own begin with those, so they meet nobody, however many
+    copies there are. The place of the shared shingle bounds what can follow, which excludes most others.
+
+    Any order of shingles gives the same links; counts in a bounded number of slots make a good one.
+    """
+    slot = F.transform("shingles", lambda x: F.pmod(x, F.lit(COUNT_SLOTS)))
+    slots = sets.join(members, "id", "left_semi").select(F.explode(slot).alias("slot"))
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    for slot, n in slots.groupBy("slot").count().toPandas().itertuples(index=False):
+        counts[slot] = n
+    sent = members.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("array<long>")
+    def rarest(shingles: pd.Series) -> pd.Series:
+        def first(x: np.ndarray) -> np.ndarray:
+            needed = -(-len(x) * percent // 100)
+            return x[np.lexsort((x, sent.value[x % COUNT_SLOTS]))[: len(x) - needed + 1]]
+
+        return pd.Series([first(np.asarray(x)) for x in shingles], dtype=object)
+
+    placed = members.join(sets, "id").select("id", "component", "apart", F.size("shingles").alias("n"), rarest("shingles").alias("first"))
+    placed = stored(placed.where("n > 0").select("id", "component", "apart", "n", F.posexplode("first").alias("at", "shingle")), "rare")
+    others = placed.select(*[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "at")], "shingle")
+    shared = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    enough = shared * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
+    same = placed.shingle == others.shingle
+    found = placed.where("apart").join(others, same & (F.col("component") != F.col("other_component")) & enough)
+    return found.select("id", F.col("other_id").alias("other"))
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -122,7 +159,9 @@ def near_duplicates(
 
     sets = docs.join(members.select("id").distinct(), "id", "left_semi")
     sets = stored(sets.select("id", shingles("text").alias("shingles")), "sets")
-    links = link_buckets(members, lambda pairs: _confirm(pairs, sets, percent))
+    links = link_buckets(
+        members, lambda pairs: _confirm(pairs, sets, percent), lambda apart: _similar_in_rare_shingles(apart, sets, percent)
+    )
     # Equal sets under several ids are one link each to their first id.
     same = alike.join(classes.select("set_hash", "first"), "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.union(same.where("a <> b")))
@@ -132,10 +171,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings: int) -> DataFrame:
-    """The document of smallest id of each group of near duplicates, once; rows without an id stay."""
+    """The document of smallest id of each group of near duplicates; rows without an id stay.
+
+    A repeated row stays once. Different texts under one id stay or go together.
+    """
     found = near_duplicates(docs, doc_id, text, **settings)
     gone = found.where("id <> component").select(F.col("id").alias(doc_id)).distinct()
-    named = docs.where(F.col(doc_id).isNotNull()).join(gone, doc_id, "left_anti").dropDuplicates([doc_id])
+    named = docs.where(F.col(doc_id).isNotNull()).join(gone, doc_id, "left_anti").dropDuplicates([doc_id, text])
     return named.select(docs.columns).union(docs.where(F.col(doc_id).isNull()))
 
 

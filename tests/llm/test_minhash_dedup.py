@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from quarry.llm import minhash_dedup
 from quarry.llm.components import connected_components
 from quarry.llm.minhash_dedup import band_hashes, drop_near_duplicates, near_duplicates
 
@@ -54,6 +55,22 @@ def test_groups_equal_brute_force(spark, texts):
     assert {r.id: (r.n_shingles, r.component) for r in found} == plain_groups(rows, 2)
 
 
+def test_many_edited_copies_of_one_text(spark, texts, monkeypatch):
+    """Most copies are too different from each other to be links, yet they meet in many buckets."""
+    compared = []
+    narrowed = minhash_dedup._similar_in_rare_shingles
+    monkeypatch.setattr(minhash_dedup, "_similar_in_rare_shingles", lambda *a: compared.append(narrowed(*a)) or compared[-1])
+    rnd = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 260):
+        share = rnd.choice([0.02, 0.05, 0.08, 0.12])
+        rows.append((i, " ".join(f"x{rnd.randint(0, 9999)}" if rnd.random() < share else w for w in base)))
+    found = near_duplicates(texts(rows), shingle_words=2).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in found} == plain_groups(rows, 2)
+    assert compared and compared[0].distinct().count() < 260 * 10
+
+
 def test_signature_agreement_is_the_similarity():
     rnd = np.random.default_rng(1)
     agree = []
@@ -67,7 +84,9 @@ def test_drops_all_but_one(spark):
     schema = "doc_id long, text string, component string, id int"
     text = "the same few words in a row"
     rows = [(3, text, "x", 1), (2, text, "y", 2), (2, text, "y", 2), (5, None, None, 3), (None, text, "z", 4), (None, text, "z", 5)]
+    rows += [(8, "one text of an id that two documents have", "x", 6), (8, "and quite another one, which stays too", "x", 7)]
+    rows += [(9, "long " * 100_000, "x", 8), (11, "long  " * 100_000, "x", 9)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, schema))
     assert kept.columns == ["doc_id", "text", "component", "id"]
-    assert sorted(r.id for r in kept.collect()) == [2, 3, 4, 5]
+    assert sorted(r.id for r in kept.collect()) == [2, 3, 4, 5, 6, 7, 8]
     assert drop_near_duplicates(spark.createDataFrame([], schema)).count() == 0
