@@ -28,7 +28,8 @@ OWN_SYMBOLS, SHARED_SYMBOLS = 447, 64
 END = OWN_SYMBOLS + SHARED_SYMBOLS
 SYMBOLS = END + 1
 
-# The counts of so many frequent words are sent to every task (some 10 MB); the others are joined.
+# The counts of at most so many frequent words are sent to every task (some 10 MB); the others are
+# joined. The number changes the work, not the results.
 SENT_WORDS = 200_000
 
 # Pull of a word's vector towards zero, in occurrences: words seen a few times stay near their counts.
@@ -135,13 +136,19 @@ def _sum_rows(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
+def _level(n: str) -> Column:
+    """Words of about one frequency, eight levels for each doubling."""
+    return F.floor(F.log2(n) * 8)
+
+
 class Vocabulary:
     """Counts of frequent words and of symbols, as every task needs them."""
 
-    def __init__(self, frequent: list, totals: list):
-        own = [r.hash for r in frequent if r.hash != _END_HASH][:OWN_SYMBOLS]
-        self.own = {h: i for i, h in enumerate(own)}
-        self.counts = {r.hash: r.n for r in frequent}
+    def __init__(self, own: list, frequent: pa.Table, end_count: int, totals: list, level: float):
+        self.own = {r.hash: i for i, r in enumerate(own)}
+        self.counts = dict(zip(frequent["hash"].to_pylist(), frequent["n"].to_pylist()))
+        self.counts.update({r.hash: r.n for r in own})
+        self.end_count, self.level = end_count, level
         shared = {r.shared: r for r in totals}
         self.tokens = sum(r.n for r in totals)
         self.words = sum(r.words for r in totals)
@@ -149,21 +156,30 @@ class Vocabulary:
         once = np.zeros(SYMBOLS)
         for symbol, row in shared.items():
             self.symbol_counts[symbol], once[symbol] = row.n, row.once
-        for row in frequent:
-            if row.hash in self.own:
-                self.symbol_counts[self.own[row.hash]] = row.n
-                self.symbol_counts[row.shared] -= row.n
-                once[row.shared] -= row.n == 1
+        for row in own:
+            self.symbol_counts[self.own[row.hash]] = row.n
+            self.symbol_counts[row.shared] -= row.n
+            once[row.shared] -= row.n == 1
         # New words of a symbol are as likely as those seen once.
         self.unseen = once + 0.5
         self.base_total = math.log10(self.tokens + 0.1 * (self.words + 1))
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "hash").limit(SENT_WORDS).collect()
+    words = counts.where(F.col("hash") != _END_HASH)
+    own = words.orderBy(F.desc("n"), "hash").limit(OWN_SYMBOLS).collect()
+    # Whole levels are sent, from the most frequent words down, so no task has to sort its words.
+    level, sent = math.inf, 0
+    for row in sorted(words.groupBy(_level("n").alias("level")).count().collect(), reverse=True):
+        sent += row["count"]
+        if sent > SENT_WORDS:
+            break
+        level = row.level
+    frequent = words.where(_level("n") >= F.lit(level)).select("hash", "n").toArrow()
     once = F.sum((F.col("n") == 1).cast("long"))
-    totals = counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count("*").alias("words"), once.alias("once"))
-    return Vocabulary(frequent, totals.collect())  # a row for each shared symbol
+    totals = counts.groupBy("shared").agg(F.sum("n").alias("n"), F.count("*").alias("words"), once.alias("once")).collect()
+    end_count = sum(row.n for row in totals if row.shared == END)
+    return Vocabulary(own, frequent, end_count, totals, level)  # totals: a row for each shared symbol
 
 
 def _symbol_memo(vocabulary: Vocabulary) -> Memo:
@@ -328,8 +344,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     model = train_model(learn, vocabulary)
     fitted, words = fit_words(learn, vocabulary, model)
     # Vectors of all words whose counts are at hand, by hash.
-    frequent = sorted(fitted.orderBy(F.desc("n"), "hash").limit(SENT_WORDS).select("hash", "vector").collect())
-    at_hand = np.array([r.hash for r in frequent], np.int64), _unpacked([r.vector for r in frequent])
+    frequent = fitted.where(_level("n") >= F.lit(vocabulary.level)).select("hash", "vector").toArrow().sort_by("hash")
+    at_hand = frequent["hash"].to_numpy(), _unpacked(frequent["vector"].to_pylist())
     sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model.tables(), words, at_hand))
     schema = (
         "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
@@ -341,7 +357,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         log_sums = np.log10(words.sums)
         known = _symbol_memo(vocabulary)
         log_unseen = np.log10(vocabulary.unseen)
-        end_count = vocabulary.counts.get(_END_HASH, 0)
+        end_count = vocabulary.end_count
         for batch in batches:
             rows = []
             for value in batch.column(1).to_pylist():

@@ -32,6 +32,18 @@ def test_scores_and_base(spark, texts, monkeypatch):
         check_base(found, rows, lambda doc: doc % 10 != 3)
 
 
+def test_scores_do_not_depend_on_what_is_sent(spark, texts, monkeypatch):
+    """The end of a text is rarer than most words here, as in few and long documents."""
+    rows = [(i, " ".join(f"word{j % (7 + i)}" for j in range(40))) for i in range(3)]
+    scores = []
+    for sent in (200_000, 5, 0):
+        monkeypatch.setattr(language_model, "SENT_WORDS", sent)
+        found = score_texts(texts(rows), F.col("doc_id") != 2).collect()
+        check_base(found, rows, lambda doc: doc != 2)
+        scores.append(sorted((r.doc_id, round(r.score, 3)) for r in found))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_empty_tables(spark, texts):
     assert score_texts(texts([]), F.lit(True)).count() == 0
     found = score_texts(texts([(1, "only held out")]), F.lit(False)).first()
