@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import fresh_workspace
 
@@ -50,6 +51,17 @@ class Memo(dict):
         return value
 
 
+def sampled_texts(df: DataFrame, text: str, n: int) -> list[str]:
+    """``n`` distinct texts of a column, those whose hashes are smallest; fewer if there are not as many.
+
+    The hashes are searched alone, so that the driver gets no texts but the chosen ones.
+    """
+    hashed = df.select(text, F.xxhash64(text).alias("hash")).where(F.col(text).isNotNull())
+    last = hashed.select("hash").distinct().orderBy("hash").limit(n).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).distinct().orderBy("hash", text)
+    return [row[0] for row in chosen.collect()]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from quarry.llm.text import Memo, lower_words
+from quarry.llm.text import lower_words, Memo, sampled_texts
 from quarry.session import fresh_workspace
 
 # The dictionary is trained on so many documents, those whose hashes are smallest.
@@ -60,7 +60,8 @@ class WordEncoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         core, text = word.rstrip(_MARKS), word.decode()
-        if core and len(core) < len(word) and core.decode()[-1].isalnum():
+        # Lower-casing can end a word in a mark of its own, which belongs to those after it.
+        if core and len(core) < len(word) and core.decode().lower()[-1].isalnum():
             return self.known[core] + self.known[word[len(core) :]]
         if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
             # A plain word is one piece as it stands: the merges alone decide.
@@ -89,9 +90,9 @@ def _encoder(definition: str, end_id: int) -> WordEncoder:
 
 def _train_dictionary(docs: DataFrame, encoder: WordEncoder) -> bytes:
     """A dictionary for serialised id arrays; empty if the sample is too small for one."""
-    rows = docs.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(SAMPLE_DOCS).collect()
+    texts = sampled_texts(docs, "text", SAMPLE_DOCS)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [encoder.encode(r.text) for r in rows]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [encoder.encode(text) for text in texts]).as_bytes()
     except zstandard.ZstdError:
         return b""
 

@@ -26,7 +26,7 @@ def found(df):
 
 def test_round_trip_in_order(spark, texts, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_BYTES", 3000)
-    odd = ["It's  ΣΑΣ é x\x1c.", "", None, "１２ don't\t… end", "long " * 30_000 + "y" * 5000]
+    odd = ["It's  ΣΑΣ é x\x1c.", "", None, "ALİ. İ, İ x", "１２ don't\t… end", "long " * 30_000 + "y" * 5000]
     rows = [(i * 3, odd[i] if i < len(odd) else f"Document {i}, of {uuid.UUID(int=i)}! " * (i % 40)) for i in range(400)]
     path = fresh_workspace(spark, "test")
     write_token_files(texts(rows[::-1]), path, TOKENIZER, end_id=1)
