@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import Memo, stable_hash
+from quarry.llm.text import Memo, sampled_texts, stable_hash
 
 # Pages to learn from, those whose hashes are smallest.
 TRAINING_PAGES = 200
@@ -53,7 +53,7 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, names, whether it hides its text
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
         self.text: list[str] = []
         self.hidden = self.links = self.linked = 0
@@ -61,7 +61,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(name for _, names in self.open for name in names), text, self.linked))
+            self.blocks.append((tuple(name for _, names, _ in self.open for name in names), text, self.linked))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -73,24 +73,28 @@ class _BlockReader(HTMLParser):
         self.end_block()
         if tag in VOID_TAGS:
             return
+        if self.open and self.open[-1][0] == "button":
+            self._close()  # holds no blocks, so its end tag was left out
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and self.open and self.open[-1][0] in (tag, "p"):
-            self._close(self.open[-1][0])
+            self._close()
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-        self.open.append((tag, (tag, *re.findall("[a-z]+", named.lower()))))
-        self.hidden += tag in HIDDEN_TAGS
+        # A form around an article is part of the page's frame; one inside of it asks its readers something.
+        hides = tag in HIDDEN_TAGS or tag == "form" and any(name in ("article", "main") for name, _, _ in self.open)
+        self.open.append((tag, (tag, *re.findall("[a-z]+", named.lower())), hides))
+        self.hidden += hides
 
     def handle_endtag(self, tag):
         if tag in INLINE_TAGS:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        if any(tag == name for name, _ in self.open):
-            while self._close(self.open[-1][0]) != tag:
+        if any(tag == name for name, _, _ in self.open):
+            while self._close() != tag:
                 pass
 
-    def _close(self, tag: str) -> str:
-        self.open.pop()
-        self.hidden -= tag in HIDDEN_TAGS
+    def _close(self) -> str:
+        tag, _, hides = self.open.pop()
+        self.hidden -= hides
         return tag
 
     def handle_data(self, data):
@@ -276,11 +280,10 @@ def _laid_out(article: list[str], other: list[str], rng: np.random.Generator) ->
 def train_labeller(pages: DataFrame, html_column: str = "html") -> BlockLabeller:
     """Learn from at most TRAINING_PAGES pages that mark their article, and from new layouts of them."""
     marked = pages.select(html_column).where(F.col(html_column).rlike("(?i)<(article|main)[ >]"))
-    rows = marked.orderBy(F.xxhash64(html_column)).limit(TRAINING_PAGES).collect()
     rng, examples = np.random.default_rng(4), []
     outside = {"nav", "header", "footer", "aside", "form"}
-    for row in rows:
-        blocks = read_blocks(row[0])
+    for page in sampled_texts(marked, html_column, TRAINING_PAGES):
+        blocks = read_blocks(page)
         labels = [int(bool({"article", "main"} & set(path)) and not outside & set(path)) for path, _, _ in blocks]
         for start in range(0, len(blocks), TRAINING_BLOCKS):
             end = start + TRAINING_BLOCKS
@@ -299,8 +302,9 @@ def train_labeller(pages: DataFrame, html_column: str = "html") -> BlockLabeller
 def extract_main_text(pages: DataFrame, model: BlockLabeller, html_column: str = "html", text: str = "text") -> DataFrame:
     """Add column ``text``: the page's article blocks, one a line, white space within them as one blank.
 
-    A NULL or empty page, or one without article text, gets an empty text. Scripts, styles, forms'
-    fields, titles and comments in the markup are never text.
+    A NULL or empty page, or one without article text, gets an empty text. Scripts, styles, forms in an
+    article, titles and comments in the markup are never text. Pages may be of any length; repeated rows
+    get the same text. A column ``text`` that is there already is replaced.
     """
     sent = pages.sparkSession.sparkContext.broadcast(model)
 

@@ -35,6 +35,15 @@ def test_other_layout(spark, model):
     ]
 
 
+def test_forms_and_open_buttons_in_an_article(spark, model):
+    """A page made up for the test: its article asks for an address and leaves a button open."""
+    first, second = (f"The river number {i} rises in the hills and feeds the lake on its way to the sea." for i in (1, 2))
+    form = "<form><p>Your e-mail address please</p><input></form>"
+    page = f"<body><form id='page'><article><p>{first}</p>{form}<button>Share<p>{second}</p></article></form><footer>Contact</footer></body>"
+    assert found(spark, model, [page, page]) == [f"{first}\n{second}"] * 2
+    assert extract_main_text(spark.createDataFrame([], "html string"), model).count() == 0
+
+
 def test_deep_markup(spark, model):
     """A page made up for the test, whose article and footer lie 30 names above their texts."""
     open_, close = '<div class="row inner"><div class="col-md-6">' * 5, "</div></div>" * 5
