@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-The encodings of two neighbouring byte strings combine into the encoding of both: only tokens
-near the seam can change. That makes encodings a monoid, so a text is encoded in parts of any
-size that are joined up a tree, and decoding is plain concatenation.
-
-Two facts keep the joins cheap. White space after another character always ends a match of the
-split pattern, so parts cut there join by concatenation. Within one match, a token sequence is
-the encoding of its bytes exactly when each neighbouring pair is the encoding of its own bytes;
-a join therefore re-encodes a window over the seam and widens it until the pairs at both of its
-edges hold.
+The encodings of two neighbouring texts combine into the encoding of both: only tokens near the seam
+can change. That makes encodings a monoid, so a text is halved down to small leaves whose encodings are
+joined up a tree, and decoding is plain concatenation.
+
+A join encodes a window over the seam anew and takes all other tokens as they are. The window grows
+until nothing outside of it can change. For texts that is so at white space after another character,
+which always ends a match of the split pattern. Within one long match, a token sequence is the
+encoding of its bytes exactly when each neighbouring pair is the encoding of its own bytes; there the
+window grows until the pairs at both of its edges hold.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 _LAST_CUT = regex.compile(r"(?r)(?<=\P{White_Space})\p{White_Space}")
 
-# Texts and matches of up to so many characters or bytes are encoded directly; longer ones are halved.
-LEAF = 4096
+# Texts of up to so many characters, and matches of so many bytes, are encoded directly; longer ones are
+# halved.
+LEAF = 1024
 
 
 class ByteBpe:
@@ -49,13 +50,15 @@ class ByteBpe:
         self.matches = regex.compile(SPLIT_PATTERN)
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.merge, self.encode_leaf = encoding._encode_single_piece, encoding.encode_to_numpy
+        self.sizes = np.zeros(max(self.tokens, default=0) + 1, np.int64)
+        self.sizes[[*self.tokens]] = [*map(len, self.tokens.values())]
         self.holds = Memo(lambda pair: self.merge(self.bytes_of(pair)) == [*pair], 100_000)
 
     def bytes_of(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
-        """The encoding of two neighbouring encoded byte strings."""
+        """The encoding of two neighbouring encoded parts of one match."""
         width = 1
         while True:
             start, end = max(len(left) - width, 0), min(width, len(right))
@@ -73,17 +76,38 @@ class ByteBpe:
         middle = len(data) // 2
         return self.join(self.encode_match(data[:middle]), self.encode_match(data[middle:]))
 
-    def encode(self, text: str | None) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers; NULL has none."""
-        if not text:
-            return b""
+    def _tokens_of(self, ids: np.ndarray, size: int) -> int:
+        """How many of the first ids stand for ``size`` bytes."""
+        return int(np.searchsorted(np.cumsum(self.sizes[ids[:size]]), size)) + 1 if size else 0
+
+    def join_texts(self, left: np.ndarray, before: str, after: str, right: np.ndarray) -> np.ndarray:
+        """The encoding of two neighbouring encoded texts.
+
+        ``before`` and ``after`` are the texts from the seam to the nearest places beyond which no token
+        can change.
+        """
+        if not after:
+            return np.concatenate([left, right])
+        stays = len(left) - self._tokens_of(left[::-1], len(before.encode()))
+        goes = self._tokens_of(right, len(after.encode()))
+        return np.concatenate([left[:stays], self.encode_leaf(before + after, disallowed_special=()), right[goes:]])
+
+    def _encode(self, text: str) -> np.ndarray:
         if len(text) <= LEAF:
-            return self.encode_leaf(text, disallowed_special=()).astype("<u4").tobytes()
+            return self.encode_leaf(text, disallowed_special=())
         middle = len(text) // 2
-        if cut := _CUT.search(text, middle) or _LAST_CUT.search(text, 0, middle):
-            return self.encode(text[: cut.start()]) + self.encode(text[cut.start() :])
-        matches = self.matches.findall(text)
-        return b"".join(np.array(self.encode_match(match.encode()), "<u4").tobytes() for match in matches)
+        start, end = _LAST_CUT.search(text, max(0, middle - LEAF), middle), _CUT.search(text, middle, middle + LEAF)
+        if start and end:
+            left, right = self._encode(text[:middle]), self._encode(text[middle:])
+            return self.join_texts(left, text[start.start() : middle], text[middle : end.start()], right)
+        # A very long word lies across the middle: the text is cut beside it, or is one word itself.
+        if cut := end or start or _CUT.search(text, middle) or _LAST_CUT.search(text, 0, middle):
+            return np.concatenate([self._encode(text[: cut.start()]), self._encode(text[cut.start() :])])
+        return np.concatenate([np.array(self.encode_match(m.encode()), np.uint32) for m in self.matches.findall(text)])
+
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a text as little-endian unsigned 32-bit integers; NULL has none."""
+        return self._encode(text).astype("<u4").tobytes() if text else b""
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that packed ids stand for."""

@@ -34,6 +34,20 @@ def test_tree_gives_the_sequential_encoding(reference, monkeypatch):
         assert coder.decode(ids).decode() == text
 
 
+def test_ordinary_documents_are_joined(reference, monkeypatch):
+    """Texts of a page or two come out of joins whose windows hold a few words."""
+    with open(RANKS, "rb") as file:
+        coder = ByteBpe(file.read())
+    windows, join = [], coder.join_texts
+    monkeypatch.setattr(coder, "join_texts", lambda left, *parts: windows.append(parts[0] + parts[1]) or join(left, *parts))
+    rnd = random.Random(2)
+    for _ in range(40):
+        words = ["".join(rnd.choices("abcdeéßñ'  12.\n日本", k=rnd.randint(1, 12))) for _ in range(900)]
+        text = " ".join(words)
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == reference.encode_ordinary(text)
+    assert len(windows) >= 40 * 3 and max(map(len, windows)) < 100
+
+
 def test_round_trip_of_a_table(spark, reference):
     rows = [(1, None, "old"), (2, "", "old"), (3, "Été  <|endoftext|> 12\n", "x"), (3, "word " * 40_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
