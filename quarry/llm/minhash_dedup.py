@@ -33,6 +33,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Shingles are counted in so many slots to tell frequent ones from rare ones.
 COUNT_SLOTS = 1 << 18
 
+# Bits that tell which ids have a candidate, 8 MB in all.
+ID_SLOTS = 1 << 26
+
 _word_hashes = Memo(stable_hash)
 
 
@@ -85,17 +88,54 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, n_shingles long, set_hash binary, bands array<long>")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    both = both.where((F.size("left") > 0) & (F.size("right") > 0))
-    return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have a Jaccard similarity of ``percent`` or more; empty ones never do."""
+    short, long = sorted((left, right), key=len)
+    if not len(short) or 100 * len(short) < percent * len(long):
+        return False
+    shared = int((long[np.minimum(np.searchsorted(long, short), len(long) - 1)] == short).sum())
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Texts are sent and not their shingles, which take several times the space.
+    """
+    sets = Memo(lambda text: shingle_hashes(text, size), 200)  # a pivot comes again and again
+
+    @F.pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([_similar(sets[a], sets[b], percent) for a, b in zip(left, right)], dtype=bool)
 
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows (id, text) of ``docs`` whose id is among ``ids``.
+
+    A bit map of the ids, of a fixed size, holds back nearly all other rows before texts are shuffled.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    places = ids.select(slot.alias("slot")).select(
+        F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit")
+    )
+    found = places.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(ID_SLOTS // 64, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-def _similar_in_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    @F.pandas_udf("boolean")
+    def listed(slots: pd.Series) -> pd.Series:
+        return pd.Series((sent.value[slots // 64] >> (slots % 64).to_numpy()) & 1 == 1)
+
+    named = docs.where("id IS NOT NULL")
+    return named.where(listed(slot)).join(ids, "id", "left_semi")
+
+
+def _similar_in_rare_shingles(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (id, other) of different components that may reach the similarity, one of them ``apart``.
 
     Sets that are similar enough share one of their rarest shingles: the part of a set that it could do
@@ -104,8 +144,13 @@ def _similar_in_rare_shingles(members: DataFrame, sets: DataFrame, percent: int)
 
     Any order of shingles gives the same links; counts in a bounded number of slots make a good one.
     """
-    slot = F.transform("shingles", lambda x: F.pmod(x, F.lit(COUNT_SLOTS)))
-    slots = sets.join(members, "id", "left_semi").select(F.explode(slot).alias("slot"))
+
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_hashes(t, size).astype(np.int64) for t in texts], dtype=object)
+
+    sets = stored(members.join(texts, "id").select(*members.columns, shingles("text").alias("shingles")), "sets")
+    slots = sets.select(F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(COUNT_SLOTS)))).alias("slot"))
     counts = np.zeros(COUNT_SLOTS, np.int64)
     for slot, n in slots.groupBy("slot").count().toPandas().itertuples(index=False):
         counts[slot] = n
@@ -119,7 +164,7 @@ def _similar_in_rare_shingles(members: DataFrame, sets: DataFrame, percent: int)
 
         return pd.Series([first(np.asarray(x)) for x in shingles], dtype=object)
 
-    placed = members.join(sets, "id").select("id", "component", "apart", F.size("shingles").alias("n"), rarest("shingles").alias("first"))
+    placed = sets.select("id", "component", "apart", F.size("shingles").alias("n"), rarest("shingles").alias("first"))
     placed = stored(placed.where("n > 0").select("id", "component", "apart", "n", F.posexplode("first").alias("at", "shingle")), "rare")
     others = placed.select(*[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "at")], "shingle")
     shared = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
@@ -153,14 +198,11 @@ def near_duplicates(
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(buckets.join(shared.select("bucket"), "bucket").distinct(), "members")
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t, shingle_words).astype(np.int64) for t in texts], dtype=object)
-
-    sets = docs.join(members.select("id").distinct(), "id", "left_semi")
-    sets = stored(sets.select("id", shingles("text").alias("shingles")), "sets")
+    texts = stored(_texts_of(docs, members.select("id").distinct()), "texts")
     links = link_buckets(
-        members, lambda pairs: _confirm(pairs, sets, percent), lambda apart: _similar_in_rare_shingles(apart, sets, percent)
+        members,
+        lambda pairs: _confirm(pairs, texts, shingle_words, percent),
+        lambda apart: _similar_in_rare_shingles(apart, texts, shingle_words, percent),
     )
     # Equal sets under several ids are one link each to their first id.
     same = alike.join(classes.select("set_hash", "first"), "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
