@@ -20,6 +20,7 @@ JOBS = {
     "case_properties_pivot": B.case_properties_pivot_job,
     "case_insured_properties": B.case_insured_properties_job,
     "eav_store_load": B.eav_store_load_job,
+    "registration_gap_reasons": B.registration_gap_reasons_job,
 }
 
 
