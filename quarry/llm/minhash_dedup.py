@@ -194,7 +194,8 @@ def near_duplicates(
     classes = alike.groupBy("set_hash").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
     classes = stored(classes, "classes")
 
-    buckets = classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"))
+    # Dealt by bucket once, for counting as well as for picking the shared ones.
+    buckets = classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")).repartition("bucket")
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(buckets.join(shared.select("bucket"), "bucket").distinct(), "members")
 
