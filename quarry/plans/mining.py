@@ -11,6 +11,7 @@ from quarry.functions.expressions import age_years, build_date
 from quarry.operators.association import association_rules
 from quarry.operators.forecast import forecast_months
 from quarry.operators.propensity import cross_fitted_probability
+from quarry.operators.sequences import cluster_sequences
 from quarry.plans import warehouse as W
 from quarry.session import written
 from quarry.sources.tables import Tables
@@ -36,6 +37,16 @@ def model_basket_rules(
     return association_rules(baskets, min_support=min_support, min_confidence=min_confidence)
 
 
+def basket_sequence_clusters(
+    sales: DataFrame, product: DataFrame, customer: DataFrame, year: int = W.FISCAL_YEAR, clusters: int = 10
+) -> DataFrame:
+    """Orders of one fiscal year grouped by the sequence in which models were put into the basket."""
+    lines = F.array_sort(F.collect_set(F.struct("line_number", "model")))
+    orders = W.basket_line_items(sales, product, customer, year).groupBy("order_number").agg(lines.alias("lines"))
+    sequences = orders.select("order_number", F.transform("lines", lambda x: x["model"]).alias("items"))
+    return cluster_sequences(written(sequences, "order_sequences"), "order_number", clusters)
+
+
 # ---------------------------------------------------------------- buyers
 
 
@@ -119,6 +130,10 @@ def model_basket_rules_job(spark: SparkSession, root: str) -> DataFrame:
     return model_basket_rules(*_star(spark, root))
 
 
+def basket_sequence_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    return basket_sequence_clusters(*_star(spark, root))
+
+
 def bike_buyer_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return bike_buyer_scores(*_star(spark, root))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.association import association_rules, least_count
 from quarry.operators.forecast import forecast_months
 from quarry.operators.propensity import cross_fitted_probability
+from quarry.operators.sequences import cluster_sequences
 from quarry.plans import mining as M
 from quarry.plans import reference_sql
 from quarry.plans import warehouse as W
@@ -51,6 +54,45 @@ def test_basket_rules_equal_brute_force(spark):
     assert association_rules(df.limit(0), min_support=0.1, min_confidence=0.1).count() == 0
 
 
+def test_sequence_clusters_hold_their_laws(spark, sf001):
+    """Log-probabilities follow from the returned clusters, and hardly any order fits another one better."""
+    lines = {}
+    for r in W.basket_line_items_job(spark, sf001).distinct().orderBy("line_number", "model").collect():
+        lines.setdefault(r.order_number, []).append(r.model)
+    found = {r.order_number: r for r in M.basket_sequence_clusters_job(spark, sf001).collect()}
+    assert found.keys() == lines.keys() and {r.cluster for r in found.values()} <= {*range(1, 11)}
+    n_models, pairs, totals = len({m for items in lines.values() for m in items}), Counter(), Counter()
+    steps = {order: [*zip([None, *items], items)] for order, items in lines.items()}
+    for order, of_order in steps.items():
+        for a, b in of_order:
+            pairs[found[order].cluster, a, b] += 1
+            totals[found[order].cluster, a] += 1
+
+    def log_probability(order, c):
+        return sum(math.log((pairs[c, a, b] + 1) / (totals[c, a] + n_models)) for a, b in steps[order])
+
+    best = 0
+    for order, r in found.items():
+        own = log_probability(order, r.cluster)
+        assert math.isclose(own, r.log_probability, rel_tol=1e-9)
+        best += all(own >= log_probability(order, c) - 1e-9 for c in range(1, 11))
+    assert best >= 0.99 * len(found)
+
+
+def test_sequences_of_two_kinds_part(spark):
+    """Made-up sequences that run down an alphabet, or up it from its first letter, end up in two clusters."""
+    rng, items = np.random.default_rng(6), "abcdefghij"
+    rows = []
+    for i in range(400):
+        start = int(rng.integers(0, 6))
+        rows.append((i, [*items[: start + 4]] if i % 2 else [*items[start : start + 5]][::-1]))
+    found = cluster_sequences(spark.createDataFrame(rows, "id long, items array<string>"), "id", 2).collect()
+    assert len(found) == 400
+    kinds = Counter((r.id % 2, r.cluster) for r in found)
+    assert max(kinds[0, 1] + kinds[1, 2], kinds[0, 2] + kinds[1, 1]) > 390
+    assert cluster_sequences(spark.createDataFrame([], "id long, items array<string>"), "id", 2).count() == 0
+
+
 def test_least_count_is_exact():
     for n in (1, 3, 200, 1400, 9102, 10**9):
         for share in (0.0, 0.005, 0.1, 1 / 3, 1.0):
