@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,21 +101,29 @@ def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
-    Texts are sent and not their shingles, which take several times the space.
+    Compressed texts are sent and not their shingles, which take many times the space.
     """
-    sets = Memo(lambda text: shingle_hashes(text, size), 200)  # a pivot comes again and again
+    sets = Memo(lambda packed: shingle_hashes(_unpack(packed), size), 200)  # a pivot comes again and again
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_similar(sets[a], sets[b], percent) for a, b in zip(left, right)], dtype=bool)
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
+    left = texts.select(F.col("id").alias("a"), F.col("packed").alias("left"))
+    right = texts.select(F.col("id").alias("b"), F.col("packed").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
+def _pack(text: str | None) -> bytes:
+    return zstandard.compress((text or "").encode(), 3)
+
+
+def _unpack(packed: bytes) -> str:
+    return zstandard.decompress(packed).decode()
+
+
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows (id, text) of ``docs`` whose id is among ``ids``.
+    """(id, packed): the compressed texts of ``docs`` whose id is among ``ids``.
 
     A bit map of the ids, of a fixed size, holds back nearly all other rows before texts are shuffled.
     """
@@ -131,8 +140,13 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def listed(slots: pd.Series) -> pd.Series:
         return pd.Series((sent.value[slots // 64] >> (slots % 64).to_numpy()) & 1 == 1)
 
-    named = docs.where("id IS NOT NULL")
-    return named.where(listed(slot)).join(ids, "id", "left_semi")
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return texts.map(_pack)
+
+    chosen = docs.where(F.col("id").isNotNull() & listed(slot)).select("id", packed("text").alias("packed"))
+    return chosen.join(ids, "id", "left_semi")
 
 
 def _similar_in_rare_shingles(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -146,10 +160,10 @@ def _similar_in_rare_shingles(members: DataFrame, texts: DataFrame, size: int, p
     """
 
     @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(t, size).astype(np.int64) for t in texts], dtype=object)
+    def shingles(packed: pd.Series) -> pd.Series:
+        return pd.Series([shingle_hashes(_unpack(t), size).astype(np.int64) for t in packed], dtype=object)
 
-    sets = stored(members.join(texts, "id").select(*members.columns, shingles("text").alias("shingles")), "sets")
+    sets = stored(members.join(texts, "id").select(*members.columns, shingles("packed").alias("shingles")), "sets")
     slots = sets.select(F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(COUNT_SLOTS)))).alias("slot"))
     counts = np.zeros(COUNT_SLOTS, np.int64)
     for slot, n in slots.groupBy("slot").count().toPandas().itertuples(index=False):

@@ -40,7 +40,7 @@ class Memo(dict):
     Text repeats its words, so most look-ups need no call. The limit bounds memory only.
     """
 
-    def __init__(self, make: Callable, limit: int = 600_000):
+    def __init__(self, make: Callable, limit: int = 300_000):
         super().__init__()
         self.make, self.limit = make, limit
 
