@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,9 +42,29 @@ _MODEL = pa.schema(
 )
 
 
-def _beginnings(words: set[bytes]) -> set[bytes]:
-    framed = [b" " + word + b" " for word in words]
-    return {word[:n] for word in framed for n in BEGINNING_BYTES if n <= len(word)}
+def _framed(text: bytes) -> list[bytes]:
+    return [b" " + word + b" " for word in text.split()]
+
+
+def _beginnings(text: bytes) -> set[bytes]:
+    return {word[:n] for word in _framed(text) for n in BEGINNING_BYTES if n <= len(word)}
+
+
+def _frequent_beginnings(texts: list[bytes]) -> Counter:
+    """In how many texts each beginning occurs, for those in more than two.
+
+    A beginning is only counted if the shorter one before it is frequent, which saves most memory.
+    """
+    found, shorter = Counter(), None
+    for n in BEGINNING_BYTES:
+        level = Counter(
+            x
+            for text in texts
+            for x in {w[:n] for w in _framed(text) if n <= len(w) and (shorter is None or w[: n - 1] in shorter)}
+        )
+        shorter = {x: count for x, count in level.items() if count > 2}
+        found.update(shorter)
+    return found
 
 
 def _cover(texts: list[set[bytes]], allowed: set[bytes]) -> list[bytes]:
@@ -67,19 +87,17 @@ def _cover(texts: list[set[bytes]], allowed: set[bytes]) -> list[bytes]:
     return chosen
 
 
-def _entries(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> tuple[list[bytes], list[bytes]]:
+def _entries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[list[bytes], list[bytes]]:
     """The beginnings that fill the toxic and the ordinary dictionary, from the distinct words of texts."""
-    # Beginnings are made anew for each pass, as those of all texts together would take much memory.
-    n_bad = Counter(x for words in toxic for x in _beginnings(words))
-    n_bad = Counter({x: n for x, n in n_bad.items() if n > 2})
-    n_good = Counter(x for words in ordinary for x in _beginnings(words) if x in n_bad)
+    n_bad = _frequent_beginnings(toxic)
+    n_good = Counter(x for text in ordinary for x in _beginnings(text) if x in n_bad)
     weight = len(ordinary) / max(len(toxic), 1)
     marks = {x for x, n in n_bad.items() if n * weight >= MIN_RATIO * (n_good[x] + 0.5)}
-    chosen = _cover([_beginnings(words) & marks for words in toxic], marks)
+    chosen = _cover([_beginnings(text) & marks for text in toxic], marks)
     # Ordinary beginnings that a toxic entry could be taken for would hide its gain.
     shortest = BEGINNING_BYTES[0]
     alike = {x[:shortest] for x in chosen}
-    n_good = Counter(x for words in ordinary for x in _beginnings(words) if len(x) == shortest and x not in alike)
+    n_good = Counter(x for text in ordinary for x in {w[:shortest] for w in _framed(text)} if len(x) == shortest and x not in alike)
     return chosen, [x for x, n in n_good.most_common(DICTIONARY_SIZE) if n > 1]
 
 
@@ -106,11 +124,11 @@ class ToxicityModel:
         self._load()
 
     @classmethod
-    def learn(cls, toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> ToxicityModel:
-        """Learn from the distinct words of toxic and of ordinary texts."""
+    def learn(cls, toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
+        """Learn from the distinct words, parted by blanks, of toxic and of ordinary texts."""
         model = cls(*_entries(*[[t for i, t in enumerate(kind) if i % ASIDE] for kind in (toxic, ordinary)]), np.zeros(1))
         aside = toxic[::ASIDE], ordinary[::ASIDE]
-        gains = np.array([model.gain(words) for kind in aside for words in kind], int)
+        gains = np.array([model.gain(text.split()) for kind in aside for text in kind], int)
         is_toxic = np.arange(len(gains)) < len(aside[0])
         model.scores = _rising_shares(gains, is_toxic)
         return model
@@ -133,7 +151,7 @@ class ToxicityModel:
         with_toxic, with_ordinary = (len(compress(window)) for compress in self._compress)
         return max(0, with_ordinary - with_toxic)
 
-    def gain(self, words: set[bytes]) -> int:
+    def gain(self, words: Iterable[bytes]) -> int:
         """What the two words of a text that gain most gain together."""
         return sum(heapq.nlargest(2, map(self._gains.__getitem__, words)))
 
@@ -165,7 +183,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = {(row["toxic"], row["words"]) for batch in batches for row in batch.to_pylist()}
-        kinds = [[set(words.split()) for toxic, words in sorted(texts, key=_mixed) if toxic == kind] for kind in (1, 0)]
+        kinds = [[words for toxic, words in sorted(texts, key=_mixed) if toxic == kind] for kind in (1, 0)]
         model = ToxicityModel.learn(*kinds)
         toxic, ordinary = model.entries
         yield pa.RecordBatch.from_pydict({"toxic": [toxic], "ordinary": [ordinary], "scores": [model.scores]}, _MODEL)
