@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -76,6 +76,10 @@ def _score(rows: DataFrame, training: DataFrame, n: float, positive: float) -> D
     model = LogisticRegression(
         labelCol="target", regParam=PRIOR_ROWS / n, standardization=False, maxIter=25, probabilityCol="_probabilities"
     ).fit(training)
+    # The fitted model holds on to its session, which can't be sent to tasks; the stored one doesn't.
+    path = fresh_workspace(rows.sparkSession, "propensity_models")
+    model.write().save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(rows).withColumn("_probability", vector_to_array("_probabilities")[1]).select(
         *rows.columns, "_probability"
     )
