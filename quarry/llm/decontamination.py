@@ -230,7 +230,8 @@ def cut_hits(texts: pd.Series, found: pd.DataFrame) -> pd.Series:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The documents, unchanged, whose hit words stay below ``coverage``."""
-    return mark_contamination(docs, items).where(~is_contaminated(coverage)).drop("contamination")
+    marked = mark_contamination(docs.select(F.struct("*").alias("doc"), "text"), items)
+    return marked.where(~is_contaminated(coverage)).select("doc.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

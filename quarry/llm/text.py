@@ -40,7 +40,7 @@ class Memo(dict):
     Text repeats its words, so most look-ups need no call. The limit bounds memory only.
     """
 
-    def __init__(self, make: Callable, limit: int = 300_000):
+    def __init__(self, make: Callable, limit: int = 150_000):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -51,6 +51,20 @@ class Memo(dict):
         return value
 
 
+# Rows of texts that a task hands to Python at once.
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session hand texts to Python in batches of at most BATCH_ROWS rows.
+
+    Spark's own 10,000 rows can be gigabytes of long texts. A smaller setting stays as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def sampled_texts(df: DataFrame, text: str, n: int) -> list[str]:
     """``n`` distinct texts of a column, those whose hashes are smallest; fewer if there are not as many.
 
