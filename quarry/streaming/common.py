@@ -16,19 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.sources.tables import schema_of
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the files of stored table ``name`` under ``root`` with its declared schema.
 
     The table may be a single Parquet file or a folder of them. The path is given as a glob that
     matches exactly ``<name>.parquet``, which the file source accepts in both cases. New files
-    are picked up as they arrive, ``max_files_per_trigger`` per micro-batch.
+    are picked up as they arrive, at most ``max_files_per_trigger`` per micro-batch. With None, a
+    micro-batch takes all files that are waiting. Work that each batch repeats, such as reading the
+    tables it is joined to, is then done once for a backlog of any size.
     """
-    pattern = f"{root.rstrip('/')}/{name}.parque[t]"
-    return (
-        spark.readStream.schema(schema_of(name))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(schema_of(name))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:

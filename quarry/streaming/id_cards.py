@@ -60,9 +60,13 @@ def id_card_insureds_stream_job(
 
 
 def id_cards_stream_job(
-    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``id_card_request`` from ``root``; return all card records produced so far."""
+    """Stream ``id_card_request`` from ``root``; return all card records produced so far.
+
+    The requests that are waiting are resolved together, so the policy tables are read once for all of
+    them; ``max_files_per_trigger`` makes smaller batches.
+    """
     folder = folder or fresh_workspace(spark, "streams", "id_cards")
     t = Tables(spark, root)
 

@@ -84,3 +84,16 @@ def test_card_jobs_store_all_rejected_requests(spark, odd):
         found = spark.read.parquet(f"{folder}/rejects").collect()
         assert {(r.request_id, r.token) for r in found if r.reason == "bad_party_list"} == tokens
         assert {(r.request_id, r.party_id, r.seq_nbr) for r in found if r.reason == "repeated_key"} == keys
+
+
+def _batches(spark, folder: str) -> int:
+    """Number of micro-batches that a stream with its checkpoint in ``folder`` has finished."""
+    return spark.read.text(f"{folder}/checkpoint/commits").select("_metadata.file_name").distinct().count()
+
+
+def test_cards_of_waiting_requests_are_resolved_together(spark, sf0001):
+    root = _split_copy(spark, sf0001, "id_card_request", 3, "request_id")
+    folder = fresh_workspace(spark, "test_card_backlog")
+    cards = id_cards_stream_job(spark, root, folder)
+    assert _batches(spark, folder) == 1
+    assert spark_rows(cards) == spark_rows(C.id_cards_job(spark, sf0001))
