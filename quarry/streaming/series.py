@@ -49,9 +49,13 @@ def maintain_series(source: DataFrame, product: DataFrame, customer: DataFrame,
 
 
 def model_region_series_stream_job(
-    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``internet_sales`` into the stored series; return the series afterwards."""
+    """Stream ``internet_sales`` into the stored series; return the series afterwards.
+
+    Each micro-batch reads the dimensions and rewrites the series, so it takes all sales that are waiting;
+    ``max_files_per_trigger`` makes smaller batches.
+    """
     folder = folder or fresh_workspace(spark, "streams", "model_region_series")
     t = Tables(spark, root)
     source = table_stream(spark, root, "internet_sales", max_files_per_trigger)

@@ -97,3 +97,20 @@ def test_cards_of_waiting_requests_are_resolved_together(spark, sf0001):
     cards = id_cards_stream_job(spark, root, folder)
     assert _batches(spark, folder) == 1
     assert spark_rows(cards) == spark_rows(C.id_cards_job(spark, sf0001))
+
+
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (model_region_series_stream_job, "internet_sales", "order_date_key"),
+    ],
+)
+def test_waiting_files_make_one_batch(spark, sf0001, job, table, key):
+    root = _split_copy(spark, sf0001, table, 3, key)
+    whole, limited = fresh_workspace(spark, "test_backlog"), fresh_workspace(spark, "test_backlog")
+    rows = job(spark, root, whole)
+    assert _batches(spark, whole) == 1
+    in_three = job(spark, root, limited, max_files_per_trigger=1)
+    assert _batches(spark, limited) == 3
+    keep = [c for c in rows.columns if c not in ("batch_id", "database_log_id")]
+    assert spark_rows(rows.select(keep)) == spark_rows(in_three.select(keep))
