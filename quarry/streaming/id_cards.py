@@ -44,9 +44,12 @@ def _read_rows(spark: SparkSession, path: str, resolve: Callable[[DataFrame], tu
 
 
 def id_card_insureds_stream_job(
-    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream ``id_card_request`` from ``root``; return all insured rows resolved so far."""
+    """Stream ``id_card_request`` from ``root``; return all insured rows resolved so far.
+
+    As in ``id_cards_stream_job``, a batch takes all waiting requests unless it is limited.
+    """
     folder = folder or fresh_workspace(spark, "streams", "id_card_insureds")
     t = Tables(spark, root)
     ins, dep, pv, im = t.policy_insured_detail, t.policy_dependant_detail, t.policy_version, t.insured_master
