@@ -31,11 +31,17 @@ def audit_log_stream(
     return read_log(source.sparkSession, log_path)
 
 
-def audit_log_stream_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Log the stored events as they arrive; ``folder`` holds the log and the stream's progress."""
+def audit_log_stream_job(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Log the stored events as they arrive; ``folder`` holds the log and the stream's progress.
+
+    All waiting events are appended as one batch, so the steps of an append are paid once for a backlog;
+    ``max_files_per_trigger`` makes smaller batches.
+    """
     folder = folder or fresh_workspace(spark, "audit_stream")
     return audit_log_stream(
-        table_stream(spark, root, "change_event"),
+        table_stream(spark, root, "change_event", max_files_per_trigger),
         f"{folder}/log",
         f"{folder}/checkpoint",
         user=F.col("database_user"),

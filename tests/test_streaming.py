@@ -12,6 +12,7 @@ from quarry.plans import warehouse as W
 from quarry.session import fresh_workspace
 from quarry.sources.store import VersionedTable
 from quarry.sources.tables import SCHEMAS, Tables
+from quarry.streaming.audit import audit_log_stream_job
 from quarry.streaming.id_cards import id_card_insureds_stream_job, id_cards_stream_job
 from quarry.streaming.series import model_region_series_stream_job
 from quarry.streaming.totals import sales_totals_stream_job
@@ -104,6 +105,7 @@ def test_cards_of_waiting_requests_are_resolved_together(spark, sf0001):
     [
         (model_region_series_stream_job, "internet_sales", "order_date_key"),
         (id_card_insureds_stream_job, "id_card_request", "request_id"),
+        (audit_log_stream_job, "change_event", "event_id"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, sf0001, job, table, key):
