@@ -114,13 +114,14 @@ def sales_totals_stream_job(
     spark: SparkSession,
     root: str,
     folder: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 10,
 ) -> DataFrame:
     """Stream ``internet_sales`` from ``root`` into stored totals; return the totals afterwards.
 
     ``folder`` holds the totals and the stream checkpoint; rerunning with the same folder
-    resumes after the last committed batch.
+    resumes after the last committed batch. A micro-batch takes all sales that are waiting, so its fixed
+    costs are paid once for a backlog; ``max_files_per_trigger`` makes smaller batches.
     """
     folder = folder or fresh_workspace(spark, "streams", "sales_totals")
     source = table_stream(spark, root, "internet_sales", max_files_per_trigger)

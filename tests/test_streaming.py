@@ -106,6 +106,7 @@ def test_cards_of_waiting_requests_are_resolved_together(spark, sf0001):
         (model_region_series_stream_job, "internet_sales", "order_date_key"),
         (id_card_insureds_stream_job, "id_card_request", "request_id"),
         (audit_log_stream_job, "change_event", "event_id"),
+        (sales_totals_stream_job, "internet_sales", "customer_key"),
     ],
 )
 def test_waiting_files_make_one_batch(spark, sf0001, job, table, key):
