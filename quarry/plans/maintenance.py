@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import date_key_year, text_key
-from quarry.operators.lookups import skew_split_join
+from quarry.operators.lookups import DEFAULT_BROADCAST_ROWS, bounded_broadcast, skew_split_join
 from quarry.operators.keys import assign_surrogate_keys, current_max_key
 from quarry.operators.quality import column_rule_violations, duplicate_keys, orphans, union_all
 from quarry.operators.totals import refresh_totals, signed_delta
-from quarry.operators.versions import Separated, latest_revision, repeated_keys
+from quarry.operators.versions import Separated, keys_stored_again, latest_revision, repeated_keys
 from quarry.plans import warehouse as W
-from quarry.session import fresh_workspace, workspace
+from quarry.session import fresh_workspace, workspace, written
 from quarry.sources.store import CheckFailed, VersionedTable
 from quarry.sources.tables import COLUMN_RULES, Tables
 
@@ -68,8 +68,8 @@ def publish_checked(table: VersionedTable, candidate: DataFrame, key: list[str])
     seen = Observation("candidate")
     path = table.write_candidate(candidate.observe(seen, F.count(F.lit(1)).alias("rows")))
     expected_rows = seen.get["rows"]
-    written = table.spark.read.parquet(path)
-    stats = written.agg(
+    published = table.spark.read.parquet(path)
+    stats = published.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*key)).alias("keys"),
     ).first()
@@ -169,31 +169,53 @@ def _with_rules(distinct: DataFrame, rules: dict[str, object]) -> LoadedTable:
     return LoadedTable(distinct.withColumns(rules).withColumn("broken_rules", broken).drop(*rules))
 
 
-def _repeated(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``df`` with boolean ``name``: the row's key value is held by two or more distinct rows.
+def _repeated(df: DataFrame, stored: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``df``, the distinct rows of ``stored``, with boolean ``name``: another row holds the same key value.
 
     The repeated key values come from a partial aggregate (see ``repeated_keys``) and are
-    joined back NULL-safely, since NULL counts as a key value.
+    joined back NULL-safely, since NULL counts as a key value. They are few by nature, so they are
+    found first and then brought to the rows; the rows stay where they are.
     """
-    dup = repeated_keys(df, keys).select(*[F.col(k).alias(f"_dup_{k}") for k in keys]).withColumn(name, F.lit(True))
+    found = written(repeated_keys(stored, keys), "repeated_keys")
+    dup = found.select(*[F.col(k).alias(f"_dup_{k}") for k in keys]).withColumn(name, F.lit(True))
+    dup = bounded_broadcast(dup)
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(dup[f"_dup_{k}"]) for k in keys])
     marked = df.join(dup, cond, "left").drop(*[f"_dup_{k}" for k in keys])
     return marked.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def _distinct_marked(stored: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The distinct rows of ``stored`` with the boolean ``name`` of ``_repeated``.
+
+    Copies of a row share its key, so a row whose key is stored once is distinct as it stands and isn't
+    shuffled. Only the rows of the other keys are compared, unless there are too many such keys.
+    """
+    several = written(keys_stored_again(stored, keys, name), "keys_stored_again")
+    if several.limit(DEFAULT_BROADCAST_ROWS + 1).count() > DEFAULT_BROADCAST_ROWS:
+        return _repeated(stored.distinct(), stored, keys, name)
+    several = F.broadcast(several.withColumnsRenamed({k: f"_again_{k}" for k in keys}))
+    same_key = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(several[f"_again_{k}"]) for k in keys])
+    once = stored.join(several, same_key, "left_anti").withColumn(name, F.lit(False))
+    return once.unionByName(stored.join(several, same_key).select(*stored.columns, name).distinct())
+
+
 def load_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> LoadedTable:
-    """Distinct sales rows, quarantining repeated lines and unknown products or customers."""
-    d = sales.distinct()
-    d = _repeated(d, SALES_LINE, "duplicate_sales_line")
+    """Distinct sales rows, quarantining repeated lines and unknown products or customers.
+
+    Lines and customers are checked by key, and only the few keys that fail meet the rows.
+    """
+    d = _distinct_marked(sales, SALES_LINE, "duplicate_sales_line")
     products = product.select("product_key").distinct().withColumn("_known_product", F.lit(True))
-    customers = customer.select("customer_key").distinct().withColumn("_known_customer", F.lit(True))
-    d = skew_split_join(d.join(products, "product_key", "left"), customers, "customer_key", "left", hot=W.hot_customers(sales))
+    products = bounded_broadcast(products, W.PRODUCT_BROADCAST_ROWS)
+    strangers = sales.select("customer_key").distinct().join(customer.select("customer_key"), "customer_key", "left_anti")
+    strangers = bounded_broadcast(written(strangers, "unknown_customers").withColumn("_no_customer", F.lit(True)))
+    d = skew_split_join(d.join(products, "product_key", "left"), strangers, "customer_key", "left", hot=W.hot_customers(sales))
     d = d.withColumns(
         {
             "unknown_product": F.col("_known_product").isNull(),
-            "unknown_customer": F.col("_known_customer").isNull(),
+            "unknown_customer": F.col("customer_key").isNull() | F.col("_no_customer").isNotNull(),
         }
-    ).drop("_known_product", "_known_customer")
+    ).drop("_known_product", "_no_customer")
     out = _with_rules(
         d,
         {name: F.col(name) for name in ("duplicate_sales_line", "unknown_product", "unknown_customer")},
@@ -203,16 +225,16 @@ def load_sales(sales: DataFrame, product: DataFrame, customer: DataFrame) -> Loa
 
 def load_customers(customer: DataFrame) -> LoadedTable:
     d = customer.distinct()
-    d = _repeated(d, ["customer_key"], "duplicate_customer_key")
-    d = _repeated(d, ["customer_alternate_key"], "duplicate_alternate_key")
+    d = _repeated(d, customer, ["customer_key"], "duplicate_customer_key")
+    d = _repeated(d, customer, ["customer_alternate_key"], "duplicate_alternate_key")
     out = _with_rules(d, {n: F.col(n) for n in ("duplicate_customer_key", "duplicate_alternate_key")})
     return LoadedTable(out.marked.select(*customer.columns, "broken_rules"))
 
 
 def load_products(product: DataFrame) -> LoadedTable:
     d = product.distinct()
-    d = _repeated(d, ["product_key"], "duplicate_product_key")
-    d = _repeated(d, ["product_alternate_key", "start_date"], "duplicate_version")
+    d = _repeated(d, product, ["product_key"], "duplicate_product_key")
+    d = _repeated(d, product, ["product_alternate_key", "start_date"], "duplicate_version")
     out = _with_rules(d, {n: F.col(n) for n in ("duplicate_product_key", "duplicate_version")})
     return LoadedTable(out.marked.select(*product.columns, "broken_rules"))
 
@@ -238,9 +260,9 @@ def load_warehouse(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
         base = f"{folder.rstrip('/')}/{name}"
         outcome = F.when(F.size("broken_rules") == 0, "loaded").otherwise("quarantined")
         load.marked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(base)
-        written = spark.read.schema(load.marked.schema.add("outcome", "string")).parquet(base)
-        loaded = written.where(F.col("outcome") == "loaded").drop("outcome", "broken_rules")
-        quarantined = written.where(F.col("outcome") == "quarantined").drop("outcome")
+        stored = spark.read.schema(load.marked.schema.add("outcome", "string")).parquet(base)
+        loaded = stored.where(F.col("outcome") == "loaded").drop("outcome", "broken_rules")
+        quarantined = stored.where(F.col("outcome") == "quarantined").drop("outcome")
         loaded_views[name] = loaded
         kinds = (
             raw.select(F.lit("read").alias("kind"))

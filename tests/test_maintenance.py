@@ -52,6 +52,26 @@ def test_publish_keeps_previous_version_on_failure(spark, sf001):
     assert table.read().count() == n
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_loaded_sales_equal_a_check_in_python(spark, sf0001, monkeypatch, most):
+    """Repeated rows and keys, with NULLs in the keys, whether or not the repeated keys are few."""
+    monkeypatch.setattr(M, "DEFAULT_BROADCAST_ROWS", most)
+    t = Tables(spark, sf0001)
+    # Made-up order lines: (order, line, product, customer, quantity).
+    lines = [("A", 1, 1, 1, 1), ("A", 1, 1, 1, 1), ("A", 2, 1, 1, 1), ("A", 2, 1, 1, 2), (None, 1, 1, 9, 1), (None, 1, 1, 9, 1)]
+    lines += [(None, 2, 9, 1, 1), (None, 2, 9, None, 1), ("B", None, 1, None, 1), ("B", 1, None, 1, 1)]
+    columns = ["sales_order_number", "sales_order_line_number", "product_key", "customer_key", "order_quantity"]
+    sales = spark.createDataFrame([dict(zip(columns, x)) for x in lines], t.internet_sales.schema)
+    one = {"product": spark.createDataFrame([(1,)], "product_key bigint"), "customer": spark.createDataFrame([(1,)], "customer_key bigint")}
+    found = M.load_sales(sales, **one).marked.select(*columns, "broken_rules").collect()
+    expected = []
+    for row in set(lines):
+        same_key = len({x for x in lines if x[:2] == row[:2]}) > 1
+        rules = {"duplicate_sales_line": same_key, "unknown_product": row[2] != 1, "unknown_customer": row[3] != 1}
+        expected.append((*row, [name for name, broken in rules.items() if broken]))
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_latest_revision_reports_conflicts(spark):
     # Made-up order lines: line 1 has a revision 2; line 2 has two different rows at revision 1.
     rows = [("SO1", 1, 1, 10), ("SO1", 1, 2, 11), ("SO1", 1, 2, 11), ("SO1", 2, 1, 5), ("SO1", 2, 1, 6)]

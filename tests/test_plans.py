@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import backfill, id_cards, maintenance, warehouse
+from quarry.sources.tables import Tables
 
 
 def _final_plan(df) -> str:
@@ -83,3 +84,19 @@ def test_marts_with_a_customer_that_holds_a_third_of_the_lines(spark, sf001, job
     split = Counter(map(str, job(sales, t.dim_product, t.dim_customer).collect()))
     monkeypatch.setattr(warehouse, "hot_customers", lambda _: [])
     assert split == Counter(map(str, job(sales, t.dim_product, t.dim_customer).collect())) and split
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be broadcast unasked."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_sales_are_loaded_without_shuffling_them_for_joins(spark, sf0001, large_tables):
+    t = Tables(spark, sf0001)
+    plan = _final_plan(maintenance.load_sales(t.internet_sales, t.dim_product, t.dim_customer).marked)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
