@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import text_key
-from quarry.plans.id_cards import CARD_COLUMNS, cards_and_rejects, load_policy_versions
+from quarry.plans.id_cards import CARD_COLUMNS, cards_and_rejects, sound_versions
 from quarry.session import fresh_workspace, written
 from quarry.sources.tables import Tables
 
@@ -29,7 +29,7 @@ def portfolio_requests(t: Tables) -> DataFrame:
 
 def latest_two_versions(policy_version: DataFrame) -> DataFrame:
     """(certificate, latest, previous) of each certificate that has two sound versions or more."""
-    versions = load_policy_versions(policy_version).versions
+    versions = sound_versions(policy_version)
     sequences = F.sort_array(F.collect_set("seq_nbr"), asc=False)
     found = versions.groupBy(text_key("cert_nbr").alias("certificate")).agg(sequences.alias("sequences"))
     return found.where(F.size("sequences") > 1).select(
@@ -78,12 +78,16 @@ def card_changes(cards: DataFrame, versions: DataFrame) -> DataFrame:
 def id_card_renewals_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Compare the cards of the whole portfolio between the two latest versions of each certificate.
 
+    Cards of older versions are never compared, so they aren't made.
+
     Certificates whose cards can't be resolved are written to ``folder`` with the reason; it is a new
     one under the shared checkpoint folder by default.
     """
     t = Tables(spark, root)
     requests = portfolio_requests(t)
-    found = cards_and_rejects(requests, t)
+    versions = written(latest_two_versions(t.policy_version), "latest_versions")
+    compared = versions.select("certificate", F.explode(F.array("latest", "previous")).alias("seq_nbr"))
+    found = cards_and_rejects(requests, t, compared)
     rejects = found.rejects.drop("cert_nbr").join(requests.select("request_id", "cert_nbr"), "request_id")
     rejects.write.parquet(folder or fresh_workspace(spark, "unresolved_certificates"))
-    return card_changes(found.rows, latest_two_versions(t.policy_version))
+    return card_changes(found.rows, versions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -96,6 +97,12 @@ def large_tables(spark):
     spark.conf.set(name, before)
 
 
+def test_finished_cards_are_not_shuffled(spark, sf0001, large_tables):
+    t = Tables(spark, sf0001)
+    plan = _final_plan(id_cards.cards_and_rejects(t.id_card_request, t).rows)
+    assert "SortMergeJoin" in plan and not re.search(r"hashpartitioning\([^)]*insured_party_id", plan)
+
+
 def test_sales_are_loaded_without_shuffling_them_for_joins(spark, sf0001, large_tables):
     t = Tables(spark, sf0001)
     plan = _final_plan(maintenance.load_sales(t.internet_sales, t.dim_product, t.dim_customer).marked)

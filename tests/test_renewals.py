@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import renewals as R
 from quarry.plans.id_cards import CARD_COLUMNS, cards_and_rejects, certificate_terms, stored_lookups
@@ -40,3 +41,13 @@ def test_changes_equal_a_comparison_in_python(spark, scale):
     assert found == expected and {v[2] for v in found.values()} == {"new", "withdraw", "replace"}
     rejects = spark.read.parquet(folder)
     assert rejects.count() == resolved.rejects.count() and rejects.where("reason IS NULL OR cert_nbr IS NULL").count() == 0
+
+
+def test_cards_of_wanted_versions_only(spark, sf0001):
+    t = Tables(spark, sf0001)
+    wanted = R.latest_two_versions(t.policy_version).select("certificate", F.col("latest").alias("seq_nbr"))
+    versions = {tuple(r) for r in wanted.collect()}
+    every, some = cards_and_rejects(t.id_card_request, t).rows, cards_and_rejects(t.id_card_request, t, wanted).rows
+    expected = [tuple(c) for c in every.collect() if (c.certificate_number.upper(), c.certificate_sequence) in versions]
+    assert 0 < len(expected) < every.count()
+    assert sorted(map(str, map(tuple, some.collect()))) == sorted(map(str, expected))
