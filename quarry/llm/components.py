@@ -23,17 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     only ever get replaced by links to smaller ids, so the table doesn't grow, and the number of
     rounds follows the logarithm of the longest path. No round gathers a component in one place.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before, state = None, _fingerprint(edges := edges.checkpoint())
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    before, state = None, _fingerprint(edges := stored(edges, "edges"))
     while before != state:
         edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
-        both = edges.union(edges.select("b", "a"))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         smallest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = both.join(smallest, "a").where("b > a")
         edges = large.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
         smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
         small = edges.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), "low")
-        edges = small.where("a <> low").select("a", F.col("low").alias("b")).distinct().checkpoint()
+        edges = stored(small.where("a <> low").select("a", F.col("low").alias("b")).distinct(), "edges")
         before, state = state, _fingerprint(edges)
     edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
     members = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
@@ -45,11 +45,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("bit_xor(xxhash64(b, a, 1))")).first())
 
 
-def link_buckets(
-    members: DataFrame,
-    confirm: Callable[[DataFrame], DataFrame],
-    compare: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) that connect whatever the links among members of each bucket connect.
 
     ``members`` has the columns bucket and id; ``confirm`` returns those of the pairs (a, b) it gets
@@ -59,9 +55,7 @@ def link_buckets(
     are found, one for each member is kept.
 
     In the end the members outside of a bucket's largest component are compared with all others, so
-    no connection is missed. ``compare`` can narrow that down: it gets the rows (id, component, apart)
-    of all unsettled buckets and returns the pairs (id, other) that may be links, at least those with
-    one id ``apart`` and different components.
+    no connection is missed.
     """
     links = tested = members.sparkSession.createDataFrame([], "a long, b long")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
@@ -85,12 +79,8 @@ def link_buckets(
         if not work.members:
             break
         last = turn == PIVOT_ROUNDS or work.pairs <= 8 * work.members
-        unsettled = placed.join(buckets, "bucket")
-        rest = unsettled.where("component <> main")
-        if last and compare and work.pairs > 8 * work.members:
-            apart = F.max(F.col("component") != F.col("main")).alias("apart")
-            pairs = compare(unsettled.groupBy("id", "component").agg(apart))
-        elif last:
+        rest = placed.join(buckets, "bucket").where("component <> main")
+        if last:
             rest = rest.select("bucket", F.col("id").alias("other"), F.col("component").alias("part"))
             pairs = placed.join(rest, "bucket").where("component <> part").select("id", "other")
         else:

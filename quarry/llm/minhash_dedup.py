@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components, link_buckets
+from quarry.llm.components import connected_components
 from quarry.llm.text import Memo, lower_words, stable_hash, stored
 
 SHINGLE_WORDS = 5
@@ -123,9 +123,9 @@ def _unpack(packed: bytes) -> str:
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, packed): the compressed texts of ``docs`` whose id is among ``ids``.
+    """(id, packed): the compressed texts of ``docs`` whose id is among ``ids``, and few others.
 
-    A bit map of the ids, of a fixed size, holds back nearly all other rows before texts are shuffled.
+    A bit map of the ids, of a fixed size, tells them apart without a shuffle of texts.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
     places = ids.select(slot.alias("slot")).select(
@@ -140,17 +140,40 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def listed(slots: pd.Series) -> pd.Series:
         return pd.Series((sent.value[slots // 64] >> (slots % 64).to_numpy()) & 1 == 1)
 
-
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(_pack)
 
-    chosen = docs.where(F.col("id").isNotNull() & listed(slot)).select("id", packed("text").alias("packed"))
-    return chosen.join(ids, "id", "left_semi")
+    return docs.where(F.col("id").isNotNull() & listed(slot)).select("id", packed("text").alias("packed"))
+
+
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member (bucket, id, size) and the hub of its bucket.
+
+    A bucket's hub is the member that meets most others in all its buckets: of a text and its edited
+    copies most likely the text itself.
+    """
+    met = members.join(members.groupBy("id").agg(F.sum("size").alias("met")), "id")
+    hubs = met.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("hub"))
+    pairs = members.join(hubs, "bucket").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    return pairs.where("a <> b").distinct()
+
+
+def _unsettled(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """(id, component, apart) of all members of buckets in which several components meet.
+
+    ``apart`` are those outside of the largest component of such a bucket.
+    """
+    placed = members.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    mixed = mixed.where("parts > 1").select("bucket", F.col("main.component").alias("main"))
+    apart = F.max(F.col("component") != F.col("main")).alias("apart")
+    return placed.join(mixed, "bucket").groupBy("id", "component").agg(apart)
 
 
 def _similar_in_rare_shingles(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (id, other) of different components that may reach the similarity, one of them ``apart``.
+    """Pairs (a, b) of different components that may reach the similarity, one of them ``apart``.
 
     Sets that are similar enough share one of their rarest shingles: the part of a set that it could do
     without. Copies with many edits of their own begin with those, so they meet nobody, however many
@@ -158,34 +181,36 @@ def _similar_in_rare_shingles(members: DataFrame, texts: DataFrame, size: int, p
 
     Any order of shingles gives the same links; counts in a bounded number of slots make a good one.
     """
+    sets = stored(members.join(texts, "id"), "sets")
 
-    @F.pandas_udf("array<long>")
-    def shingles(packed: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(_unpack(t), size).astype(np.int64) for t in packed], dtype=object)
+    @F.pandas_udf("array<int>")
+    def slots(packed: pd.Series) -> pd.Series:
+        return pd.Series([(shingle_hashes(_unpack(t), size) % COUNT_SLOTS).astype(np.int32) for t in packed], dtype=object)
 
-    sets = stored(members.join(texts, "id").select(*members.columns, shingles("packed").alias("shingles")), "sets")
-    slots = sets.select(F.explode(F.transform("shingles", lambda x: F.pmod(x, F.lit(COUNT_SLOTS)))).alias("slot"))
+    found = sets.select(F.explode(slots("packed")).alias("slot")).groupBy("slot").count().toArrow()
     counts = np.zeros(COUNT_SLOTS, np.int64)
-    for slot, n in slots.groupBy("slot").count().toPandas().itertuples(index=False):
-        counts[slot] = n
+    counts[found["slot"].to_numpy()] = found["count"].to_numpy()
     sent = members.sparkSession.sparkContext.broadcast(counts)
 
-    @F.pandas_udf("array<long>")
-    def rarest(shingles: pd.Series) -> pd.Series:
-        def first(x: np.ndarray) -> np.ndarray:
+    @F.pandas_udf("n int, first array<long>")
+    def rarest(packed: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in packed:
+            x = shingle_hashes(_unpack(text), size)
             needed = -(-len(x) * percent // 100)
-            return x[np.lexsort((x, sent.value[x % COUNT_SLOTS]))[: len(x) - needed + 1]]
+            order = np.lexsort((x, sent.value[x % COUNT_SLOTS]))
+            rows.append((len(x), x[order[: len(x) - needed + 1]].astype(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "first"])
 
-        return pd.Series([first(np.asarray(x)) for x in shingles], dtype=object)
-
-    placed = sets.select("id", "component", "apart", F.size("shingles").alias("n"), rarest("shingles").alias("first"))
-    placed = stored(placed.where("n > 0").select("id", "component", "apart", "n", F.posexplode("first").alias("at", "shingle")), "rare")
+    placed = sets.select("id", "component", "apart", rarest("packed").alias("set"))
+    placed = placed.select("id", "component", "apart", "set.n", F.posexplode("set.first").alias("at", "shingle"))
+    placed = stored(placed, "rare")
     others = placed.select(*[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "at")], "shingle")
     shared = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
     enough = shared * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
     same = placed.shingle == others.shingle
-    found = placed.where("apart").join(others, same & (F.col("component") != F.col("other_component")) & enough)
-    return found.select("id", F.col("other_id").alias("other"))
+    pairs = placed.where("apart").join(others, same & (F.col("component") != F.col("other_component")) & enough)
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -206,21 +231,21 @@ def near_duplicates(
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     alike = sketches.where("set_hash IS NOT NULL AND id IS NOT NULL")
     classes = alike.groupBy("set_hash").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
-    classes = stored(classes, "classes")
 
     # Dealt by bucket once, for counting as well as for picking the shared ones.
     buckets = classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")).repartition("bucket")
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(buckets.join(shared.select("bucket"), "bucket").distinct(), "members")
-
-    texts = stored(_texts_of(docs, members.select("id").distinct()), "texts")
-    links = link_buckets(
-        members,
-        lambda pairs: _confirm(pairs, texts, shingle_words, percent),
-        lambda apart: _similar_in_rare_shingles(apart, texts, shingle_words, percent),
-    )
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
+    members = stored(buckets.join(shared.where("low < high").select("bucket", "size"), "bucket"), "members")
+    texts = stored(_texts_of(docs, members.select("id")), "texts")
+
+    # Most copies are linked with the hubs of their buckets. What that leaves apart is compared by rare shingles.
+    links = stored(_confirm(_pairs_with_hubs(members), texts, shingle_words, percent), "links")
+    parts = connected_components(links)
+    pairs = _similar_in_rare_shingles(_unsettled(members, parts), texts, shingle_words, percent)
+    links = links.union(_confirm(pairs, texts, shingle_words, percent))
     # Equal sets under several ids are one link each to their first id.
-    same = alike.join(classes.select("set_hash", "first"), "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    firsts = alike.groupBy("set_hash").agg(F.min("id").alias("first"))
+    same = alike.join(firsts, "set_hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.union(same.where("a <> b")))
     return sketches.join(found, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")

@@ -71,6 +71,21 @@ def test_many_edited_copies_of_one_text(spark, texts, monkeypatch):
     assert compared and compared[0].distinct().count() < 260 * 10
 
 
+def test_links_of_copies_take_few_jobs(spark, texts):
+    """A large group of edited copies takes as many jobs as a small one."""
+    rnd = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+
+    def jobs(copies):
+        rows = [(i, " ".join(f"x{rnd.randint(0, 9999)}" if rnd.random() < 0.07 else w for w in base)) for i in range(copies)]
+        group = f"copies-{copies}"
+        spark.sparkContext.setJobGroup(group, group)
+        near_duplicates(texts(rows), shingle_words=2).count()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(300) < 1.5 * jobs(20)
+
+
 def test_signature_agreement_is_the_similarity():
     rnd = np.random.default_rng(1)
     agree = []
