@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import Memo, lower_words, stable_hash, stored
+from quarry.llm.text import Memo, coded_words, portions, stable_hash, stored
 
 # Words with a symbol of their own, and symbols that the others share by their last letters.
 OWN_SYMBOLS, SHARED_SYMBOLS = 447, 64
@@ -60,15 +60,15 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
             columns = [_signed([h for h, _ in keys]), np.array([s for _, s in keys], np.int32), np.array([ends, *counts.values()])]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "shared", "n"])
 
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                ends += 1
-                for word in lower_words(value):
-                    counts[word] = counts.get(word, 0) + 1
-                if len(counts) > 500_000:
-                    yield result()
-                    counts.clear()
-                    ends = 0
+        for batch in portions(batches):
+            words, places, _ = coded_words(batch.column(0))
+            ends += len(batch)
+            for word, n in zip(words, np.bincount(places, minlength=len(words)).tolist()):
+                counts[word] = counts.get(word, 0) + n
+            if len(counts) > 500_000:
+                yield result()
+                counts.clear()
+                ends = 0
         if ends:
             yield result()
 
@@ -99,11 +99,15 @@ class BilinearModel:
             before, last, word = symbols[start - 2 : end - 2], symbols[start - 1 : end - 1], symbols[start:end]
             predicted = self.context[0][before] + self.context[1][last]
             drawn = rng.choice(SYMBOLS, NOISE, p=self.noise)
-            score = (predicted * self.target[word]).sum(axis=1) + self.bias[word] - log_noise[word]
-            noise_score = predicted @ self.target[drawn].T + self.bias[drawn] - log_noise[drawn]
+            targets, noise_targets = self.target[word], self.target[drawn]
+            score = np.einsum("ij,ij->i", predicted, targets) + (self.bias - log_noise)[word]
             wrong = 1 / (1 + np.exp(score))  # how far a real word is from being told from noise
-            taken = -1 / (1 + np.exp(-noise_score))
-            for_context = wrong[:, None] * self.target[word] + taken @ self.target[drawn]
+            taken = predicted @ -noise_targets.T  # in place from here on, as it is the largest array
+            taken -= (self.bias - log_noise)[drawn]
+            np.exp(taken, out=taken)
+            taken += 1
+            np.divide(-1, taken, out=taken)
+            for_context = wrong[:, None] * targets + taken @ noise_targets
             gradients = [
                 _sum_rows(before, for_context),
                 _sum_rows(last, for_context),
@@ -128,12 +132,9 @@ class BilinearModel:
 
 def _sum_rows(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Rows summed by index."""
-    order = np.argsort(index, kind="stable")
-    sorted_index = index[order]
-    starts = np.flatnonzero(np.append(True, sorted_index[1:] != sorted_index[:-1]))
-    total = np.zeros((SYMBOLS, rows.shape[1]), np.float32)
-    total[sorted_index[starts]] = np.add.reduceat(rows[order], starts)
-    return total
+    width = rows.shape[1]
+    cells = (index[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), SYMBOLS * width).reshape(SYMBOLS, width).astype(np.float32)
 
 
 def _level(n: str) -> Column:
@@ -193,9 +194,15 @@ def _symbol_memo(vocabulary: Vocabulary) -> Memo:
     return Memo(look_up, 600_000)
 
 
-def _known_words(text: str | None, known: Memo) -> np.ndarray:
-    """Hashes, symbols and counts of a text's words, as three rows."""
-    return np.frombuffer(b"".join([*map(known.__getitem__, lower_words(text))]), "<i8").reshape(-1, 3).T
+def _tokens(texts: pa.Array, known: Memo, end_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens as rows of hashes, symbols and counts; each token's place there; each text's first token.
+
+    Tokens are the words of all texts in order, with an end after each text.
+    """
+    words, places, lengths = coded_words(texts)
+    table = np.frombuffer(b"".join([*map(known.__getitem__, words), struct.pack("<qqq", _END_HASH, END, end_count)]), "<i8")
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return table.reshape(-1, 3).T, np.insert(places, ends, len(words)), ends - lengths + np.arange(len(lengths))
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> BilinearModel:
@@ -204,13 +211,12 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model, size = _symbol_memo(sent.value), BilinearModel(sent.value.symbol_counts), 0
-        for batch in batches:
-            ends = np.array([END, END])  # twice, so that no context reaches back over an end
-            symbols = [ends]
-            for value in batch.column(0).to_pylist():
-                symbols += [_known_words(value, known)[1], ends]
-            model.train(np.concatenate(symbols))
-            size += sum(map(len, symbols))
+        for batch in portions(batches):
+            (_, symbols, _), places, starts = _tokens(batch.column(0), known, 0)
+            # Ends stand twice, so that no context reaches back over an end.
+            stream = np.concatenate(([END], np.insert(symbols[places], starts, END), [END]))
+            model.train(stream)
+            size += len(stream)
         if size:
             weighted = np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float64) * size
             yield pa.RecordBatch.from_pydict({"size": [size], "sums": [weighted.tobytes()]})
@@ -248,6 +254,10 @@ class WordModel:
             spread = (plain * n[:, None]).T @ plain / max(n.sum(), 1) + 1e-3 * np.eye(plain.shape[1])
             self.features[symbol] = np.linalg.solve(np.linalg.cholesky(spread), plain.T).T
         self.sums = np.repeat(unseen[OWN_SYMBOLS:END, None], SYMBOLS, axis=1)
+        # Most words occur once: their vectors depend on the symbol before them only.
+        self.once = np.zeros((SHARED_SYMBOLS, SYMBOLS, plain.shape[1]), np.float32)
+        for symbol in np.flatnonzero(contexts.sum(axis=1)):
+            self.once[symbol] = self.fit(symbol, np.eye(SYMBOLS, dtype=np.float32))
 
     def fit(self, symbol: int, seen: np.ndarray) -> np.ndarray:
         """Vectors of words of a shared symbol from their counts after each symbol."""
@@ -272,16 +282,17 @@ def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel) ->
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _symbol_memo(sent.value)
-        for batch in batches:
-            found = [np.empty((3, 0), np.int64)]
-            for value in batch.column(0).to_pylist():
-                hashes, symbols, _ = _known_words(value, known)
-                shared = symbols >= OWN_SYMBOLS
-                found.append(np.stack([hashes, symbols, np.append(END, symbols)[:-1]])[:, shared])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(found, axis=1))], ["hash", "shared", "last"])
-
-    seen = docs.select("text").mapInArrow(pairs, "hash long, shared long, last long")
-    seen = stored(seen.groupBy("hash", "shared", "last").agg(F.count("*").alias("n")), "word_contexts")
+        for batch in portions(batches):
+            (hashes, symbols, _), places, _ = _tokens(batch.column(0), known, 0)
+            of_token = symbols[places]
+            shared = (of_token >= OWN_SYMBOLS) & (of_token < END)
+            met = places[shared] * SYMBOLS + np.append(END, of_token)[:-1][shared]
+            met, n = np.unique(met, return_counts=True)
+            columns = [hashes[met // SYMBOLS], symbols[met // SYMBOLS], met % SYMBOLS, n]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["hash", "shared", "last", "n"])
+
+    seen = docs.select("text").mapInArrow(pairs, "hash long, shared long, last long, n long")
+    seen = stored(seen.groupBy("hash", "shared", "last").agg(F.sum("n").alias("n")), "word_contexts")
     contexts = np.zeros((SHARED_SYMBOLS, SYMBOLS))
     for row in seen.groupBy("shared", "last").agg(F.sum("n").alias("n")).collect():  # a row for each pair of symbols
         contexts[row.shared - OWN_SYMBOLS, row.last] = row.n
@@ -293,15 +304,16 @@ def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel) ->
             for start in range(0, len(whole), 4096):
                 batch = whole.slice(start, 4096)
                 symbols, lists = batch.column(1).to_numpy(), batch.column(2)
+                lengths, after = lists.value_lengths().to_numpy(), lists.flatten()
+                last, times = after.field(0).to_numpy(), after.field(1).to_numpy()
+                starts = np.cumsum(lengths) - lengths
+                n = np.add.reduceat(times, starts)
+                vectors = sent_words.value.once[symbols - OWN_SYMBOLS, last[starts]]
                 counts = np.zeros((len(batch), SYMBOLS), np.float32)
-                after = lists.flatten()
-                counts[np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), after.field(0).to_numpy()] = after.field(1).to_numpy()
-                vectors = np.empty((len(batch), DIMENSIONS + 1), np.float32)
-                for symbol in np.unique(symbols):
-                    of_symbol = symbols == symbol
+                counts[np.repeat(np.arange(len(batch)), lengths), last] = times
+                for symbol in np.unique(symbols[n > 1]):
+                    of_symbol = (symbols == symbol) & (n > 1)
                     vectors[of_symbol] = sent_words.value.fit(symbol - OWN_SYMBOLS, counts[of_symbol])
-                n = after.field(1).to_numpy()
-                n = np.add.reduceat(n, np.append(0, np.cumsum(lists.value_lengths().to_numpy())[:-1]))
                 packed = pa.array([v.tobytes() for v in vectors], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), packed], ["hash", "shared", "n", "vector"])
 
@@ -337,7 +349,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     NULL and empty texts are an end only. Words unseen in training are one event for each symbol, as
     they are one event in the base. Every row is scored by itself, also where ids repeat.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(True)).alias("training"))
+    docs = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(True)).alias("training"))
     learn = docs.where("training")
     counts = stored(count_words(learn), "word_counts")
     vocabulary = _vocabulary(counts)
@@ -357,37 +369,32 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         log_sums = np.log10(words.sums)
         known = _symbol_memo(vocabulary)
         log_unseen = np.log10(vocabulary.unseen)
-        end_count = vocabulary.end_count
-        for batch in batches:
-            rows = []
-            for value in batch.column(1).to_pylist():
-                end = [[_END_HASH], [END], [end_count]]
-                hashes, symbols, n = np.append(_known_words(value, known), end, axis=1)
-                context = np.concatenate(([END, END], symbols))
-                before, middle = context[:-2], context[1:-1]
-                log_symbol = earlier[before, symbols] + last[middle, symbols] - sums[before, middle]
-                total = log_symbol.sum(dtype=np.float64) / math.log(10)
-                # A word's share of its symbol; own symbols hold one word.
-                shared = (symbols >= OWN_SYMBOLS) & (symbols < END)
-                total -= log_sums[symbols[shared] - OWN_SYMBOLS, middle[shared]].sum()
-                here = n > 0
-                near = shared & here
-                total += np.log10(n[near]).sum()
-                if near.any():
-                    found = vectors[np.searchsorted(word_hashes, hashes[near])]
-                    total += words.log_weights(found, symbols[near], middle[near]).sum(dtype=np.float64) / math.log(10)
-                base = np.log10(n[here] + 0.1).sum() - len(n) * vocabulary.base_total
-                if end_count == 0:
-                    base += math.log10(0.1)
-                rare = n < 0
-                far = zip(hashes[rare].tolist(), log_unseen[symbols[rare]].tolist(), symbols[rare].tolist(), middle[rare].tolist())
-                far = [{"hash": h, "last": b, "shared": s, "unseen": u} for h, u, s, b in far]  # fields by name
-                rows.append((len(n), int(here.sum()), base, total, far))
-            columns = zip(*rows)
-            arrays = [batch.column(0), batch.column(2), *map(pa.array, columns)]
+        for batch in portions(batches):
+            (hashes, symbols, n), places, starts = _tokens(batch.column(0), known, vocabulary.end_count)
+            found = np.searchsorted(word_hashes, hashes)
+            hashes, symbols, n, found = hashes[places], symbols[places], n[places], found[places]
+            middle = np.append(END, symbols)[:-1]
+            before = np.append(END, middle)[:-1]
+            before[starts] = END
+            total = (earlier[before, symbols] + last[middle, symbols] - sums[before, middle]) / math.log(10)
+            total = total.astype(np.float64)
+            # A word's share of its symbol; own symbols hold one word.
+            shared = (symbols >= OWN_SYMBOLS) & (symbols < END)
+            total[shared] -= log_sums[symbols[shared] - OWN_SYMBOLS, middle[shared]]
+            near = shared & (n > 0)
+            weights = words.log_weights(vectors[found[near]], symbols[near], middle[near])
+            total[near] += np.log10(n[near]) + weights / math.log(10)
+            base = np.where(n < 0, 0, np.log10(np.maximum(n, 0) + 0.1)) - vocabulary.base_total
+            rare = n < 0
+            far = [hashes[rare], middle[rare], symbols[rare], log_unseen[symbols[rare]]]
+            far = pa.StructArray.from_arrays([*map(pa.array, far)], ["hash", "last", "shared", "unseen"])
+            offsets = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int32)))
+            sizes = np.diff(np.append(starts, len(places)))
+            columns = [sizes, np.add.reduceat(n > 0, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(total, starts)]
+            arrays = [batch.column(1), batch.column(2), *map(pa.array, columns), pa.ListArray.from_arrays(offsets.astype(np.int32), far)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    scored = docs.select("doc_id", "text", "training").mapInArrow(score, schema)
+    scored = docs.select("text", "doc_id", "training").mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     # The words whose counts were not at hand: one row for each of their occurrences.
     @F.pandas_udf("double")

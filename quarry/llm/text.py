@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,30 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().translate(ASCII_LOWER).split() if text else []
 
 
+def coded_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, each word's place among them in order, and the words of each text.
+
+    Words are those of ``lower_words``. Arrow splits the texts, so Python meets each distinct word once.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    words = lists.flatten().dictionary_encode()
+    lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    return distinct, words.indices.to_numpy().astype(np.int64), lengths
+
+
+def portions(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of batches with about ``size`` bytes of text in their first column, or one longer text."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column(0)).fill_null(0).to_numpy(zero_copy_only=False)
+        portion = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
 def normalised_words(text: str | None) -> list[bytes]:
     """Lower-cased runs of letters, digits and characters beyond ASCII; NULL has none."""
     return text.encode().translate(WORD_BYTES).split() if text else []

@@ -2,10 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import language_model
 from quarry.llm.language_model import SYMBOLS, BilinearModel, language_model_report, score_texts
+from quarry.llm.text import coded_words, lower_words, portions
 from tests.conftest import data_dir
 
 
@@ -44,6 +46,16 @@ def test_scores_do_not_depend_on_what_is_sent(spark, texts, monkeypatch):
     assert scores[0] == scores[1] == scores[2]
 
 
+def test_python_meets_each_distinct_word_once():
+    values = ["The cat\tthe  CAT \n", None, "", " \x0b\x0c\r ", "\x1cÄ\u00a0b\x85 the\x00", "cat"]
+    words, places, lengths = coded_words(pa.array(values, pa.string()))
+    assert len(words) == len(set(words))
+    assert [words[i] for i in places] == [word for value in values for word in lower_words(value)]
+    assert lengths.tolist() == [len(lower_words(value)) for value in values]
+    table = pa.RecordBatch.from_pydict({"text": pa.array(values, pa.string())})
+    assert [v for part in portions(iter([table]), 5) for v in part.column(0).to_pylist()] == values
+
+
 def test_empty_tables(spark, texts):
     assert score_texts(texts([]), F.lit(True)).count() == 0
     found = score_texts(texts([(1, "only held out")]), F.lit(False)).first()
