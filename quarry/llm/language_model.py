@@ -12,16 +12,16 @@ few symbols, one batch of matrix products gives the exact normalising sums of al
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import Memo, coded_words, portions, stable_hash, stored
+from quarry.llm.text import coded_words, portions, stable_hash, stored
 
 # Words with a symbol of their own, and symbols that the others share by their last letters.
 OWN_SYMBOLS, SHARED_SYMBOLS = 447, 64
@@ -36,43 +36,32 @@ SENT_WORDS = 200_000
 PRIOR = 20.0
 
 DIMENSIONS, NOISE, BATCH, RATE = 16, 64, 2048, 0.02
-_END_HASH = 0
-
 
-def _signed(hashes: list[int]) -> np.ndarray:
-    return np.array(hashes, np.uint64).astype(np.int64)
+# Bytes of text whose words are counted together: the more, the fewer rows are shuffled.
+COUNTED = 16_000_000
+_END_HASH = 0
 
 
-def _word_key(word: bytes) -> tuple[int, int]:
-    """A word's 64-bit hash and its shared symbol, given by its last letters."""
-    return stable_hash(word), OWN_SYMBOLS + stable_hash(word.decode()[-3:].encode()) % SHARED_SYMBOLS
+def _word_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's 64-bit hash and its shared symbol, given by its last letters."""
+    hashes = np.fromiter(map(stable_hash, words), np.uint64, len(words)).view(np.int64)
+    endings = pc.utf8_slice_codeunits(pa.array(words, pa.binary()).cast(pa.string()), -3).dictionary_encode()
+    shared = [OWN_SYMBOLS + stable_hash(ending.encode()) % SHARED_SYMBOLS for ending in endings.dictionary.to_pylist()]
+    return hashes, np.array(shared, np.int64)[endings.indices.to_numpy()]
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(hash, shared, n): how often each word occurs; the end of a text has the hash 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, int] = {}
-        ends = 0
-
-        def result() -> pa.RecordBatch:
-            keys = [(_END_HASH, END), *map(_word_key, counts)]
-            columns = [_signed([h for h, _ in keys]), np.array([s for _, s in keys], np.int32), np.array([ends, *counts.values()])]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "shared", "n"])
-
-        for batch in portions(batches):
+        for batch in portions(batches, COUNTED):
             words, places, _ = coded_words(batch.column(0))
-            ends += len(batch)
-            for word, n in zip(words, np.bincount(places, minlength=len(words)).tolist()):
-                counts[word] = counts.get(word, 0) + n
-            if len(counts) > 500_000:
-                yield result()
-                counts.clear()
-                ends = 0
-        if ends:
-            yield result()
+            hashes, shared = _word_keys(words)
+            n = np.bincount(places, minlength=len(words))
+            columns = [np.append(hashes, _END_HASH), np.append(shared, END), np.append(n, len(batch))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["hash", "shared", "n"])
 
-    return docs.select(text).mapInArrow(count, "hash long, shared int, n long").groupBy("hash", "shared").agg(F.sum("n").alias("n"))
+    return docs.select(text).mapInArrow(count, "hash long, shared long, n long").groupBy("hash", "shared").agg(F.sum("n").alias("n"))
 
 
 class BilinearModel:
@@ -94,12 +83,14 @@ class BilinearModel:
         rng = np.random.default_rng(5)
         sums = [np.full(p.shape, 1e-2, np.float32) for p in self.parameters()]
         log_noise = np.log(self.noise * NOISE).astype(np.float32)
+        cumulative = np.cumsum(self.noise) / np.cumsum(self.noise)[-1]
         for start in range(2, len(symbols), BATCH):
             end = min(start + BATCH, len(symbols))
             before, last, word = symbols[start - 2 : end - 2], symbols[start - 1 : end - 1], symbols[start:end]
-            predicted = self.context[0][before] + self.context[1][last]
-            drawn = rng.choice(SYMBOLS, NOISE, p=self.noise)
-            targets, noise_targets = self.target[word], self.target[drawn]
+            cells = _cells(symbols[start - 2 : end])
+            predicted = self.context[0].take(before, axis=0) + self.context[1].take(last, axis=0)
+            drawn = cumulative.searchsorted(rng.random(NOISE), side="right")
+            targets, noise_targets = self.target.take(word, axis=0), self.target[drawn]
             score = np.einsum("ij,ij->i", predicted, targets) + (self.bias - log_noise)[word]
             wrong = 1 / (1 + np.exp(score))  # how far a real word is from being told from noise
             taken = predicted @ -noise_targets.T  # in place from here on, as it is the largest array
@@ -109,10 +100,10 @@ class BilinearModel:
             np.divide(-1, taken, out=taken)
             for_context = wrong[:, None] * targets + taken @ noise_targets
             gradients = [
-                _sum_rows(before, for_context),
-                _sum_rows(last, for_context),
-                _sum_rows(word, wrong[:, None] * predicted) + _sum_rows(drawn, taken.T @ predicted),
-                np.bincount(word, wrong, SYMBOLS) + np.bincount(drawn, taken.sum(axis=0), SYMBOLS),
+                _sum_rows(cells[:-2], for_context),
+                _sum_rows(cells[1:-1], for_context),
+                _sum_rows(cells[2:], wrong[:, None] * predicted) + _sum_rows(_cells(drawn), taken.T @ predicted),
+                np.bincount(word, wrong, SYMBOLS) + np.bincount(drawn, np.ones(len(word), np.float32) @ taken, SYMBOLS),
             ]
             for parameter, total, gradient in zip(self.parameters(), sums, gradients):
                 gradient = gradient / len(word) ** 0.5
@@ -130,11 +121,14 @@ class BilinearModel:
         return earlier, last, sums
 
 
-def _sum_rows(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rows summed by index."""
-    width = rows.shape[1]
-    cells = (index[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, rows.ravel(), SYMBOLS * width).reshape(SYMBOLS, width).astype(np.float32)
+def _cells(symbols: np.ndarray) -> np.ndarray:
+    """Where the components of each symbol's vector stand in a flat table of vectors."""
+    return symbols[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
+
+
+def _sum_rows(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows summed by symbol, given by the cells of the symbols."""
+    return np.bincount(cells.ravel(), rows.ravel(), SYMBOLS * DIMENSIONS).reshape(SYMBOLS, DIMENSIONS).astype(np.float32)
 
 
 def _level(n: str) -> Column:
@@ -146,9 +140,11 @@ class Vocabulary:
     """Counts of frequent words and of symbols, as every task needs them."""
 
     def __init__(self, own: list, frequent: pa.Table, end_count: int, totals: list, level: float):
-        self.own = {r.hash: i for i, r in enumerate(own)}
-        self.counts = dict(zip(frequent["hash"].to_pylist(), frequent["n"].to_pylist()))
-        self.counts.update({r.hash: r.n for r in own})
+        # Sorted hashes, to be searched; the -1 at the end is what a word without a place gets.
+        hashes, n = np.array([r.hash for r in own], np.int64), np.array([r.n for r in own], np.int64)
+        self.own, self.own_symbols = np.sort(hashes), np.append(np.argsort(hashes), -1)
+        self.hashes, first = np.unique(np.concatenate([hashes, frequent["hash"].to_numpy()]), return_index=True)
+        self.counts = np.append(np.concatenate([n, frequent["n"].to_numpy()])[first], -1)
         self.end_count, self.level = end_count, level
         shared = {r.shared: r for r in totals}
         self.tokens = sum(r.n for r in totals)
@@ -157,14 +153,37 @@ class Vocabulary:
         once = np.zeros(SYMBOLS)
         for symbol, row in shared.items():
             self.symbol_counts[symbol], once[symbol] = row.n, row.once
-        for row in own:
-            self.symbol_counts[self.own[row.hash]] = row.n
+        for symbol, row in enumerate(own):
+            self.symbol_counts[symbol] = row.n
             self.symbol_counts[row.shared] -= row.n
             once[row.shared] -= row.n == 1
         # New words of a symbol are as likely as those seen once.
         self.unseen = once + 0.5
         self.base_total = math.log10(self.tokens + 0.1 * (self.words + 1))
 
+    def tokens_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct tokens' hashes, symbols and counts; each token's place there; each text's first token.
+
+        Tokens are the words of all texts in order, with an end after each text. A count that is not
+        at hand is -1.
+        """
+        words, places, lengths = coded_words(texts)
+        hashes, shared = _word_keys(words)
+        own = self.own_symbols[_places(self.own, hashes)]
+        symbols = np.append(np.where(own < 0, shared, own), END)
+        counts = np.append(self.counts[_places(self.hashes, hashes)], self.end_count)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        starts = ends - lengths + np.arange(len(lengths))
+        return np.append(hashes, _END_HASH), symbols, counts, np.insert(places, ends, len(words)), starts
+
+
+def _places(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where numbers stand among sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(asked), -1)
+    places = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[places] == asked, places, -1)
+
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     words = counts.where(F.col("hash") != _END_HASH)
@@ -183,54 +202,38 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(own, frequent, end_count, totals, level)  # totals: a row for each shared symbol
 
 
-def _symbol_memo(vocabulary: Vocabulary) -> Memo:
-    """For a word: signed hash, symbol, and its count or -1 if that is not at hand, as three packed longs."""
-
-    def look_up(word: bytes) -> bytes:
-        unsigned, shared = _word_key(word)
-        signed = unsigned - (1 << 64) if unsigned >> 63 else unsigned
-        return struct.pack("<qqq", signed, vocabulary.own.get(signed, shared), vocabulary.counts.get(signed, -1))
-
-    return Memo(look_up, 600_000)
-
+def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> tuple[BilinearModel, np.ndarray]:
+    """Train on all documents: each partition makes one pass, and the models are averaged by size.
 
-def _tokens(texts: pa.Array, known: Memo, end_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens as rows of hashes, symbols and counts; each token's place there; each text's first token.
-
-    Tokens are the words of all texts in order, with an end after each text.
+    Also returns how often each shared symbol occurs after each symbol.
     """
-    words, places, lengths = coded_words(texts)
-    table = np.frombuffer(b"".join([*map(known.__getitem__, words), struct.pack("<qqq", _END_HASH, END, end_count)]), "<i8")
-    ends = np.cumsum(lengths, dtype=np.int64)
-    return table.reshape(-1, 3).T, np.insert(places, ends, len(words)), ends - lengths + np.arange(len(lengths))
-
-
-def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> BilinearModel:
-    """Train on all documents: each partition makes one pass, and the models are averaged by size."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model, size = _symbol_memo(sent.value), BilinearModel(sent.value.symbol_counts), 0
+        model, size, pairs = BilinearModel(sent.value.symbol_counts), 0, np.zeros(SYMBOLS * SYMBOLS)
         for batch in portions(batches):
-            (_, symbols, _), places, starts = _tokens(batch.column(0), known, 0)
+            _, symbols, _, places, starts = sent.value.tokens_of(batch.column(0))
             # Ends stand twice, so that no context reaches back over an end.
             stream = np.concatenate(([END], np.insert(symbols[places], starts, END), [END]))
             model.train(stream)
+            pairs += np.bincount(stream[1:] * SYMBOLS + stream[:-1], minlength=len(pairs))
             size += len(stream)
         if size:
             weighted = np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float64) * size
-            yield pa.RecordBatch.from_pydict({"size": [size], "sums": [weighted.tobytes()]})
+            sums = np.append(weighted, pairs[OWN_SYMBOLS * SYMBOLS : END * SYMBOLS])
+            yield pa.RecordBatch.from_pydict({"size": [size], "sums": [sums.tobytes()]})
 
     fitted = docs.select(text).mapInArrow(fit, "size long, sums binary").rdd
-    pairs = fitted.map(lambda row: (row["size"], np.frombuffer(row["sums"])))
-    model = BilinearModel(vocabulary.symbol_counts)
-    size, sums = pairs.treeAggregate((0, 0.0), _add, _add) if pairs.getNumPartitions() else (0, 0.0)
+    parts = fitted.map(lambda row: (row["size"], np.frombuffer(row["sums"])))
+    model, contexts = BilinearModel(vocabulary.symbol_counts), np.zeros((SHARED_SYMBOLS, SYMBOLS))
+    size, sums = parts.treeAggregate((0, 0.0), _add, _add) if parts.getNumPartitions() else (0, 0.0)
     if size:
+        contexts = sums[-contexts.size :].reshape(contexts.shape)
         values, at = sums / size, 0
         for parameter in model.parameters():
             parameter[...] = values[at : at + parameter.size].reshape(parameter.shape)
             at += parameter.size
-    return model
+    return model, contexts
 
 
 def _add(a: tuple, b: tuple) -> tuple:
@@ -262,62 +265,88 @@ class WordModel:
     def fit(self, symbol: int, seen: np.ndarray) -> np.ndarray:
         """Vectors of words of a shared symbol from their counts after each symbol."""
         features, n = self.features[symbol], seen.sum(axis=1, keepdims=True)
-        noise = NOISE * n / self.contexts[symbol].sum() * self.contexts[symbol]
-        vectors = np.zeros((len(seen), features.shape[1]), np.float32)
+        both = seen / NOISE + n * (self.contexts[symbol] / self.contexts[symbol].sum()).astype(np.float32)  # with noise
+        vectors, seen_features = np.zeros((len(seen), features.shape[1]), np.float32), seen @ features
         for _ in range(8):
-            real = 1 / (1 + NOISE * np.exp(-np.clip(vectors @ features.T, -30, 30)))
-            gradient = (seen * (1 - real) - noise * real) @ features - PRIOR * vectors
-            vectors += (0.7 * gradient / (n * NOISE / (NOISE + 1) + PRIOR)).astype(np.float32)
+            real = np.clip(vectors @ -features.T, -30, 30)  # in place from here on, as it is large
+            np.exp(real, out=real)
+            real += 1 / NOISE
+            np.divide(both, real, out=real)
+            gradient = seen_features - real @ features - PRIOR * vectors
+            vectors += 0.7 * gradient / (n * (NOISE / (NOISE + 1)) + PRIOR)
         return vectors
 
     def log_weights(self, vectors: np.ndarray, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's weight in its context, without its count."""
-        return np.clip((vectors * self.features[symbols - OWN_SYMBOLS, last]).sum(axis=1), -30, 30)
+        features = self.features.reshape(-1, DIMENSIONS + 1).take((symbols - OWN_SYMBOLS) * SYMBOLS + last, axis=0)
+        return np.clip(np.einsum("ij,ij->i", vectors, features), -30, 30)
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by hash, joined to at least ``rows`` rows and cut so that all rows of a word are in one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            whole = _joined(held)
+            hashes = whole.column(0).to_numpy()
+            cut = int(np.searchsorted(hashes, hashes[-1]))
+            if cut:
+                yield whole.slice(0, cut)
+            held = [whole.slice(cut)]
+    if any(map(len, held)):
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
 
 
-def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel) -> tuple[DataFrame, WordModel]:
+def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel, contexts: np.ndarray) -> tuple[DataFrame, WordModel]:
     """(hash, shared, n, vector) of every word of a shared symbol, and the model they belong to."""
     context = docs.sparkSession.sparkContext
     sent = context.broadcast(vocabulary)
+    words = WordModel(model, contexts, vocabulary.unseen)
+    sent_words = context.broadcast(words)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _symbol_memo(sent.value)
-        for batch in portions(batches):
-            (hashes, symbols, _), places, _ = _tokens(batch.column(0), known, 0)
+        """A row for each word, with its counts after each symbol: n * SYMBOLS + symbol."""
+        for batch in portions(batches, COUNTED):
+            hashes, symbols, _, places, _ = sent.value.tokens_of(batch.column(0))
             of_token = symbols[places]
             shared = (of_token >= OWN_SYMBOLS) & (of_token < END)
             met = places[shared] * SYMBOLS + np.append(END, of_token)[:-1][shared]
             met, n = np.unique(met, return_counts=True)
-            columns = [hashes[met // SYMBOLS], symbols[met // SYMBOLS], met % SYMBOLS, n]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["hash", "shared", "last", "n"])
-
-    seen = docs.select("text").mapInArrow(pairs, "hash long, shared long, last long, n long")
-    seen = stored(seen.groupBy("hash", "shared", "last").agg(F.sum("n").alias("n")), "word_contexts")
-    contexts = np.zeros((SHARED_SYMBOLS, SYMBOLS))
-    for row in seen.groupBy("shared", "last").agg(F.sum("n").alias("n")).collect():  # a row for each pair of symbols
-        contexts[row.shared - OWN_SYMBOLS, row.last] = row.n
-    words = WordModel(model, contexts, vocabulary.unseen)
-    sent_words = context.broadcast(words)
+            word, last = np.divmod(met, SYMBOLS)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            seen = pa.ListArray.from_arrays(np.append(starts, len(word)).astype(np.int32), n * SYMBOLS + last)
+            columns = [pa.array(hashes[word[starts]]), pa.array(symbols[word[starts]]), seen]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "shared", "seen"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), 4096):
-                batch = whole.slice(start, 4096)
-                symbols, lists = batch.column(1).to_numpy(), batch.column(2)
-                lengths, after = lists.value_lengths().to_numpy(), lists.flatten()
-                last, times = after.field(0).to_numpy(), after.field(1).to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                n = np.add.reduceat(times, starts)
-                vectors = sent_words.value.once[symbols - OWN_SYMBOLS, last[starts]]
-                counts = np.zeros((len(batch), SYMBOLS), np.float32)
-                counts[np.repeat(np.arange(len(batch)), lengths), last] = times
-                for symbol in np.unique(symbols[n > 1]):
-                    of_symbol = (symbols == symbol) & (n > 1)
-                    vectors[of_symbol] = sent_words.value.fit(symbol - OWN_SYMBOLS, counts[of_symbol])
-                packed = pa.array([v.tobytes() for v in vectors], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), packed], ["hash", "shared", "n", "vector"])
-
-    by_word = seen.groupBy("hash", "shared").agg(F.collect_list(F.struct("last", "n")).alias("seen"))
+        for batch in _whole_words(batches):
+            hashes, symbols, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+            is_first = np.append(True, hashes[1:] != hashes[:-1])
+            word = np.repeat(np.cumsum(is_first) - 1, lists.value_lengths().to_numpy())
+            times, last = np.divmod(lists.flatten().to_numpy(), SYMBOLS)
+            hashes, symbols, n = hashes[is_first], symbols[is_first], np.bincount(word, times).astype(np.int64)
+            sizes = np.bincount(word)
+            starts = np.cumsum(sizes) - sizes
+            vectors = sent_words.value.once[symbols - OWN_SYMBOLS, last[starts]]
+            for symbol in np.unique(symbols[n > 1]):
+                of_symbol = np.flatnonzero((symbols == symbol) & (n > 1))
+                for own in np.split(of_symbol, range(256, len(of_symbol), 256)):  # tables that fit a core's cache
+                    row = np.repeat(np.arange(len(own)), sizes[own])
+                    met = np.arange(len(row)) + np.repeat(starts[own] - np.cumsum(sizes[own]) + sizes[own], sizes[own])
+                    counts = np.bincount(row * SYMBOLS + last[met], times[met], len(own) * SYMBOLS)
+                    counts = counts.reshape(-1, SYMBOLS).astype(np.float32)
+                    vectors[own] = sent_words.value.fit(symbol - OWN_SYMBOLS, counts)
+            packed = pa.array([v.tobytes() for v in vectors], pa.binary())
+            columns = [pa.array(hashes), pa.array(symbols), pa.array(n), packed]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "shared", "n", "vector"])
+
+    seen = docs.select("text").mapInArrow(pairs, "hash long, shared long, seen array<long>")
+    by_word = seen.repartition("hash").sortWithinPartitions("hash")
     fitted = stored(by_word.mapInArrow(fit, "hash long, shared long, n long, vector binary"), "word_vectors")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,7 +356,7 @@ def fit_words(docs: DataFrame, vocabulary: Vocabulary, model: BilinearModel) ->
             vectors = _unpacked(batch.column(2).to_pylist())
             for symbol in np.unique(symbols):
                 own = symbols == symbol
-                weights = np.exp(np.clip(vectors[own] @ sent_words.value.features[symbol].T, -30, 30).astype(np.float64))
+                weights = np.exp(np.clip(vectors[own] @ sent_words.value.features[symbol].T, -30, 30))
                 sums[symbol] += n[own] @ weights
         yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
 
@@ -353,8 +382,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     learn = docs.where("training")
     counts = stored(count_words(learn), "word_counts")
     vocabulary = _vocabulary(counts)
-    model = train_model(learn, vocabulary)
-    fitted, words = fit_words(learn, vocabulary, model)
+    model, contexts = train_model(learn, vocabulary)
+    fitted, words = fit_words(learn, vocabulary, model, contexts)
     # Vectors of all words whose counts are at hand, by hash.
     frequent = fitted.where(_level("n") >= F.lit(vocabulary.level)).select("hash", "vector").toArrow().sort_by("hash")
     at_hand = frequent["hash"].to_numpy(), _unpacked(frequent["vector"].to_pylist())
@@ -367,28 +396,28 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (earlier, last, sums), words, (word_hashes, vectors) = sent.value
         log_sums = np.log10(words.sums)
-        known = _symbol_memo(vocabulary)
         log_unseen = np.log10(vocabulary.unseen)
         for batch in portions(batches):
-            (hashes, symbols, n), places, starts = _tokens(batch.column(0), known, vocabulary.end_count)
-            found = np.searchsorted(word_hashes, hashes)
-            hashes, symbols, n, found = hashes[places], symbols[places], n[places], found[places]
+            hashes, symbols, n, places, starts = vocabulary.tokens_of(batch.column(0))
+            found, log_n = np.searchsorted(word_hashes, hashes), np.log10(np.maximum(n, 1))
+            base = np.where(n < 0, 0, np.log10(np.maximum(n, 0) + 0.1)) - vocabulary.base_total
+            base, symbols, n = base[places], symbols[places], n[places]
             middle = np.append(END, symbols)[:-1]
             before = np.append(END, middle)[:-1]
             before[starts] = END
-            total = (earlier[before, symbols] + last[middle, symbols] - sums[before, middle]) / math.log(10)
-            total = total.astype(np.float64)
+            total = earlier.take(before * SYMBOLS + symbols) + last.take(middle * SYMBOLS + symbols)
+            total -= sums.take(before * SYMBOLS + middle)
+            total = (total / math.log(10)).astype(np.float64)
             # A word's share of its symbol; own symbols hold one word.
-            shared = (symbols >= OWN_SYMBOLS) & (symbols < END)
-            total[shared] -= log_sums[symbols[shared] - OWN_SYMBOLS, middle[shared]]
-            near = shared & (n > 0)
-            weights = words.log_weights(vectors[found[near]], symbols[near], middle[near])
-            total[near] += np.log10(n[near]) + weights / math.log(10)
-            base = np.where(n < 0, 0, np.log10(np.maximum(n, 0) + 0.1)) - vocabulary.base_total
-            rare = n < 0
-            far = [hashes[rare], middle[rare], symbols[rare], log_unseen[symbols[rare]]]
+            shared = np.flatnonzero((symbols >= OWN_SYMBOLS) & (symbols < END))
+            total[shared] -= log_sums.take((symbols[shared] - OWN_SYMBOLS) * SYMBOLS + middle[shared])
+            near = shared[n[shared] > 0]
+            weights = words.log_weights(vectors.take(found[places[near]], axis=0), symbols[near], middle[near])
+            total[near] += log_n[places[near]] + weights / math.log(10)
+            rare = np.flatnonzero(n < 0)
+            far = [hashes[places[rare]], middle[rare], symbols[rare], log_unseen[symbols[rare]]]
             far = pa.StructArray.from_arrays([*map(pa.array, far)], ["hash", "last", "shared", "unseen"])
-            offsets = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int32)))
+            offsets = np.append(0, np.cumsum(np.add.reduceat(n < 0, starts, dtype=np.int32)))
             sizes = np.diff(np.append(starts, len(places)))
             columns = [sizes, np.add.reduceat(n > 0, starts, dtype=np.int64), np.add.reduceat(base, starts), np.add.reduceat(total, starts)]
             arrays = [batch.column(1), batch.column(2), *map(pa.array, columns), pa.ListArray.from_arrays(offsets.astype(np.int32), far)]

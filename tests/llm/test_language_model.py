@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import language_model
-from quarry.llm.language_model import SYMBOLS, BilinearModel, language_model_report, score_texts
+from quarry.llm.language_model import END, OWN_SYMBOLS, SYMBOLS, BilinearModel, language_model_report, score_texts
 from quarry.llm.text import coded_words, lower_words, portions
 from tests.conftest import data_dir
 
@@ -70,6 +70,34 @@ def test_context_probabilities_sum_to_one():
         assert math.isclose(np.exp(earlier[a] + last[b] - sums[a, b]).sum(), 1, rel_tol=1e-4)
 
 
+def test_words_are_fitted_from_one_row_a_word_and_partition(spark, texts):
+    """Training counts the contexts of symbols, so the words' own counts are shuffled once and never stored."""
+    common = " ".join(f"common{i}" for i in range(OWN_SYMBOLS))
+    rows = [(i, f"{common} {common} rare{i % 7} other{i % 3} once{i}") for i in range(40)]
+    plain = Counter(word for _, text in rows for word in text.split() if not word.startswith("common"))
+    vectors = []
+    for partitions in (1, 5):
+        docs = texts(rows).repartition(partitions).select("text")
+        vocabulary = language_model._vocabulary(language_model.count_words(docs))
+        model, contexts = language_model.train_model(docs, vocabulary)
+        assert contexts.sum() == sum(plain.values()) and contexts[:, END].sum() == 0
+        model = BilinearModel(vocabulary.symbol_counts)  # the same one for both
+        fitted, _ = language_model.fit_words(docs, vocabulary, model, contexts)
+        found = fitted.orderBy("hash").collect()
+        assert sorted(r.n for r in found) == sorted(plain.values())
+        vectors.append(np.array([np.frombuffer(r.vector, np.float32) for r in found]))
+    assert np.allclose(*vectors, atol=1e-4)
+
+
+def test_all_rows_of_a_word_come_together():
+    hashes = [[-5, -5], [-5, 1], [], [1], [1, 2, 3], [3]]
+    batches = [pa.RecordBatch.from_pydict({"hash": pa.array(h, pa.int64())}) for h in hashes]
+    for rows in (1, 3, 100):
+        found = [b.column(0).to_pylist() for b in language_model._whole_words(iter(batches), rows)]
+        assert sum(found, []) == sum(hashes, [])
+        assert sum(len(set(part)) for part in found) == 4
+
+
 def test_rare_words_depend_on_their_context(spark, texts, monkeypatch):
     """Two words made up for the test share an ending and a count, and differ by the word before them."""
     common = " ".join(f"common{i}" for i in range(500))
